@@ -1,0 +1,42 @@
+"""Comparing a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+from marginlens.schemas import RAW_TABLES
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def duck_rows(sql: str, root: str) -> list[tuple]:
+    con = duckdb.connect()
+    for table in RAW_TABLES:
+        con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{root}/{table}.parquet'")
+    return [tuple(_norm(x) for x in row) for row in con.sql(sql).fetchall()]
+
+
+def bag(rows) -> collections.Counter:
+    return collections.Counter(tuple(_norm(x) for x in row) for row in rows)
+
+
+def assert_matches_sql(df, sql: str, root: str):
+    """The DataFrame holds the same bag of rows as the SQL (doubles to 9 places)."""
+    got = bag(df.collect())
+    want = collections.Counter(duck_rows(sql, root))
+    missing = list((want - got).items())[:5]
+    extra = list((got - want).items())[:5]
+    assert got == want, f"rows {sum(got.values())} vs {sum(want.values())}; missing {missing}; extra {extra}"
