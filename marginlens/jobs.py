@@ -187,3 +187,97 @@ def sales_person_performance(spark: SparkSession, root: str) -> DataFrame:
 def slice_sales(spark: SparkSession, root: str, category: str = "Frames", year: int = 2023) -> DataFrame:
     star = star_schema(spark, root)
     return A.slice_sales(star.fact_sales, star.dim_product, star.dim_store, category, year)
+
+
+# ------------------------------------------------------------------ diagnostics
+
+def overlapping_cost_periods(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import overlapping_cost_periods as run
+    return run(star_schema(spark, root).staged("stg_product_cost_history"))
+
+
+def fallback_cost_lines(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import fallback_cost_lines as run
+    return run(star_schema(spark, root).costed_lines)
+
+
+def uncosted_lines(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import uncosted_lines as run
+    return run(star_schema(spark, root).costed_lines)
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import orphan_order_lines as run
+    raw = RawTables(spark, root)
+    return run(raw.order_details, raw.order_headers)
+
+
+def line_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import line_total_mismatches as run
+    return run(RawTables(spark, root).order_details)
+
+
+def territory_mismatch_orders(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import territory_mismatch_orders as run
+    star = star_schema(spark, root)
+    return run(star.raw.order_headers, star.raw.sales_customers, star.dim_store)
+
+
+def latest_line_versions(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import latest_line_versions as run
+    return run(RawTables(spark, root).order_details)
+
+
+def price_realisation(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.diagnostics import price_realisation as run
+    star = star_schema(spark, root)
+    return run(star.raw.order_details, star.raw.order_headers,
+               star.staged("stg_product_list_price_history"), star.options.history)
+
+
+# ------------------------------------------------------------------ checks
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order lines with a NULL mandatory column, one row per (line, column)."""
+    from marginlens.plans.quality_report import check_not_null_lines
+    return check_not_null_lines(star_schema(spark, root).staged("stg_sales_order_detail"))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Order line ids found in more than one staged line."""
+    from marginlens.operators.quality import check_unique as run
+    return run(star_schema(spark, root).staged("stg_sales_order_detail"), "sales_order_detail_id")
+
+
+def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Priced order lines whose product id is not in the catalogue."""
+    from marginlens.operators.quality import check_relationship as run
+    star = star_schema(spark, root)
+    return run(star.int_sales_order_with_cost, "product_id", star.raw.products, "ProductID") \
+        .select("sales_order_detail_id", "product_id")
+
+
+def check_pct_range(spark: SparkSession, root: str) -> DataFrame:
+    """Fact margins above 1 and line discounts outside [0, 1]."""
+    from marginlens.plans.quality_report import check_pct_range as run
+    return run(star_schema(spark, root).fact_sales)
+
+
+def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """All declared checks on the staged, intermediate and mart models.
+
+    The priced order lines, shared by the intermediate model and the fact, are
+    checkpointed once so the many checks on them do not rebuild the joins.
+    """
+    from marginlens.plans.models import fact_sales, int_sales_order_with_cost
+    from marginlens.plans.quality_report import LANDED_MODELS, quality_report
+    from marginlens.session import checkpoint_dir
+    star = star_schema(spark, root)
+    checkpoint_dir(spark)
+    costed = star.costed_lines.checkpoint(eager=True)
+    int_sales = int_sales_order_with_cost(costed)
+    models = {m: star.staged(m) for m in LANDED_MODELS if m.startswith("stg_")}
+    models.update({"int_product": star.int_product, "int_sales_order_with_cost": int_sales,
+                   "fact_sales": fact_sales(int_sales), "dim_product": star.dim_product,
+                   "dim_store": star.dim_store})
+    return quality_report(models)
