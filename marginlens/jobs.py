@@ -281,3 +281,57 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
                    "fact_sales": fact_sales(int_sales), "dim_product": star.dim_product,
                    "dim_store": star.dim_store})
     return quality_report(models)
+
+
+# ------------------------------------------------------------------ staging
+
+def _staged(spark: SparkSession, root: str, model: str) -> DataFrame:
+    return star_schema(spark, root).staged(model)
+
+
+def stage_product(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_product")
+
+
+def stage_product_category(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_product_category")
+
+
+def stage_product_subcategory(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_product_subcategory")
+
+
+def stage_product_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_product_cost_history")
+
+
+def stage_product_list_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_product_list_price_history")
+
+
+def stage_sales_customer(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_customer")
+
+
+def stage_sales_order_header(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_order_header")
+
+
+def stage_sales_order_detail(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_order_detail")
+
+
+def stage_sales_person(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_person")
+
+
+def stage_sales_special_offer(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_special_offer")
+
+
+def stage_sales_store(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_store")
+
+
+def stage_sales_territory(spark: SparkSession, root: str) -> DataFrame:
+    return _staged(spark, root, "stg_sales_territory")

@@ -40,3 +40,13 @@ def assert_matches_sql(df, sql: str, root: str):
     missing = list((want - got).items())[:5]
     extra = list((got - want).items())[:5]
     assert got == want, f"rows {sum(got.values())} vs {sum(want.values())}; missing {missing}; extra {extra}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
