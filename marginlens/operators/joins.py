@@ -1,7 +1,9 @@
 """Join helpers: size-checked broadcasts and salting of hot keys.
 
 A side is broadcast only after counting that it holds at most a given number
-of rows (the count stops after ``max_rows + 1`` rows). Above the bound the join
+of rows. The count is a distributed aggregate (on a plain Parquet scan it is
+answered from file metadata), never a limit that funnels rows into one task.
+Above the bound the join
 shuffles, and a skewed key on the large side is spread over ``buckets`` tasks
 by salting: the large side gets a deterministic salt from its row values, the
 small side is replicated once per salt value.
@@ -16,8 +18,8 @@ SALT = "_salt"
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (bounded scan)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
@@ -39,3 +41,20 @@ def salt_column(cols: list[str], buckets: int) -> Column:
 def replicate_for_salt(df: DataFrame, buckets: int) -> DataFrame:
     """One copy of every row per salt value, for the small side of a salted join."""
     return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+
+
+def rows_within(frames: dict[str, tuple[DataFrame, int]]) -> dict[str, bool]:
+    """For each named ``(df, max_rows)``, whether ``df`` has at most ``max_rows`` rows.
+
+    All bounds are checked by one Spark job with one shuffle: the frames'
+    rows, reduced to their frame's name, are unioned and counted per name.
+    """
+    if not frames:
+        return {}
+    parts = [df.select(F.lit(name).alias("name")) for name, (df, _) in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    counts = {row["name"]: row["n"] for row in
+              union.groupBy("name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= bound for name, (_, bound) in frames.items()}

@@ -93,16 +93,20 @@ def _attach(facts: DataFrame, sides: list[tuple[DataFrame, str, Column | None]],
 
 def point_in_time_join(facts: DataFrame, history: DataFrame, *, key: str, ts: str,
                        start: str, end: str, value: str, salt_from: list[str],
-                       plan: JoinPlan = JoinPlan(), prefix: str = "_p_") -> DataFrame:
+                       plan: JoinPlan = JoinPlan(), prefix: str = "_p_",
+                       history_is_small: bool | None = None) -> DataFrame:
     """Left-join each fact to every history period valid at ``facts[ts]``.
 
     A period matches when the keys are equal and ``start <= ts <= end`` (NULL
     end = open, bounds inclusive). Overlapping periods give one output row per
     match; a fact without a match keeps one row with NULL period columns
     ``{prefix}start``, ``{prefix}end`` and ``{prefix}value``.
+    ``history_is_small`` passes an already made size check.
     """
     hist = _prefixed(history, key, start, end, value, prefix)
-    _, small = broadcast_if_small(hist, plan.broadcast_max_rows)
+    small = history_is_small
+    if small is None:
+        _, small = broadcast_if_small(hist, plan.broadcast_max_rows)
     cond = valid_at(F.col(ts), F.col(f"{prefix}start"), F.col(f"{prefix}end"))
     out = _attach(facts, [(hist, f"{prefix}key", cond)], key, plan, salt_from, small)
     return out.drop(f"{prefix}key")
@@ -111,7 +115,8 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, *, key: str, ts: st
 def history_with_fallback(facts: DataFrame, history: DataFrame, *, key: str, ts: str,
                           start: str, end: str, value: str, out: str,
                           salt_from: list[str], plan: JoinPlan = JoinPlan(),
-                          keep_diagnostics: bool = False) -> DataFrame:
+                          keep_diagnostics: bool = False,
+                          history_is_small: bool | None = None) -> DataFrame:
     """Attach the value valid at ``ts``, falling back to the key's latest value.
 
     ``out`` is the matched period's value; when no period matches, or the
@@ -122,13 +127,16 @@ def history_with_fallback(facts: DataFrame, history: DataFrame, *, key: str, ts:
 
     With ``keep_diagnostics`` the result also carries ``_period_value`` (the
     matched period's value) and ``_has_history`` (the key has any period).
+    ``history_is_small`` passes an already made size check.
     """
     hist = _prefixed(history, key, start, end, value, "_h_")
     latest = (latest_per_key(history, key, start, value, "_l_start", "_l_value")
               .withColumnRenamed(key, "_l_key")
               .withColumn("_l_has", F.lit(True)))
     # The latest table never has more rows than the history, so one bound covers both.
-    _, small = broadcast_if_small(hist, plan.broadcast_max_rows)
+    small = history_is_small
+    if small is None:
+        _, small = broadcast_if_small(hist, plan.broadcast_max_rows)
     cond = valid_at(F.col(ts), F.col("_h_start"), F.col("_h_end"))
     joined = _attach(facts, [(latest, "_l_key", None), (hist, "_h_key", cond)],
                      key, plan, salt_from, small)

@@ -3,7 +3,10 @@
 Every report reads the line-grain fact. Reports keyed by a dimension
 attribute first aggregate the fact to product (or store) grain, where
 partial aggregation collapses a hot product map-side, and only then join the
-much smaller aggregate to the dimension. Sums of money stay exact decimals;
+much smaller aggregate to the dimension. That aggregate is already
+hash-partitioned on the join key, so the join moves only the dimension; Spark
+broadcasts the dimension instead when its size is within the broadcast
+threshold, at planning or at run time. Sums of money stay exact decimals;
 ratios are doubles and are NULL when the denominator is 0 or NULL.
 """
 
@@ -13,17 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.functions.measures import ratio
-from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ranking import running_total, top_n, top_n_per_group
 from marginlens.plans.models import STAR_SCHEMA_SQL
 
-DIM_BROADCAST_ROWS = 2_000_000
-
-
-def _dim(df: DataFrame, max_rows: int = DIM_BROADCAST_ROWS) -> DataFrame:
-    return broadcast_if_small(df, max_rows)[0]
-
-
 def _money_sums() -> list[Column]:
     return [F.sum("net_revenue").alias("revenue"), F.sum("total_cost").alias("cost"),
             F.sum("profit").alias("profit")]
@@ -125,7 +120,7 @@ def margin_extremes(fact: DataFrame, n: int = 10) -> DataFrame:
 
 def _with_category(agg: DataFrame, dim_product: DataFrame, *names: str) -> DataFrame:
     """Attach dimension attributes to a product-grain aggregate (NULL when absent)."""
-    dims = _dim(dim_product.select(F.col("product_id").alias("_pid"), *names))
+    dims = (dim_product.select(F.col("product_id").alias("_pid"), *names))
     return agg.join(dims, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
 
 
@@ -271,9 +266,9 @@ def yearly_quadrants(fact: DataFrame) -> DataFrame:
                     F.sum("net_revenue").alias("revenue"), F.sum("profit").alias("profit"))
                .withColumn("margin_pct", ratio("profit", "revenue")))
     # One row per calendar year with sales: bounded by the span of order dates.
-    means = _dim(per.groupBy(F.col("order_year").alias("_y"))
+    means = (per.groupBy(F.col("order_year").alias("_y"))
                     .agg(F.avg(F.col("units").cast("double")).alias("_mu"),
-                         F.avg("margin_pct").alias("_mm")), 100_000)
+                         F.avg("margin_pct").alias("_mm")))
     return (per.join(means, F.col("order_year") == F.col("_y"), "left")
                .select("order_year", "product_id", "units", "margin_pct",
                        _quadrant(F.col("units"), F.col("margin_pct"), F.col("_mu"), F.col("_mm")).alias("quadrant")))
@@ -324,7 +319,7 @@ def pareto_by_category(fact: DataFrame, dim_product: DataFrame, share: float = 0
                           "revenue", running="_run")
     curve = curve.withColumn("_before", (F.col("_run") - F.col("revenue")).cast("decimal(38,8)"))
     # One row per category; categories are a small dimension.
-    cats = _dim(curve.groupBy(F.col("category").alias("_cat"))
+    cats = (curve.groupBy(F.col("category").alias("_cat"))
                      .agg(F.min("_before").alias("_offset"), F.sum("revenue").alias("_total")))
     joined = curve.join(cats, F.col("category").eqNullSafe(F.col("_cat")), "left")
     within = (F.col("_before") - F.col("_offset")).cast("double")
@@ -343,7 +338,7 @@ def _store_grain(fact: DataFrame) -> DataFrame:
 
 
 def _with_store(agg: DataFrame, dim_store: DataFrame, *names: str) -> DataFrame:
-    dims = _dim(dim_store.select(F.col("store_id").alias("_sid"), *names))
+    dims = (dim_store.select(F.col("store_id").alias("_sid"), *names))
     return agg.join(dims, F.col("store_id") == F.col("_sid"), "left").drop("_sid")
 
 
@@ -396,7 +391,7 @@ def sales_person_performance(fact: DataFrame, dim_store: DataFrame, sales_person
                 .groupBy("person_id")
                 .agg(F.countDistinct("store_id").alias("stores"), F.sum("revenue").alias("revenue"),
                      F.sum("cost").alias("cost"), F.sum("profit").alias("profit")))
-    quota = _dim(sales_person.select(F.col("business_entity_id").alias("_pid"), "sales_quota"))
+    quota = (sales_person.select(F.col("business_entity_id").alias("_pid"), "sales_quota"))
     return (per.join(quota, F.col("person_id") == F.col("_pid"), "left")
                .select("person_id", "stores", "revenue", "cost", "profit", _margin(), "sales_quota"))
 
@@ -413,10 +408,10 @@ def slice_sales(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
     """
     start = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     end = F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    products = _dim(dim_product.where(F.col("product_category_name") == F.lit(category))
+    products = (dim_product.where(F.col("product_category_name") == F.lit(category))
                                .select(F.col("product_id").alias("_pid"), "product_name",
                                        "product_subcategory_name", "product_category_name"))
-    stores = _dim(dim_store.select(F.col("store_id").alias("_sid"), "store_name", "territory_name",
+    stores = (dim_store.select(F.col("store_id").alias("_sid"), "store_name", "territory_name",
                                    "territory_group"))
     lines = fact.where((F.col("order_date") >= start) & (F.col("order_date") < end))
     return (lines.join(products, F.col("product_id") == F.col("_pid"), "inner")
