@@ -335,3 +335,131 @@ def stage_sales_store(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_sales_territory(spark: SparkSession, root: str) -> DataFrame:
     return _staged(spark, root, "stg_sales_territory")
+
+
+# ------------------------------------------------------------------ stored outputs
+
+def land_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Copy every raw table into the landing store under its source namespace."""
+    from marginlens.sources.landing import land_raw_tables as land
+    from marginlens.sources.store import store_for
+    return land(spark, root, store_for(spark, "landing", _folder_key(root)))
+
+
+def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register staged and intermediate models as SQL views; count each through SQL."""
+    from marginlens.plans.build import publish_views, view_row_counts
+    return view_row_counts(spark, publish_views(star_schema(spark, root)))
+
+
+def build_sales_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and store the marts from the raw tables; ``(mart, rows)`` of the stored marts."""
+    from marginlens.plans.build import build_marts, mart_counts
+    from marginlens.sources.store import store_for
+    store = store_for(spark, "marts", _folder_key(root))
+    build_marts(star_schema(spark, root), store)
+    return mart_counts(store)
+
+
+def rebuild_after_interruption(spark: SparkSession, root: str) -> DataFrame:
+    """Run the mart build again after a stopped one; the result equals a clean build.
+
+    A stopped build leaves only uncommitted versions, which readers never
+    see, so the rerun starts from scratch and commits a complete version.
+    """
+    return build_sales_marts(spark, root)
+
+
+def write_marts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Store the marts, the fact partitioned by order year."""
+    from marginlens.plans.build import write_marts_by_year as write
+    from marginlens.sources.store import store_for
+    return write(star_schema(spark, root), store_for(spark, "marts_by_year", _folder_key(root)))
+
+
+def _folder_key(root: str) -> str:
+    """A stable folder name for the outputs derived from one source folder."""
+    import hashlib
+    import os
+    name = os.path.basename(os.path.normpath(root)) or "root"
+    return f"{name}-{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]}"
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_paths(spark: SparkSession, root: str, job: str):
+    """The output store of a streaming job and its progress folder inside it.
+
+    Progress lives with the output it describes, so the two always agree: a
+    fresh output folder starts the stream from the beginning, an existing one
+    resumes it.
+    """
+    from marginlens.sources.store import store_for
+    store = store_for(spark, "streams", job, _folder_key(root))
+    return store, f"{store.root}/_progress"
+
+
+def stream_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Price order lines as they arrive in ``root`` and append them to a stored fact."""
+    from marginlens.streaming.order_lines import LineStreamSource
+    from marginlens.streaming.order_lines import stream_fact_sales as run
+    store, checkpoint = _stream_paths(spark, root, "stream_fact_sales")
+    return run(star_schema(spark, root), LineStreamSource(root), store, checkpoint)
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly lines, revenue, profit and margin kept current while lines arrive."""
+    from marginlens.streaming.order_lines import LineStreamSource
+    from marginlens.streaming.order_lines import stream_monthly_revenue as run
+    store, checkpoint = _stream_paths(spark, root, "stream_monthly_revenue")
+    return run(star_schema(spark, root), LineStreamSource(root), store, checkpoint)
+
+
+def stream_line_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Line-level checks on arriving lines, failing rows quarantined; failures per check."""
+    from marginlens.streaming.order_lines import LineStreamSource
+    from marginlens.streaming.order_lines import stream_line_checks as run
+    store, checkpoint = _stream_paths(spark, root, "stream_line_checks")
+    return run(star_schema(spark, root), LineStreamSource(root), store, checkpoint)
+
+
+# ------------------------------------------------------------------ merges
+
+def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the raw order lines as a change feed to a stored fact; returns the stored fact.
+
+    The feed is replayed in batches by modification year, newest first, so
+    older versions arrive after newer ones and must not win.
+    """
+    from pyspark.sql import functions as F
+    from marginlens.sources.store import store_for
+    from marginlens.streaming.merge import merge_line_updates, stored_fact
+    from marginlens.streaming.order_lines import LinePricer
+    star = star_schema(spark, root)
+    store = store_for(spark, "merged_fact", _folder_key(root))
+    pricer = LinePricer(star)
+    raw = star.raw.order_details
+    year = F.year("ModifiedDate")
+    years = sorted((r[0] for r in raw.select(year).distinct().collect()), reverse=True,
+                   key=lambda y: (y is not None, y))
+    for y in years:
+        merge_line_updates(pricer, store, raw.where(year == y) if y is not None else raw.where(year.isNull()))
+    return stored_fact(store)
+
+
+# ------------------------------------------------------------------ approximate reports
+
+def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.approx import approx_distinct_customers_by_month as run
+    return run(RawTables(spark, root).order_headers)
+
+
+def approx_line_margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.approx import approx_line_margin_quantiles as run
+    star = star_schema(spark, root)
+    return run(star.fact_sales, star.dim_product)
+
+
+def approx_product_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    from marginlens.plans.approx import approx_product_revenue_ranking as run
+    return run(star_schema(spark, root).fact_sales)

@@ -20,9 +20,12 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 OUTPUT_DIR_CONF = "marginlens.output.dir"
+# Checkpoint folder chosen by the caller when the cluster names none.
+FALLBACK_CHECKPOINT_CONF = "marginlens.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "marginlens",
@@ -44,21 +47,23 @@ def build_session(master: str | None = None, app_name: str = "marginlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``; jobs that cut lineage or keep streaming
-    progress write below it. Raises when the session names none.
+    Read from ``spark.checkpoint.dir`` (or the fallback set by
+    ``ensure_checkpoint_dir`` when the cluster names none). Jobs that cut
+    lineage or keep streaming progress write below it. Raises when neither is
+    set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(FALLBACK_CHECKPOINT_CONF, None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only when none is set."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set(FALLBACK_CHECKPOINT_CONF, fallback)
     return checkpoint_dir(spark)
 
 

@@ -1,0 +1,137 @@
+"""Append-only table store: immutable versions plus a commit log.
+
+Every write lands in a fresh version folder that no reader looks at until a
+commit record names it. A dataset can be stored whole or in parts (an order
+year, a hash bucket, a streaming epoch); for each (dataset, part) the most
+recent commit wins. Consequences:
+
+* replacing a dataset is atomic for readers: they see the old version until
+  the new one is committed, never a half-written one;
+* a run stopped part-way leaves only uncommitted folders, which no reader
+  sees, so rerunning from scratch gives exactly the result of a clean run;
+* writing the same part again (a replayed streaming epoch, a repeated merge
+  batch) supersedes the earlier version instead of adding to it;
+* nothing is ever deleted or overwritten in place. Superseded versions stay
+  until an operator expires them.
+
+Commit records are tiny Parquet files under ``_commits``; the log is read
+with Spark like any other table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+COMMIT_SCHEMA = StructType([
+    StructField("dataset", StringType(), False),
+    StructField("part", StringType(), False),
+    StructField("path", StringType(), False),
+    StructField("rows", LongType(), False),
+    StructField("run_id", StringType(), False),
+])
+
+
+def new_run_id() -> str:
+    """A unique id that sorts by creation time."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One committed (dataset, part) and where its rows live."""
+
+    dataset: str
+    part: str
+    path: str
+    rows: int
+
+
+class TableStore:
+    """Datasets under ``root`` written as immutable versions with a commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def version_path(self, dataset: str, run_id: str) -> str:
+        return f"{self.root}/{dataset}/v={run_id}"
+
+    def write(self, dataset: str, df: DataFrame, run_id: str,
+              partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new, uncommitted version; returns its folder."""
+        path = self.version_path(dataset, run_id)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
+    def commit(self, entries: list[Entry], run_id: str) -> None:
+        """Make the given versions current, all at once."""
+        rows = [(e.dataset, e.part, e.path, int(e.rows), run_id) for e in entries]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+             .write.mode("errorifexists").parquet(f"{self.commit_dir}/run={run_id}"))
+
+    def publish(self, datasets: dict[str, DataFrame], run_id: str | None = None) -> list[Entry]:
+        """Write each dataset whole as a new version, then commit them together."""
+        run_id = run_id or new_run_id()
+        entries = []
+        for name, df in datasets.items():
+            path = self.write(name, df, run_id)
+            entries.append(Entry(name, "", path, self.spark.read.parquet(path).count()))
+        self.commit(entries, run_id)
+        return entries
+
+    def has_commits(self) -> bool:
+        try:
+            self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir).limit(1).count()
+            return True
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            raise
+
+    def log(self) -> DataFrame:
+        """All commit records."""
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir)
+
+    def current(self, dataset: str | None = None) -> list[Entry]:
+        """The committed version of every (dataset, part); latest commit wins."""
+        if not self.has_commits():
+            return []
+        log = self.log()
+        if dataset is not None:
+            log = log.where(F.col("dataset") == dataset)
+        latest = Window.partitionBy("dataset", "part").orderBy(F.desc("run_id"))
+        rows = (log.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
+                   .select("dataset", "part", "path", "rows").collect())
+        return [Entry(r.dataset, r.part, r.path, r.rows) for r in rows]
+
+    def read(self, dataset: str, schema: StructType | None = None) -> DataFrame:
+        """The committed rows of ``dataset`` (all its current parts)."""
+        paths = sorted(e.path for e in self.current(dataset))
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version of {dataset!r} under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+
+def store_for(spark: SparkSession, *parts: str) -> TableStore:
+    """A TableStore in a folder below the session's output root."""
+    from marginlens.session import output_dir
+    return TableStore(spark, os.path.join(output_dir(spark), *parts))
