@@ -243,14 +243,12 @@ def volume_margin_quadrants(profitability: DataFrame) -> DataFrame:
     """Each sold product as star, cash_cow, niche or dog by volume and margin.
 
     High means at or above the mean over all sold products. The two means are
-    scalar subqueries: computed once, then used as constants by every task.
+    one scalar subquery: computed once, then used as constants by every task.
     """
-    th = quadrant_thresholds(profitability)
-    mean_units = th.select("mean_units").scalar()
-    mean_margin = th.select("mean_margin_pct").scalar()
+    th = quadrant_thresholds(profitability).select(F.struct("mean_units", "mean_margin_pct")).scalar()
     return profitability.select(
         "product_id", "units", "margin_pct",
-        _quadrant(F.col("units"), F.col("margin_pct"), mean_units, mean_margin).alias("quadrant"))
+        _quadrant(F.col("units"), F.col("margin_pct"), th["mean_units"], th["mean_margin_pct"]).alias("quadrant"))
 
 
 def quadrant_members(quadrants: DataFrame, quadrant: str = "star") -> DataFrame:
