@@ -463,3 +463,24 @@ def approx_line_margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_product_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
     from marginlens.plans.approx import approx_product_revenue_ranking as run
     return run(star_schema(spark, root).fact_sales)
+
+
+# ------------------------------------------------------------------ further reports
+
+def margin_bridge_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change in gross profit per product, split into volume, price and cost."""
+    return A.margin_bridge_by_year(star_schema(spark, root).fact_sales)
+
+
+def customer_store_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose store does not exist, with their order counts."""
+    from marginlens.plans.diagnostics import customer_store_orphans as run
+    raw = RawTables(spark, root)
+    return run(raw.sales_customers, raw.stores, raw.order_headers)
+
+
+def list_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose current list price differs from their open list-price period."""
+    from marginlens.plans.diagnostics import list_price_drift as run
+    raw = RawTables(spark, root)
+    return run(raw.products, raw.list_price_history)

@@ -394,8 +394,57 @@ def sales_person_performance(fact: DataFrame, dim_store: DataFrame, sales_person
                .select("person_id", "stores", "revenue", "cost", "profit", _margin(), "sales_quota"))
 
 
+# ---------------------------------------------------------------- year-over-year bridge
+
+def margin_bridge_by_year(fact: DataFrame) -> DataFrame:
+    """Change in gross profit of each product from one order year to the next, explained.
+
+    With units u, revenue per unit p and cost per unit c, profit = u(p - c) and
+    the change from year Y-1 to Y splits exactly into
+    volume = (u_Y - u_{Y-1}) (p_{Y-1} - c_{Y-1}), price = u_Y (p_Y - p_{Y-1})
+    and cost = -u_Y (c_Y - c_{Y-1}). Only costed lines count; a product needs
+    positive units in both years.
+    """
+    per = (fact.where(F.col("order_date").isNotNull() & F.col("product_id").isNotNull()
+                      & F.col("standard_cost").isNotNull() & F.col("net_revenue").isNotNull())
+               .groupBy("product_id", F.year("order_date").alias("order_year"))
+               .agg(F.sum("order_quantity").cast("bigint").alias("units"),
+                    F.sum("net_revenue").alias("revenue"), F.sum("total_cost").alias("cost"),
+                    F.sum("profit").alias("profit"))
+               .where(F.col("units") > 0))
+    prev = per.select(F.col("product_id").alias("_pid"), (F.col("order_year") + 1).alias("_y"),
+                      F.col("units").alias("_u0"), F.col("revenue").alias("_r0"),
+                      F.col("cost").alias("_c0"), F.col("profit").alias("profit_prev"))
+    both = per.join(prev, (F.col("product_id") == F.col("_pid")) & (F.col("order_year") == F.col("_y")))
+    u0, u1 = F.col("_u0").cast("double"), F.col("units").cast("double")
+    p0, p1 = F.col("_r0").cast("double") / u0, F.col("revenue").cast("double") / u1
+    c0, c1 = F.col("_c0").cast("double") / u0, F.col("cost").cast("double") / u1
+    return both.select(
+        "product_id", "order_year", "profit_prev", "profit",
+        ((u1 - u0) * (p0 - c0)).alias("volume_effect"),
+        (u1 * (p1 - p0)).alias("price_effect"),
+        (-u1 * (c1 - c0)).alias("cost_effect"))
+
+
 # ---------------------------------------------------------------- slicing
 
+def slice_star(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
+               predicate: Column | None = None) -> DataFrame:
+    """The fact with product and store attributes, restricted by any predicate on them.
+
+    Measures recomputed on the result describe the selection only. Catalyst
+    pushes each part of the predicate to the side it concerns.
+    """
+    products = dim_product.select(F.col("product_id").alias("_pid"), "product_name",
+                                  "product_subcategory_name", "product_category_name")
+    stores = dim_store.select(F.col("store_id").alias("_sid"), "store_name", "territory_name",
+                              "territory_group")
+    joined = (fact.join(products, F.col("product_id") == F.col("_pid"), "left")
+                  .join(stores, F.col("store_id") == F.col("_sid"), "left")
+                  .drop("_pid", "_sid"))
+    return joined if predicate is None else joined.where(predicate)
+
+
 def slice_sales(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                 category: str = "Frames", year: int = 2023) -> DataFrame:
     """Fact lines of one product category and order year, with product and store names.
@@ -670,3 +719,21 @@ LEFT JOIN dim_product d ON f.product_id = d.product_id
 LEFT JOIN dim_store s ON f.store_id = s.store_id
 WHERE d.product_category_name = 'Frames' AND year(f.order_date) = 2023
 """)
+
+MARGIN_BRIDGE_BY_YEAR_SQL = _sql("""
+, per AS (SELECT product_id, CAST(year(order_date) AS INTEGER) AS order_year,
+                 CAST(sum(order_quantity) AS BIGINT) AS units, sum(net_revenue) AS revenue,
+                 sum(total_cost) AS cost, CAST(sum(profit) AS DECIMAL(38,8)) AS profit
+          FROM fact_sales
+          WHERE order_date IS NOT NULL AND product_id IS NOT NULL AND standard_cost IS NOT NULL
+            AND net_revenue IS NOT NULL
+          GROUP BY 1, 2 HAVING sum(order_quantity) > 0)
+SELECT b.product_id, b.order_year, a.profit AS profit_prev, b.profit,
+       (CAST(b.units AS DOUBLE) - CAST(a.units AS DOUBLE))
+         * (CAST(a.revenue AS DOUBLE) / a.units - CAST(a.cost AS DOUBLE) / a.units) AS volume_effect,
+       CAST(b.units AS DOUBLE) * (CAST(b.revenue AS DOUBLE) / b.units - CAST(a.revenue AS DOUBLE) / a.units)
+         AS price_effect,
+       -CAST(b.units AS DOUBLE) * (CAST(b.cost AS DOUBLE) / b.units - CAST(a.cost AS DOUBLE) / a.units)
+         AS cost_effect
+FROM per b JOIN per a ON a.product_id = b.product_id AND a.order_year = b.order_year - 1
+""")

@@ -11,6 +11,8 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (jobs.overlapping_cost_periods, D.OVERLAPPING_COST_PERIODS_SQL),
     (jobs.orphan_order_lines, D.ORPHAN_ORDER_LINES_SQL),
+    (jobs.customer_store_orphans, D.CUSTOMER_STORE_ORPHANS_SQL),
+    (jobs.list_price_drift, D.LIST_PRICE_DRIFT_SQL),
     (jobs.fallback_cost_lines, D.FALLBACK_COST_LINES_SQL),
     (jobs.uncosted_lines, D.UNCOSTED_LINES_SQL),
     (jobs.territory_mismatch_orders, D.TERRITORY_MISMATCH_ORDERS_SQL),

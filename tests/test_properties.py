@@ -91,3 +91,11 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     many = bag(product_profitability(fact.repartition(13)).collect())
     assert one == many
+
+
+def test_margin_bridge_effects_add_up_to_the_profit_change(spark):
+    rows = jobs.margin_bridge_by_year(spark, data("odd")).collect()
+    assert rows
+    for r in rows:
+        change = float(r.profit) - float(r.profit_prev)
+        assert abs(r.volume_effect + r.price_effect + r.cost_effect - change) <= 1e-6 * max(1.0, abs(change))
