@@ -278,12 +278,13 @@ def pareto_curve(fact: DataFrame) -> DataFrame:
     """Products by falling revenue with running revenue and cumulative share.
 
     The running sum is a distributed prefix sum over range partitions, not a
-    single-partition window; the total is a scalar subquery.
+    single-partition window; the total is a scalar subquery over the saved
+    product revenues.
     """
-    revenue = _product_revenue(fact)
-    curve = running_total(revenue, [F.desc("revenue"), F.asc("product_id")], "revenue",
+    curve = running_total(_product_revenue(fact), [F.desc("revenue"), F.asc("product_id")], "revenue",
                           position="position", running="cumulative_revenue")
-    total = revenue.agg(F.sum("revenue")).scalar()
+    # The total is read from the saved product revenues, not recomputed from the fact.
+    total = curve.agg(F.sum("revenue")).scalar()
     return curve.select("position", "product_id", "revenue",
                         F.col("cumulative_revenue").cast("decimal(38,8)").alias("cumulative_revenue"),
                         ratio(F.col("cumulative_revenue"), total).alias("cumulative_share"))
