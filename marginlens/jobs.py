@@ -484,3 +484,16 @@ def list_price_drift(spark: SparkSession, root: str) -> DataFrame:
     from marginlens.plans.diagnostics import list_price_drift as run
     raw = RawTables(spark, root)
     return run(raw.products, raw.list_price_history)
+
+
+def store_concentration(spark: SparkSession, root: str, share: float = 0.8) -> DataFrame:
+    """Per territory, how many stores make up 80 percent of its revenue."""
+    star = star_schema(spark, root)
+    return A.store_concentration(star.fact_sales, star.dim_store, share)
+
+
+def offer_eligibility(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that used an offer outside its dates or quantity limits."""
+    from marginlens.plans.diagnostics import offer_eligibility as run
+    star = star_schema(spark, root)
+    return run(star.int_sales_order_with_cost, star.staged("stg_sales_special_offer"))

@@ -395,6 +395,32 @@ def sales_person_performance(fact: DataFrame, dim_store: DataFrame, sales_person
                .select("person_id", "stores", "revenue", "cost", "profit", _margin(), "sales_quota"))
 
 
+def store_concentration(fact: DataFrame, dim_store: DataFrame, share: float = 0.8) -> DataFrame:
+    """Per territory, how many stores make up ``share`` of the territory's revenue.
+
+    Store revenue (NULL as 0) in (territory, revenue desc, store) order, one
+    global distributed running sum; a store counts while the revenue before
+    it within its territory is below ``share`` of the territory's total.
+    Online is territory -1.
+    """
+    stores = (_with_store(_store_grain(fact), dim_store, "territory_id")
+              .select("territory_id", "store_id",
+                      F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,8)")).alias("revenue")))
+    curve = running_total(stores, [F.asc_nulls_first("territory_id"), F.desc("revenue"), F.asc("store_id")],
+                          "revenue", running="_run")
+    curve = curve.withColumn("_before", (F.col("_run") - F.col("revenue")).cast("decimal(38,8)"))
+    terr = (curve.groupBy(F.col("territory_id").alias("_t"))
+                 .agg(F.min("_before").alias("_offset"), F.sum("revenue").alias("_total")))
+    joined = curve.join(terr, F.col("territory_id").eqNullSafe(F.col("_t")), "left")
+    within = (F.col("_before") - F.col("_offset")).cast("double")
+    counted = F.when(within < F.col("_total").cast("double") * F.lit(share), 1)
+    agg = joined.groupBy("territory_id").agg(F.count(F.lit(1)).alias("stores"),
+                                             F.count(counted).alias("stores_to_share"),
+                                             F.sum("revenue").alias("total_revenue"))
+    return agg.select("territory_id", "stores", "stores_to_share",
+                      ratio("stores_to_share", "stores").alias("fraction"), "total_revenue")
+
+
 # ---------------------------------------------------------------- year-over-year bridge
 
 def margin_bridge_by_year(fact: DataFrame) -> DataFrame:
@@ -738,3 +764,20 @@ SELECT b.product_id, b.order_year, a.profit AS profit_prev, b.profit,
          AS cost_effect
 FROM per b JOIN per a ON a.product_id = b.product_id AND a.order_year = b.order_year - 1
 """)
+
+STORE_CONCENTRATION_SQL = _sql(_FACT_WITH_STORE + """
+, st AS (SELECT store_id, any_value(store_territory_id) AS territory_id,
+                CAST(COALESCE(sum(net_revenue), 0) AS DECIMAL(38,8)) AS revenue
+         FROM fs GROUP BY store_id),
+run AS (SELECT territory_id, revenue,
+               sum(revenue) OVER (PARTITION BY territory_id ORDER BY revenue DESC, store_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - revenue AS before,
+               sum(revenue) OVER (PARTITION BY territory_id) AS total
+        FROM st)
+SELECT territory_id, count(*) AS stores,
+       count(*) FILTER (WHERE CAST(before AS DOUBLE) < 0.8 * CAST(total AS DOUBLE)) AS stores_to_share,
+       CAST(count(*) FILTER (WHERE CAST(before AS DOUBLE) < 0.8 * CAST(total AS DOUBLE)) AS DOUBLE)
+         / count(*) AS fraction,
+       CAST(sum(revenue) AS DECIMAL(38,8)) AS total_revenue
+FROM run GROUP BY territory_id
+""")
