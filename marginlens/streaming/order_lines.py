@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from marginlens.functions.measures import ratio
 from marginlens.plans.models import (
     STAR_SCHEMA_SQL, BuildOptions, StarSchema, costed_order_lines, fact_sales, int_sales_order_with_cost,
-    side_table_sizes,
+    order_table_sizes,
 )
 from marginlens.plans.staging import stage_sales_order_detail
 from marginlens.schemas import raw_schema
@@ -57,7 +57,7 @@ class LinePricer:
         self.history = star.staged("stg_product_cost_history")
         self.offer = star.staged("stg_sales_special_offer")
         self.customer = star.staged("stg_sales_customer")
-        self.small = side_table_sizes(self.history, self.offer, self.customer, self.options)
+        self.small = order_table_sizes(self.header, self.history, self.offer, self.customer, self.options)
 
     def fact(self, raw_lines: DataFrame) -> DataFrame:
         costed = costed_order_lines(stage_sales_order_detail(raw_lines), self.header, self.history,

@@ -22,17 +22,23 @@ def test_fact_reads_only_needed_columns(spark):
     assert "ShipDate" not in header_scan and "SubTotal" not in header_scan
 
 
-def test_order_lines_shuffle_once(spark):
-    plan = plan_text(jobs.build_fact_sales(spark, data("sf0.01")))
-    exchanges = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+def test_order_lines_shuffle_once_when_headers_are_large(spark):
+    star = StarSchema(RawTables(spark, data("sf0.01")), BuildOptions(order_broadcast_rows=10))
+    exchanges = [line for line in plan_text(star.fact_sales).splitlines() if "hashpartitioning(" in line]
     assert len([e for e in exchanges if "sales_order_id" in e or "_order_id" in e]) == 2
 
 
+def test_order_lines_do_not_shuffle_when_headers_are_small(spark):
+    exchanges = [line for line in plan_text(jobs.build_fact_sales(spark, data("sf0.01"))).splitlines()
+                 if "hashpartitioning(" in line]
+    assert not [e for e in exchanges if "sales_order_id" in e]
+
+
 def test_salted_path_equals_broadcast_path(spark):
     root = data("odd")
     salted = StarSchema(RawTables(spark, root),
                         BuildOptions(history=JoinPlan(broadcast_max_rows=1, salt_buckets=5),
-                                     dimension_broadcast_rows=1))
+                                     dimension_broadcast_rows=1, order_broadcast_rows=1))
     plan = plan_text(salted.fact_sales)
     assert "_salt" in plan and "Generate" in plan
     assert bag(salted.fact_sales.collect()) == bag(jobs.build_fact_sales(spark, root).collect())
