@@ -68,18 +68,22 @@ def latest_cost_per_product(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures over all sales: lines, orders, products, units, revenue, cost, profit, margins."""
     return A.executive_kpis(star_schema(spark, root).fact_sales)
 
 
 def monthly_revenue_yoy(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per calendar month beside the same month a year earlier."""
     return A.monthly_revenue_yoy(star_schema(spark, root).fact_sales)
 
 
 def margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost, profit and gross margin per calendar month."""
     return A.margin_trend(star_schema(spark, root).fact_sales)
 
 
 def product_profitability(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue, cost, profit and margins per product."""
     return A.product_profitability(star_schema(spark, root).fact_sales)
 
 
@@ -89,102 +93,124 @@ def product_margin_entry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_revenue_ranking(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue, ranked, with names."""
     star = star_schema(spark, root)
     return A.product_revenue_ranking(star.fact_sales, star.dim_product, n)
 
 
 def margin_extremes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest and the ``n`` with the lowest gross margin."""
     return A.margin_extremes(star_schema(spark, root).fact_sales, n)
 
 
 def category_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by category and subcategory with subtotals and a grand total."""
     star = star_schema(spark, root)
     return A.category_revenue_rollup(star.fact_sales, star.dim_product)
 
 
 def category_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Gross margin per product category and calendar month."""
     star = star_schema(spark, root)
     return A.category_margin_trend(star.fact_sales, star.dim_product)
 
 
 def discount_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean line discount per category, over all lines and over discounted lines."""
     star = star_schema(spark, root)
     return A.discount_by_category(star.fact_sales, star.dim_product)
 
 
 def discount_margin_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Gross margin per category of discounted against full-price lines."""
     star = star_schema(spark, root)
     return A.discount_margin_impact(star.fact_sales, star.dim_product)
 
 
 def discount_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, orders, revenue and margin per band of line discount."""
     return A.discount_bands(star_schema(spark, root).fact_sales)
 
 
 def discount_cost_by_offer(spark: SparkSession, root: str) -> DataFrame:
+    """Per special offer: lines, discounted and mismatched lines, discount given, margin."""
     return A.discount_cost_by_offer(star_schema(spark, root).int_sales_order_with_cost)
 
 
 def quadrant_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Mean units per product and mean product margin: the quadrant reference lines."""
     return A.quadrant_thresholds(A.product_profitability(star_schema(spark, root).fact_sales))
 
 
 def volume_margin_quadrants(spark: SparkSession, root: str) -> DataFrame:
+    """Every sold product as star, cash_cow, niche or dog by volume and margin."""
     return A.volume_margin_quadrants(A.product_profitability(star_schema(spark, root).fact_sales))
 
 
 def quadrant_members(spark: SparkSession, root: str, quadrant: str = "star") -> DataFrame:
+    """The products of one quadrant; thresholds stay those of all products."""
     quadrants = A.volume_margin_quadrants(A.product_profitability(star_schema(spark, root).fact_sales))
     return A.quadrant_members(quadrants, quadrant)
 
 
 def yearly_quadrants(spark: SparkSession, root: str) -> DataFrame:
+    """Quadrant of each product within each order year, with that year's means."""
     return A.yearly_quadrants(star_schema(spark, root).fact_sales)
 
 
 def pareto_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Products by falling revenue with running revenue and cumulative share."""
     return A.pareto_curve(star_schema(spark, root).fact_sales)
 
 
 def pareto_summary(spark: SparkSession, root: str, share: float = 0.8) -> DataFrame:
+    """How many products, and what fraction, make up ``share`` of revenue."""
     return A.pareto_summary(A.pareto_curve(star_schema(spark, root).fact_sales), share)
 
 
 def pareto_by_category(spark: SparkSession, root: str, share: float = 0.8) -> DataFrame:
+    """Per category, how many products make up ``share`` of its revenue."""
     star = star_schema(spark, root)
     return A.pareto_by_category(star.fact_sales, star.dim_product, share)
 
 
 def regional_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and margin per territory group, territory and store with subtotals."""
     star = star_schema(spark, root)
     return A.regional_decomposition(star.fact_sales, star.dim_store)
 
 
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and margin per store; Online counts as one store."""
     star = star_schema(spark, root)
     return A.store_performance(star.fact_sales, star.dim_store)
 
 
 def channel_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and margin of the online channel against all stores."""
     return A.channel_performance(star_schema(spark, root).fact_sales)
 
 
 def regional_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each territory group's revenue and share of all revenue."""
     star = star_schema(spark, root)
     return A.regional_revenue_share(star.fact_sales, star.dim_store)
 
 
 def top_stores_per_territory(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The ``n`` highest-revenue stores of each territory."""
     star = star_schema(spark, root)
     return A.top_stores_per_territory(star.fact_sales, star.dim_store, n)
 
 
 def sales_person_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and margin through each sales person's stores, beside the quota."""
     star = star_schema(spark, root)
     return A.sales_person_performance(star.fact_sales, star.dim_store, star.staged("stg_sales_person"))
 
 
 def slice_sales(spark: SparkSession, root: str, category: str = "Frames", year: int = 2023) -> DataFrame:
+    """Fact lines of one product category and order year, with product and store names."""
     star = star_schema(spark, root)
     return A.slice_sales(star.fact_sales, star.dim_product, star.dim_store, category, year)
 
@@ -192,43 +218,51 @@ def slice_sales(spark: SparkSession, root: str, category: str = "Frames", year:
 # ------------------------------------------------------------------ diagnostics
 
 def overlapping_cost_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of cost periods of one product that share an instant and double-count lines."""
     from marginlens.plans.diagnostics import overlapping_cost_periods as run
     return run(star_schema(spark, root).staged("stg_product_cost_history"))
 
 
 def fallback_cost_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines priced at the latest known cost because no period covered their order date."""
     from marginlens.plans.diagnostics import fallback_cost_lines as run
     return run(star_schema(spark, root).costed_lines)
 
 
 def uncosted_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Fact lines without a unit cost, with the reason and the revenue left uncosted."""
     from marginlens.plans.diagnostics import uncosted_lines as run
     return run(star_schema(spark, root).costed_lines)
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order lines whose order has no header."""
     from marginlens.plans.diagnostics import orphan_order_lines as run
     raw = RawTables(spark, root)
     return run(raw.order_details, raw.order_headers)
 
 
 def line_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines whose stored total disagrees with price x quantity x (1 - discount)."""
     from marginlens.plans.diagnostics import line_total_mismatches as run
     return run(RawTables(spark, root).order_details)
 
 
 def territory_mismatch_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Store orders whose header territory differs from the store's reporting territory."""
     from marginlens.plans.diagnostics import territory_mismatch_orders as run
     star = star_schema(spark, root)
     return run(star.raw.order_headers, star.raw.sales_customers, star.dim_store)
 
 
 def latest_line_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One current version per order line id: loader repeats and superseded versions dropped."""
     from marginlens.plans.diagnostics import latest_line_versions as run
     return run(RawTables(spark, root).order_details)
 
 
 def price_realisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, invoiced value against the list price valid on each order date."""
     from marginlens.plans.diagnostics import price_realisation as run
     star = star_schema(spark, root)
     return run(star.raw.order_details, star.raw.order_headers,
@@ -290,50 +324,62 @@ def _staged(spark: SparkSession, root: str, model: str) -> DataFrame:
 
 
 def stage_product(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_product model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_product")
 
 
 def stage_product_category(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_product_category model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_product_category")
 
 
 def stage_product_subcategory(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_product_subcategory model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_product_subcategory")
 
 
 def stage_product_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_product_cost_history model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_product_cost_history")
 
 
 def stage_product_list_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_product_list_price_history model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_product_list_price_history")
 
 
 def stage_sales_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_customer model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_customer")
 
 
 def stage_sales_order_header(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_order_header model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_order_header")
 
 
 def stage_sales_order_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_order_detail model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_order_detail")
 
 
 def stage_sales_person(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_person model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_person")
 
 
 def stage_sales_special_offer(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_special_offer model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_special_offer")
 
 
 def stage_sales_store(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_store model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_store")
 
 
 def stage_sales_territory(spark: SparkSession, root: str) -> DataFrame:
+    """The staged stg_sales_territory model: raw columns renamed and selected, rows unchanged."""
     return _staged(spark, root, "stg_sales_territory")
 
 
@@ -343,7 +389,7 @@ def land_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Copy every raw table into the landing store under its source namespace."""
     from marginlens.sources.landing import land_raw_tables as land
     from marginlens.sources.store import store_for
-    return land(spark, root, store_for(spark, "landing", _folder_key(root)))
+    return land(spark, root, store_for(spark, "landing", output_key(root)))
 
 
 def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +402,7 @@ def build_sales_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and store the marts from the raw tables; ``(mart, rows)`` of the stored marts."""
     from marginlens.plans.build import build_marts, mart_counts
     from marginlens.sources.store import store_for
-    store = store_for(spark, "marts", _folder_key(root))
+    store = store_for(spark, "marts", output_key(root))
     build_marts(star_schema(spark, root), store)
     return mart_counts(store)
 
@@ -374,11 +420,15 @@ def write_marts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Store the marts, the fact partitioned by order year."""
     from marginlens.plans.build import write_marts_by_year as write
     from marginlens.sources.store import store_for
-    return write(star_schema(spark, root), store_for(spark, "marts_by_year", _folder_key(root)))
+    return write(star_schema(spark, root), store_for(spark, "marts_by_year", output_key(root)))
 
 
-def _folder_key(root: str) -> str:
-    """A stable folder name for the outputs derived from one source folder."""
+def output_key(root: str) -> str:
+    """A stable folder name for the outputs derived from one source folder.
+
+    Outputs of different source folders never mix, and a rerun on the same
+    folder finds its earlier outputs (and streaming progress) again.
+    """
     import hashlib
     import os
     name = os.path.basename(os.path.normpath(root)) or "root"
@@ -395,7 +445,7 @@ def _stream_paths(spark: SparkSession, root: str, job: str):
     resumes it.
     """
     from marginlens.sources.store import store_for
-    store = store_for(spark, "streams", job, _folder_key(root))
+    store = store_for(spark, "streams", job, output_key(root))
     return store, f"{store.root}/_progress"
 
 
@@ -436,7 +486,7 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
     from marginlens.streaming.merge import merge_line_updates, stored_fact
     from marginlens.streaming.order_lines import LinePricer
     star = star_schema(spark, root)
-    store = store_for(spark, "merged_fact", _folder_key(root))
+    store = store_for(spark, "merged_fact", output_key(root))
     pricer = LinePricer(star)
     raw = star.raw.order_details
     year = F.year("ModifiedDate")
@@ -450,17 +500,20 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ approximate reports
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct ordering customers per calendar month (within about 1%)."""
     from marginlens.plans.approx import approx_distinct_customers_by_month as run
     return run(RawTables(spark, root).order_headers)
 
 
 def approx_line_margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of line margin per product category."""
     from marginlens.plans.approx import approx_line_margin_quantiles as run
     star = star_schema(spark, root)
     return run(star.fact_sales, star.dim_product)
 
 
 def approx_product_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated top ten products by revenue from merged per-task summaries."""
     from marginlens.plans.approx import approx_product_revenue_ranking as run
     return run(star_schema(spark, root).fact_sales)
 

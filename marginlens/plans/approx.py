@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import broadcast_if_small
+
 
 def approx_distinct_customers_by_month(header: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ordering customers per calendar month (HyperLogLog++).
@@ -17,13 +19,16 @@ def approx_distinct_customers_by_month(header: DataFrame, rsd: float = 0.01) ->
                   .agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("customers")))
 
 
-def approx_line_margin_quantiles(fact: DataFrame, dim_product: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_line_margin_quantiles(fact: DataFrame, dim_product: DataFrame, accuracy: int = 10_000,
+                                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Approximate median and 90th percentile of line margin per product category.
 
     Percentile sketches are merged across tasks; the rank error is at most
     ``1 / accuracy`` of the group's size. ``lines`` is exact.
     """
     names = dim_product.select(F.col("product_id").alias("_pid"), F.col("product_category_name").alias("category"))
+    # Line-level join: broadcast the product names when their count is within the bound.
+    names = broadcast_if_small(names, max_broadcast_rows)[0]
     lines = (fact.where(F.col("gross_margin_pct").isNotNull())
                  .select("product_id", "gross_margin_pct")
                  .join(names, F.col("product_id") == F.col("_pid"), "left"))

@@ -27,14 +27,14 @@ def test_counts_match_sources(spark, job, sql):
 def test_stored_fact_round_trips(spark):
     root = data("odd")
     jobs.build_sales_marts(spark, root)
-    store = store_for(spark, "marts", jobs._folder_key(root))
+    store = store_for(spark, "marts", jobs.output_key(root))
     assert_matches_sql(store.read("fact_sales"), FACT_SALES_SQL, root)
 
 
 def test_year_partitions_hold_the_fact(spark):
     root = data("odd")
     jobs.write_marts_by_year(spark, root)
-    stored = store_for(spark, "marts_by_year", jobs._folder_key(root)).read("fact_sales")
+    stored = store_for(spark, "marts_by_year", jobs.output_key(root)).read("fact_sales")
     assert bag(stored.drop("order_year").collect()) == bag(jobs.build_fact_sales(spark, root).collect())
 
 
@@ -50,7 +50,7 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
 
 def test_rebuild_after_a_stopped_build_equals_a_clean_build(spark):
     root = data("sf0.001")
-    store = store_for(spark, "marts", jobs._folder_key(root))
+    store = store_for(spark, "marts", jobs.output_key(root))
     store.write("fact_sales", spark.range(7).toDF("x"), new_run_id())  # partial output of a stopped run
     counts = {r.mart: r.rows for r in jobs.rebuild_after_interruption(spark, root).collect()}
     assert counts["fact_sales"] == jobs.build_fact_sales(spark, root).count()
