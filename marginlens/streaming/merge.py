@@ -23,6 +23,10 @@ VERSION = "_version"
 BUCKET = "line_bucket"
 
 
+def _part(bucket: int, buckets: int) -> str:
+    return f"bucket={bucket}/of={buckets}"
+
+
 def _bucket_of(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -31,7 +35,9 @@ def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame,
                        dataset: str = "fact_sales", buckets: int = 64) -> int:
     """Apply one batch of raw order-line versions to the stored fact.
 
-    Returns the number of buckets rewritten.
+    The bucket count is part of the stored layout: every batch applied to one
+    stored fact must use the same ``buckets`` (size them for about a gigabyte
+    each). Returns the number of buckets rewritten.
     """
     spark = store.spark
     latest = latest_line_versions(batch)
@@ -45,7 +51,10 @@ def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame,
     if not touched:
         return 0
     parts = {e.part: e.path for e in store.current(dataset)}
-    paths = [parts[f"bucket={b}"] for b in touched if f"bucket={b}" in parts]
+    layouts = {part.split("/of=")[-1] for part in parts}
+    if layouts - {str(buckets)}:
+        raise ValueError(f"{dataset} is stored in {sorted(layouts)} buckets, not {buckets}")
+    paths = [parts[_part(b, buckets)] for b in touched if _part(b, buckets) in parts]
     if paths:
         current = (spark.read.parquet(*paths)
                         .withColumn(BUCKET, _bucket_of(LINE, buckets))
@@ -64,7 +73,7 @@ def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame,
     root = store.write(dataset, merged, run_id, partition_by=[BUCKET])
     counts = {r[BUCKET]: r["n"] for r in spark.read.parquet(root).groupBy(BUCKET)
               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    store.commit([Entry(dataset, f"bucket={b}", f"{root}/{BUCKET}={b}", counts.get(b, 0))
+    store.commit([Entry(dataset, _part(b, buckets), f"{root}/{BUCKET}={b}", counts.get(b, 0))
                   for b in touched if counts.get(b, 0) > 0], run_id)
     return len(touched)
 

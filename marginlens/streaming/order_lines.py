@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from marginlens.functions.measures import ratio
 from marginlens.plans.models import (
     STAR_SCHEMA_SQL, BuildOptions, StarSchema, costed_order_lines, fact_sales, int_sales_order_with_cost,
-    order_table_sizes,
+    order_table_sizes, orders_with_store,
 )
 from marginlens.plans.staging import stage_sales_order_detail
 from marginlens.schemas import raw_schema
@@ -48,7 +48,13 @@ class LineStreamSource:
 
 
 class LinePricer:
-    """Prices raw order lines with the fact's rules against static side tables."""
+    """Prices raw order lines with the fact's rules against static side tables.
+
+    The side tables are sized once. The order table (headers with their
+    customer's store) is prepared once too: broadcast when within its bound,
+    otherwise hash-partitioned by order id and kept, so every batch of lines
+    shuffles only itself to meet it.
+    """
 
     def __init__(self, star: StarSchema, options: BuildOptions | None = None):
         self.star = star
@@ -58,10 +64,15 @@ class LinePricer:
         self.offer = star.staged("stg_sales_special_offer")
         self.customer = star.staged("stg_sales_customer")
         self.small = order_table_sizes(self.header, self.history, self.offer, self.customer, self.options)
+        orders = orders_with_store(self.header, self.customer, self.small["customer"])
+        if not self.small["header"]:
+            partitions = int(star.spark.conf.get("spark.sql.shuffle.partitions"))
+            orders = orders.repartition(partitions, "_order_id").persist()
+        self.orders = orders
 
     def fact(self, raw_lines: DataFrame) -> DataFrame:
         costed = costed_order_lines(stage_sales_order_detail(raw_lines), self.header, self.history,
-                                    self.offer, self.customer, self.options, self.small)
+                                    self.offer, self.customer, self.options, self.small, self.orders)
         return fact_sales(int_sales_order_with_cost(costed))
 
 

@@ -47,3 +47,25 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     merge_line_updates(pricer, store, late, buckets=8)
     assert bag(stored_fact(store).collect()) == before
     assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+
+
+def test_pricer_with_large_headers_prices_like_the_batch_build(spark):
+    from marginlens.plans.models import BuildOptions
+    from marginlens.sources.raw import RawTables
+    from marginlens.plans.models import StarSchema
+    root = data("odd")
+    star = StarSchema(RawTables(spark, root), BuildOptions(order_broadcast_rows=1))
+    pricer = LinePricer(star)
+    assert not pricer.small["header"]
+    assert_matches_sql(pricer.fact(star.raw.order_details), S.STREAM_FACT_SALES_SQL, root)
+
+
+def test_merge_refuses_a_different_bucket_layout(spark, tmp_path):
+    import pytest
+    root = data("sf0.001")
+    star = jobs.star_schema(spark, root)
+    store = TableStore(spark, str(tmp_path / "merged"))
+    pricer = LinePricer(star)
+    merge_line_updates(pricer, store, star.raw.order_details, buckets=4)
+    with pytest.raises(ValueError):
+        merge_line_updates(pricer, store, star.raw.order_details, buckets=8)
