@@ -25,6 +25,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -97,8 +98,8 @@ class TableStore:
         try:
             self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir).limit(1).count()
             return True
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return False
             raise
 

@@ -206,3 +206,46 @@ def test_dangling_subcategory_is_not_carried(spark, tmp_path):
     root = variant(spark, tmp_path, products=dangle)
     row = [r for r in jobs.build_dim_product(spark, root).collect() if r.product_id == 5][0]
     assert row.product_subcategory_id is None and row.product_category_name is None
+
+
+def test_discount_above_one_fails_the_range_check_twice(spark, tmp_path):
+    def deep(rows):
+        rows[0]["UnitPriceDiscount"] = Decimal("1.5")
+        return rows
+    root = variant(spark, tmp_path, order_details=deep)
+    line = [r for r in jobs.build_fact_sales(spark, root).collect() if r.sales_order_detail_id == 1][0]
+    assert line.net_revenue == -500 and round(line.gross_margin_pct, 6) == 2.4
+    assert sorted(r.column_name for r in jobs.check_pct_range(spark, root).collect()) == \
+        ["gross_margin_pct", "unit_price_discount"]
+
+
+def test_unknown_product_keeps_the_line(spark, tmp_path):
+    def unknown(rows):
+        rows[7]["ProductID"] = 99
+        return rows
+    root = variant(spark, tmp_path, order_details=unknown)
+    line = [r for r in jobs.build_fact_sales(spark, root).collect() if r.sales_order_detail_id == 8][0]
+    assert line.standard_cost is None
+    assert [(r.sales_order_detail_id, r.product_id) for r in jobs.check_relationship(spark, root).collect()] == [(8, 99)]
+
+
+def test_missing_header_becomes_online_without_date(spark, tmp_path):
+    root = variant(spark, tmp_path, order_headers=lambda rows: [r for r in rows if r["SalesOrderID"] != 1])
+    line = [r for r in jobs.build_fact_sales(spark, root).collect() if r.sales_order_detail_id == 1][0]
+    assert line.order_date is None and line.standard_cost == 700 and line.store_id == -1
+    report = {(r.model, r.test, r.column_name): r.failures for r in jobs.run_quality_checks(spark, root).collect()}
+    assert report[("fact_sales", "not_null", "order_date")] == 1
+    assert [r.sales_order_detail_id for r in jobs.orphan_order_lines(spark, root).collect()] == [1]
+
+
+def test_store_without_sales_person_keeps_its_row(spark, tmp_path):
+    def clear(rows):
+        rows[1]["SalesPersonID"] = None
+        return rows
+    root = variant(spark, tmp_path, stores=clear)
+    store = [r for r in jobs.build_dim_store(spark, root).collect() if r.store_id == 201][0]
+    assert store.territory_id is None and store.territory_group is None
+    report = {(r.model, r.test, r.column_name): r.failures for r in jobs.run_quality_checks(spark, root).collect()}
+    failing = [k for k, v in report.items() if k[0] == "dim_store" and v > 0]
+    assert sorted(c for _, _, c in failing) == ["country_region_code", "territory_group", "territory_id",
+                                                "territory_name"]
