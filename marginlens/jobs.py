@@ -138,7 +138,7 @@ def discount_cost_by_offer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quadrant_thresholds(spark: SparkSession, root: str) -> DataFrame:
-    """Mean units per product and mean product margin: the quadrant reference lines."""
+    """Mean units per product and mean product margin: the quadrant threshold lines."""
     return A.quadrant_thresholds(A.product_profitability(star_schema(spark, root).fact_sales))
 
 

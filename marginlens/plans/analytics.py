@@ -493,7 +493,7 @@ def slice_sales(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                  .drop("_pid", "_sid"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 def _sql(body: str) -> str:
     return STAR_SCHEMA_SQL + body

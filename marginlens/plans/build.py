@@ -89,7 +89,7 @@ def _count_sql(pairs: list[tuple[str, str]], label: str) -> str:
     return body
 
 
-# Reference SQL: what the stored outputs must hold, as counts over the sources.
+# Equivalent SQL: what the stored outputs must hold, as counts over the sources.
 BUILD_SALES_MARTS_SQL = STAR_SCHEMA_SQL + _count_sql([(m, m) for m in MARTS], "mart")
 
 WRITE_MARTS_BY_YEAR_SQL = STAR_SCHEMA_SQL + """

@@ -151,7 +151,7 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
 
 
 def _quality_report_sql(model_names: list[str]) -> str:
-    """Reference SQL of ``quality_report`` over the named models (DuckDB dialect)."""
+    """Equivalent SQL of ``quality_report`` over the named models (DuckDB dialect)."""
     staged = [m for m in model_names if m.startswith("stg_")]
     ctes = ",\n".join(f"{m} AS ({staged_sql(m)})" for m in staged)
     selects = []

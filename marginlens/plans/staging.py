@@ -99,6 +99,6 @@ def stage_sales_territory(raw: DataFrame) -> DataFrame:
 
 
 def staged_sql(model: str) -> str:
-    """Reference SQL of a staged model over its raw table (any SQL engine)."""
+    """Equivalent SQL of a staged model over its raw table (any SQL engine)."""
     cols = ", ".join(f'"{src}" AS {dst}' for src, dst in STAGING_COLUMNS[model])
     return f"SELECT {cols} FROM {STAGING_SOURCE[model]}"

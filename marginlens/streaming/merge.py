@@ -83,7 +83,7 @@ def stored_fact(store: TableStore, dataset: str = "fact_sales") -> DataFrame:
     return store.read(dataset).select(*FACT_COLUMNS)
 
 
-# Reference SQL: the fact built from the latest version of every line.
+# Equivalent SQL: the fact built from the latest version of every line.
 MERGED_FACT_SQL = STAR_SCHEMA_SQL.replace(
     "FROM order_details d",
     "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SalesOrderDetailID "

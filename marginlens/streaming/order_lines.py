@@ -171,7 +171,7 @@ def stream_line_checks(star: StarSchema, source: LineStreamSource, store: TableS
                  .select("check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
 
 
-# Reference SQL of the final results of the streams.
+# Equivalent SQL of the final results of the streams.
 STREAM_FACT_SALES_SQL = STAR_SCHEMA_SQL + "SELECT * FROM fact_sales"
 
 STREAM_MONTHLY_REVENUE_SQL = STAR_SCHEMA_SQL + """

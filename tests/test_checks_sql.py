@@ -1,4 +1,4 @@
-"""Diagnostics and data checks agree with their reference SQL."""
+"""Diagnostics and data checks agree with their equivalent SQL."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from marginlens import jobs
 from marginlens.plans import diagnostics as D
 from marginlens.plans import quality_report as Q
 from tests.conftest import data
-from tests.oracle import assert_matches_sql
+from tests.sql_equivalence import assert_matches_sql
 
 CASES = [
     (jobs.overlapping_cost_periods, D.OVERLAPPING_COST_PERIODS_SQL),
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, dataset):
+def test_matches_equivalent_sql(spark, job, sql, dataset):
     root = data(dataset)
     assert_matches_sql(job(spark, root), sql, root)
 

@@ -1,4 +1,4 @@
-"""A small hand-made sales database whose answers were worked out by hand.
+"""A small sales database made up for these tests, whose answers were worked out by hand.
 
 Eight order lines exercise every cost path: before all history, in a gap
 between periods, on inclusive bounds, in an open-ended period and after the

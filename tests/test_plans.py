@@ -5,7 +5,7 @@ from marginlens.operators.temporal import JoinPlan
 from marginlens.plans.models import BuildOptions, StarSchema
 from marginlens.sources.raw import RawTables
 from tests.conftest import data
-from tests.oracle import bag, plan_text
+from tests.sql_equivalence import bag, plan_text
 
 
 def test_fact_has_no_nested_loop_join_and_no_python(spark):

@@ -12,7 +12,7 @@ from marginlens.operators.temporal import latest_per_key
 from marginlens.plans.diagnostics import overlapping_cost_periods
 from marginlens.plans.analytics import product_profitability
 from tests.conftest import data
-from tests.oracle import bag
+from tests.sql_equivalence import bag
 
 
 def test_running_total_matches_a_sequential_sum(spark):

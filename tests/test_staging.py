@@ -6,7 +6,7 @@ from marginlens import jobs
 from marginlens.plans.staging import staged_sql
 from marginlens.schemas import STAGING_COLUMNS
 from tests.conftest import data
-from tests.oracle import assert_matches_sql, plan_text
+from tests.sql_equivalence import assert_matches_sql, plan_text
 
 LANDED = ["stg_product", "stg_product_category", "stg_product_subcategory", "stg_product_cost_history",
           "stg_product_list_price_history", "stg_sales_customer", "stg_sales_order_header",

@@ -9,7 +9,7 @@ from marginlens.plans import build as B
 from marginlens.plans.models import FACT_SALES_SQL
 from marginlens.sources.store import TableStore, new_run_id, store_for
 from tests.conftest import data
-from tests.oracle import assert_matches_sql, bag
+from tests.sql_equivalence import assert_matches_sql, bag
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -6,7 +6,7 @@ from marginlens.streaming.merge import MERGED_FACT_SQL, merge_line_updates, stor
 from marginlens.streaming.order_lines import LinePricer
 from marginlens.sources.store import TableStore
 from tests.conftest import data
-from tests.oracle import assert_matches_sql, bag
+from tests.sql_equivalence import assert_matches_sql, bag
 
 
 def test_stream_fact_equals_batch_fact_and_restarts_cleanly(spark):
