@@ -100,7 +100,10 @@ def product_revenue_ranking(fact: DataFrame, dim_product: DataFrame, n: int = 10
     The ranking is a distributed take-ordered; only the ``n`` winners meet the
     product dimension (the winners are the broadcast side, ``n`` rows).
     """
-    best = top_n(_product_revenue(fact), [F.desc("revenue"), F.asc("product_id")], n)
+    revenue = (fact.where(F.col("product_id").isNotNull())
+                   .groupBy("product_id").agg(F.sum("net_revenue").alias("revenue")))
+    # A product whose revenue is all NULL keeps NULL but ranks as 0.
+    best = top_n(revenue, [F.desc(F.coalesce(F.col("revenue"), F.lit(0))), F.asc("product_id")], n)
     names = dim_product.select(F.col("product_id").alias("_pid"), "product_name")
     joined = names.join(F.broadcast(best), F.col("_pid") == F.col("product_id"), "right")
     return joined.select(F.col("rank").cast("int"), "product_id", "product_name", "revenue")
@@ -537,11 +540,13 @@ _PRODUCT_REVENUE = """
          FROM fact_sales WHERE product_id IS NOT NULL GROUP BY product_id)
 """
 
-PRODUCT_REVENUE_RANKING_SQL = _sql(_PRODUCT_REVENUE + """
-SELECT CAST(row_number() OVER (ORDER BY pr.revenue DESC, pr.product_id) AS INTEGER) AS rank,
+PRODUCT_REVENUE_RANKING_SQL = _sql("""
+, pr AS (SELECT product_id, CAST(sum(net_revenue) AS DECIMAL(38,8)) AS revenue
+         FROM fact_sales WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY COALESCE(pr.revenue, 0) DESC, pr.product_id) AS INTEGER) AS rank,
        pr.product_id, d.product_name, pr.revenue
 FROM pr LEFT JOIN dim_product d ON pr.product_id = d.product_id
-ORDER BY pr.revenue DESC, pr.product_id LIMIT 10
+ORDER BY COALESCE(pr.revenue, 0) DESC, pr.product_id LIMIT 10
 """)
 
 MARGIN_EXTREMES_SQL = _sql(f"""
