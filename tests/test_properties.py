@@ -99,3 +99,21 @@ def test_margin_bridge_effects_add_up_to_the_profit_change(spark):
     for r in rows:
         change = float(r.profit) - float(r.profit_prev)
         assert abs(r.volume_effect + r.price_effect + r.cost_effect - change) <= 1e-6 * max(1.0, abs(change))
+
+
+def test_reports_recompute_on_a_slice(spark):
+    from marginlens.plans import analytics as A
+    star = jobs.star_schema(spark, data("odd"))
+    fact, dp, ds = star.fact_sales, star.dim_product, star.dim_store
+    sliced = A.slice_star(fact, dp, ds, (F.col("territory_group") == "Europe")
+                          & (F.col("product_category_name") != "Frames"))
+    europe = ds.where(F.col("territory_group") == "Europe").select(F.col("store_id").alias("_s"))
+    frames = dp.where(F.col("product_category_name") == "Frames").select(F.col("product_id").alias("_p"))
+    subset = (fact.join(europe, F.col("store_id") == F.col("_s"), "left_semi")
+                  .join(dp.where(F.col("product_category_name").isNotNull()).select(F.col("product_id").alias("_q")),
+                        F.col("product_id") == F.col("_q"), "left_semi")
+                  .join(frames, F.col("product_id") == F.col("_p"), "left_anti"))
+    assert bag(A.executive_kpis(sliced).collect()) == bag(A.executive_kpis(subset).collect())
+    assert bag(A.category_revenue_rollup(sliced, dp).collect()) == bag(A.category_revenue_rollup(subset, dp).collect())
+    assert bag(A.pareto_summary(A.pareto_curve(sliced)).collect()) == \
+        bag(A.pareto_summary(A.pareto_curve(subset)).collect())
