@@ -97,15 +97,17 @@ def _product_revenue(fact: DataFrame) -> DataFrame:
 def product_revenue_ranking(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the highest revenue, ranked, with their names.
 
-    The ranking is a distributed take-ordered; only the ``n`` winners meet the
-    product dimension (the winners are the broadcast side, ``n`` rows).
+    The ranking is a distributed take-ordered; the product dimension is only
+    semi-joined against the ``n`` broadcast winners, so it never shuffles.
     """
     revenue = (fact.where(F.col("product_id").isNotNull())
                    .groupBy("product_id").agg(F.sum("net_revenue").alias("revenue")))
     # A product whose revenue is all NULL keeps NULL but ranks as 0.
     best = top_n(revenue, [F.desc(F.coalesce(F.col("revenue"), F.lit(0))), F.asc("product_id")], n)
-    names = dim_product.select(F.col("product_id").alias("_pid"), "product_name")
-    joined = names.join(F.broadcast(best), F.col("_pid") == F.col("product_id"), "right")
+    winners = F.broadcast(best.select(F.col("product_id").alias("_win")))
+    names = (dim_product.select(F.col("product_id").alias("_pid"), "product_name")
+                        .join(winners, F.col("_pid") == F.col("_win"), "left_semi"))
+    joined = best.join(names, F.col("product_id") == F.col("_pid"), "left")
     return joined.select(F.col("rank").cast("int"), "product_id", "product_name", "revenue")
 
 
