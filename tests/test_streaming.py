@@ -69,3 +69,31 @@ def test_merge_refuses_a_different_bucket_layout(spark, tmp_path):
     merge_line_updates(pricer, store, star.raw.order_details, buckets=4)
     with pytest.raises(ValueError):
         merge_line_updates(pricer, store, star.raw.order_details, buckets=8)
+
+
+def test_stream_resumes_across_arrivals_without_loss_or_doubles(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from marginlens.streaming.order_lines import LineStreamSource, stream_fact_sales, stream_monthly_revenue
+    root = data("odd")
+    star = jobs.star_schema(spark, root)
+    incoming = tmp_path / "incoming"
+    lines = star.raw.order_details
+    # Three arrivals; the last one holds the late modifications.
+    parts = [lines.where("ModifiedDate < '2023-01-01'"),
+             lines.where("ModifiedDate >= '2023-01-01' AND ModifiedDate < '2024-07-01'"),
+             lines.where("ModifiedDate >= '2024-07-01'")]
+    fact_store = TableStore(spark, str(tmp_path / "fact"))
+    month_store = TableStore(spark, str(tmp_path / "months"))
+    source = LineStreamSource(str(incoming), pattern="order_details*.parquet")
+    for i, part in enumerate(parts):
+        tmp = tmp_path / f"staging{i}"
+        part.coalesce(1).write.parquet(str(tmp))
+        [f] = [p for p in tmp.iterdir() if p.name.endswith(".parquet")]
+        incoming.mkdir(exist_ok=True)
+        f.rename(incoming / f"order_details_{i}.parquet")
+        fact = stream_fact_sales(star, source, fact_store, str(tmp_path / "fact" / "_progress"))
+        monthly = stream_monthly_revenue(star, source, month_store, str(tmp_path / "months" / "_progress"))
+    assert sum(p.count() for p in parts) == lines.count()
+    assert_matches_sql(fact, S.STREAM_FACT_SALES_SQL, root)
+    assert_matches_sql(monthly, S.STREAM_MONTHLY_REVENUE_SQL, root)
+    assert fact_store.log().select(F.countDistinct("part")).first()[0] >= 3
