@@ -117,3 +117,43 @@ def test_reports_recompute_on_a_slice(spark):
     assert bag(A.category_revenue_rollup(sliced, dp).collect()) == bag(A.category_revenue_rollup(subset, dp).collect())
     assert bag(A.pareto_summary(A.pareto_curve(sliced)).collect()) == \
         bag(A.pareto_summary(A.pareto_curve(subset)).collect())
+
+
+def test_shares_sum_to_one_and_subtotals_add_up(spark):
+    root = data("odd")
+    shares = [r.share for r in jobs.regional_revenue_share(spark, root).collect()]
+    assert abs(sum(shares) - 1.0) < 1e-9
+    rows = jobs.category_revenue_rollup(spark, root).collect()
+    total = [r.revenue for r in rows if r.level == 3][0]
+    assert sum(r.revenue for r in rows if r.level == 1) == total
+    for cat in {r.category for r in rows if r.level == 1}:
+        sub = [r.revenue for r in rows if r.level == 0 and r.category == cat]
+        assert sum(sub) == [r.revenue for r in rows if r.level == 1 and r.category == cat][0]
+    regions = jobs.regional_decomposition(spark, root).collect()
+    grand = [r.revenue for r in regions if r.level == 7][0]
+    assert sum(r.revenue for r in regions if r.level == 3) == grand
+
+
+def test_salting_spreads_a_hot_product_over_tasks(spark):
+    import datetime as dt
+    from marginlens.operators.temporal import JoinPlan, history_with_fallback
+    hot = 707
+    # Made up for the test: half of all lines carry one product.
+    lines = spark.range(4000).select(
+        F.col("id").alias("line_id"),
+        F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id") % 50).alias("product_id"),
+        F.lit(dt.datetime(2022, 5, 1)).alias("order_date"))
+    history = spark.createDataFrame(
+        [(hot, dt.datetime(2020, 1, 1), None, 10.0)] + [(p, dt.datetime(2020, 1, 1), None, 1.0) for p in range(50)],
+        "product_id long, start_date timestamp_ntz, end_date timestamp_ntz, cost double")
+    out = history_with_fallback(lines, history, key="product_id", ts="order_date", start="start_date",
+                                end="end_date", value="cost", out="unit_cost", salt_from=["line_id"],
+                                plan=JoinPlan(broadcast_max_rows=1, salt_buckets=8), history_is_small=False)
+    # Observe the planned shuffle itself: run-time coalescing would merge these tiny partitions.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = out.where(F.col("product_id") == hot).select(F.spark_partition_id().alias("p")).distinct().count()
+        assert tasks >= 4
+        assert out.count() == 4000 and out.where(F.col("unit_cost").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
