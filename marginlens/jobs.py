@@ -8,11 +8,27 @@ streams), which write before returning what they stored.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marginlens import session as SE
+from marginlens.operators import quality as QO
+from marginlens.operators import temporal as T
 from marginlens.plans import analytics as A
+from marginlens.plans import approx as AP
+from marginlens.plans import build as B
+from marginlens.plans import diagnostics as D
+from marginlens.plans import models as M
+from marginlens.plans import quality_report as Q
 from marginlens.plans.models import StarSchema
+from marginlens.sources import landing as L
+from marginlens.sources import store as ST
 from marginlens.sources.raw import RawTables
+from marginlens.streaming import merge as MG
+from marginlens.streaming import order_lines as S
 
 
 def star_schema(spark: SparkSession, root: str) -> StarSchema:
@@ -59,10 +75,9 @@ def point_in_time_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_cost_per_product(spark: SparkSession, root: str) -> DataFrame:
     """The fallback cost: per product, the cost of its latest-starting period."""
-    from marginlens.operators.temporal import latest_per_key
     history = star_schema(spark, root).staged("stg_product_cost_history")
-    return latest_per_key(history, "product_id", "start_date", "product_standard_cost",
-                          "start_date", "last_known_standard_cost")
+    return T.latest_per_key(history, "product_id", "start_date", "product_standard_cost",
+                            "start_date", "last_known_standard_cost")
 
 
 # ------------------------------------------------------------------ reports
@@ -219,53 +234,45 @@ def slice_sales(spark: SparkSession, root: str, category: str = "Frames", year:
 
 def overlapping_cost_periods(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of cost periods of one product that share an instant and double-count lines."""
-    from marginlens.plans.diagnostics import overlapping_cost_periods as run
-    return run(star_schema(spark, root).staged("stg_product_cost_history"))
+    return D.overlapping_cost_periods(star_schema(spark, root).staged("stg_product_cost_history"))
 
 
 def fallback_cost_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines priced at the latest known cost because no period covered their order date."""
-    from marginlens.plans.diagnostics import fallback_cost_lines as run
-    return run(star_schema(spark, root).costed_lines)
+    return D.fallback_cost_lines(star_schema(spark, root).costed_lines)
 
 
 def uncosted_lines(spark: SparkSession, root: str) -> DataFrame:
     """Fact lines without a unit cost, with the reason and the revenue left uncosted."""
-    from marginlens.plans.diagnostics import uncosted_lines as run
-    return run(star_schema(spark, root).costed_lines)
+    return D.uncosted_lines(star_schema(spark, root).costed_lines)
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw order lines whose order has no header."""
-    from marginlens.plans.diagnostics import orphan_order_lines as run
     raw = RawTables(spark, root)
-    return run(raw.order_details, raw.order_headers)
+    return D.orphan_order_lines(raw.order_details, raw.order_headers)
 
 
 def line_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines whose stored total disagrees with price x quantity x (1 - discount)."""
-    from marginlens.plans.diagnostics import line_total_mismatches as run
-    return run(RawTables(spark, root).order_details)
+    return D.line_total_mismatches(RawTables(spark, root).order_details)
 
 
 def territory_mismatch_orders(spark: SparkSession, root: str) -> DataFrame:
     """Store orders whose header territory differs from the store's reporting territory."""
-    from marginlens.plans.diagnostics import territory_mismatch_orders as run
     star = star_schema(spark, root)
-    return run(star.raw.order_headers, star.raw.sales_customers, star.dim_store)
+    return D.territory_mismatch_orders(star.raw.order_headers, star.raw.sales_customers, star.dim_store)
 
 
 def latest_line_versions(spark: SparkSession, root: str) -> DataFrame:
     """One current version per order line id: loader repeats and superseded versions dropped."""
-    from marginlens.plans.diagnostics import latest_line_versions as run
-    return run(RawTables(spark, root).order_details)
+    return D.latest_line_versions(RawTables(spark, root).order_details)
 
 
 def price_realisation(spark: SparkSession, root: str) -> DataFrame:
     """Per product, invoiced value against the list price valid on each order date."""
-    from marginlens.plans.diagnostics import price_realisation as run
     star = star_schema(spark, root)
-    return run(star.raw.order_details, star.raw.order_headers,
+    return D.price_realisation(star.raw.order_details, star.raw.order_headers,
                star.staged("stg_product_list_price_history"), star.options.history)
 
 
@@ -273,28 +280,24 @@ def price_realisation(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Staged order lines with a NULL mandatory column, one row per (line, column)."""
-    from marginlens.plans.quality_report import check_not_null_lines
-    return check_not_null_lines(star_schema(spark, root).staged("stg_sales_order_detail"))
+    return Q.check_not_null_lines(star_schema(spark, root).staged("stg_sales_order_detail"))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     """Order line ids found in more than one staged line."""
-    from marginlens.operators.quality import check_unique as run
-    return run(star_schema(spark, root).staged("stg_sales_order_detail"), "sales_order_detail_id")
+    return QO.check_unique(star_schema(spark, root).staged("stg_sales_order_detail"), "sales_order_detail_id")
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     """Priced order lines whose product id is not in the catalogue."""
-    from marginlens.operators.quality import check_relationship as run
     star = star_schema(spark, root)
-    return run(star.int_sales_order_with_cost, "product_id", star.raw.products, "ProductID") \
+    return QO.check_relationship(star.int_sales_order_with_cost, "product_id", star.raw.products, "ProductID") \
         .select("sales_order_detail_id", "product_id")
 
 
 def check_pct_range(spark: SparkSession, root: str) -> DataFrame:
     """Fact margins above 1 and line discounts outside [0, 1]."""
-    from marginlens.plans.quality_report import check_pct_range as run
-    return run(star_schema(spark, root).fact_sales)
+    return Q.check_pct_range(star_schema(spark, root).fact_sales)
 
 
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
@@ -303,18 +306,15 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     The priced order lines, shared by the intermediate model and the fact, are
     checkpointed once so the many checks on them do not rebuild the joins.
     """
-    from marginlens.plans.models import fact_sales, int_sales_order_with_cost
-    from marginlens.plans.quality_report import LANDED_MODELS, quality_report
-    from marginlens.session import checkpoint_dir
     star = star_schema(spark, root)
-    checkpoint_dir(spark)
+    SE.checkpoint_dir(spark)
     costed = star.costed_lines.checkpoint(eager=True)
-    int_sales = int_sales_order_with_cost(costed)
-    models = {m: star.staged(m) for m in LANDED_MODELS if m.startswith("stg_")}
+    int_sales = M.int_sales_order_with_cost(costed)
+    models = {m: star.staged(m) for m in Q.LANDED_MODELS if m.startswith("stg_")}
     models.update({"int_product": star.int_product, "int_sales_order_with_cost": int_sales,
-                   "fact_sales": fact_sales(int_sales), "dim_product": star.dim_product,
+                   "fact_sales": M.fact_sales(int_sales), "dim_product": star.dim_product,
                    "dim_store": star.dim_store})
-    return quality_report(models)
+    return Q.quality_report(models)
 
 
 # ------------------------------------------------------------------ staging
@@ -387,24 +387,19 @@ def stage_sales_territory(spark: SparkSession, root: str) -> DataFrame:
 
 def land_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Copy every raw table into the landing store under its source namespace."""
-    from marginlens.sources.landing import land_raw_tables as land
-    from marginlens.sources.store import store_for
-    return land(spark, root, store_for(spark, "landing", output_key(root)))
+    return L.land_raw_tables(spark, root, ST.store_for(spark, "landing", output_key(root)))
 
 
 def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
     """Register staged and intermediate models as SQL views; count each through SQL."""
-    from marginlens.plans.build import publish_views, view_row_counts
-    return view_row_counts(spark, publish_views(star_schema(spark, root)))
+    return B.view_row_counts(spark, B.publish_views(star_schema(spark, root)))
 
 
 def build_sales_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and store the marts from the raw tables; ``(mart, rows)`` of the stored marts."""
-    from marginlens.plans.build import build_marts, mart_counts
-    from marginlens.sources.store import store_for
-    store = store_for(spark, "marts", output_key(root))
-    build_marts(star_schema(spark, root), store)
-    return mart_counts(store)
+    store = ST.store_for(spark, "marts", output_key(root))
+    B.build_marts(star_schema(spark, root), store)
+    return B.mart_counts(store)
 
 
 def rebuild_after_interruption(spark: SparkSession, root: str) -> DataFrame:
@@ -418,9 +413,7 @@ def rebuild_after_interruption(spark: SparkSession, root: str) -> DataFrame:
 
 def write_marts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Store the marts, the fact partitioned by order year."""
-    from marginlens.plans.build import write_marts_by_year as write
-    from marginlens.sources.store import store_for
-    return write(star_schema(spark, root), store_for(spark, "marts_by_year", output_key(root)))
+    return B.write_marts_by_year(star_schema(spark, root), ST.store_for(spark, "marts_by_year", output_key(root)))
 
 
 def output_key(root: str) -> str:
@@ -429,8 +422,6 @@ def output_key(root: str) -> str:
     Outputs of different source folders never mix, and a rerun on the same
     folder finds its earlier outputs (and streaming progress) again.
     """
-    import hashlib
-    import os
     name = os.path.basename(os.path.normpath(root)) or "root"
     return f"{name}-{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]}"
 
@@ -444,33 +435,26 @@ def _stream_paths(spark: SparkSession, root: str, job: str):
     fresh output folder starts the stream from the beginning, an existing one
     resumes it.
     """
-    from marginlens.sources.store import store_for
-    store = store_for(spark, "streams", job, output_key(root))
+    store = ST.store_for(spark, "streams", job, output_key(root))
     return store, f"{store.root}/_progress"
 
 
 def stream_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Price order lines as they arrive in ``root`` and append them to a stored fact."""
-    from marginlens.streaming.order_lines import LineStreamSource
-    from marginlens.streaming.order_lines import stream_fact_sales as run
     store, checkpoint = _stream_paths(spark, root, "stream_fact_sales")
-    return run(star_schema(spark, root), LineStreamSource(root), store, checkpoint)
+    return S.stream_fact_sales(star_schema(spark, root), S.LineStreamSource(root), store, checkpoint)
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lines, revenue, profit and margin kept current while lines arrive."""
-    from marginlens.streaming.order_lines import LineStreamSource
-    from marginlens.streaming.order_lines import stream_monthly_revenue as run
     store, checkpoint = _stream_paths(spark, root, "stream_monthly_revenue")
-    return run(star_schema(spark, root), LineStreamSource(root), store, checkpoint)
+    return S.stream_monthly_revenue(star_schema(spark, root), S.LineStreamSource(root), store, checkpoint)
 
 
 def stream_line_checks(spark: SparkSession, root: str) -> DataFrame:
     """Line-level checks on arriving lines, failing rows quarantined; failures per check."""
-    from marginlens.streaming.order_lines import LineStreamSource
-    from marginlens.streaming.order_lines import stream_line_checks as run
     store, checkpoint = _stream_paths(spark, root, "stream_line_checks")
-    return run(star_schema(spark, root), LineStreamSource(root), store, checkpoint)
+    return S.stream_line_checks(star_schema(spark, root), S.LineStreamSource(root), store, checkpoint)
 
 
 # ------------------------------------------------------------------ merges
@@ -481,41 +465,34 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
     The feed is replayed in batches by modification year, newest first, so
     older versions arrive after newer ones and must not win.
     """
-    from pyspark.sql import functions as F
-    from marginlens.sources.store import store_for
-    from marginlens.streaming.merge import merge_line_updates, stored_fact
-    from marginlens.streaming.order_lines import LinePricer
     star = star_schema(spark, root)
-    store = store_for(spark, "merged_fact", output_key(root))
-    pricer = LinePricer(star)
+    store = ST.store_for(spark, "merged_fact", output_key(root))
+    pricer = S.LinePricer(star)
     raw = star.raw.order_details
     year = F.year("ModifiedDate")
     years = sorted((r[0] for r in raw.select(year).distinct().collect()), reverse=True,
                    key=lambda y: (y is not None, y))
     for y in years:
-        merge_line_updates(pricer, store, raw.where(year == y) if y is not None else raw.where(year.isNull()))
-    return stored_fact(store)
+        MG.merge_line_updates(pricer, store, raw.where(year == y) if y is not None else raw.where(year.isNull()))
+    return MG.stored_fact(store)
 
 
 # ------------------------------------------------------------------ approximate reports
 
 def approx_distinct_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct ordering customers per calendar month (within about 1%)."""
-    from marginlens.plans.approx import approx_distinct_customers_by_month as run
-    return run(RawTables(spark, root).order_headers)
+    return AP.approx_distinct_customers_by_month(RawTables(spark, root).order_headers)
 
 
 def approx_line_margin_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of line margin per product category."""
-    from marginlens.plans.approx import approx_line_margin_quantiles as run
     star = star_schema(spark, root)
-    return run(star.fact_sales, star.dim_product)
+    return AP.approx_line_margin_quantiles(star.fact_sales, star.dim_product)
 
 
 def approx_product_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Estimated top ten products by revenue from merged per-task summaries."""
-    from marginlens.plans.approx import approx_product_revenue_ranking as run
-    return run(star_schema(spark, root).fact_sales)
+    return AP.approx_product_revenue_ranking(star_schema(spark, root).fact_sales)
 
 
 # ------------------------------------------------------------------ further reports
@@ -527,16 +504,14 @@ def margin_bridge_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_store_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose store does not exist, with their order counts."""
-    from marginlens.plans.diagnostics import customer_store_orphans as run
     raw = RawTables(spark, root)
-    return run(raw.sales_customers, raw.stores, raw.order_headers)
+    return D.customer_store_orphans(raw.sales_customers, raw.stores, raw.order_headers)
 
 
 def list_price_drift(spark: SparkSession, root: str) -> DataFrame:
     """Products whose current list price differs from their open list-price period."""
-    from marginlens.plans.diagnostics import list_price_drift as run
     raw = RawTables(spark, root)
-    return run(raw.products, raw.list_price_history)
+    return D.list_price_drift(raw.products, raw.list_price_history)
 
 
 def store_concentration(spark: SparkSession, root: str, share: float = 0.8) -> DataFrame:
@@ -547,6 +522,5 @@ def store_concentration(spark: SparkSession, root: str, share: float = 0.8) -> D
 
 def offer_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Lines that used an offer outside its dates or quantity limits."""
-    from marginlens.plans.diagnostics import offer_eligibility as run
     star = star_schema(spark, root)
-    return run(star.int_sales_order_with_cost, star.staged("stg_sales_special_offer"))
+    return D.offer_eligibility(star.int_sales_order_with_cost, star.staged("stg_sales_special_offer"))

@@ -15,15 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.functions.measures import ratio
+from marginlens.functions.measures import margin_aggs, ratio
 from marginlens.operators.ranking import running_total, top_n, top_n_per_group
 from marginlens.plans.models import STAR_SCHEMA_SQL
 
-def _money_sums() -> list[Column]:
-    return [F.sum("net_revenue").alias("revenue"), F.sum("total_cost").alias("cost"),
-            F.sum("profit").alias("profit")]
-
-
 def _margin(revenue: str = "revenue", profit_col: str = "profit") -> Column:
     return ratio(profit_col, revenue).alias("margin_pct")
 
@@ -45,7 +40,7 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
         F.countDistinct("sales_order_id").alias("orders"),
         F.countDistinct("product_id").alias("products"),
         F.sum("order_quantity").cast("bigint").alias("units"),
-        *_money_sums(),
+        *margin_aggs(),
         F.avg("gross_margin_pct").alias("avg_line_margin_pct"),
     )
     return agg.select("lines", "orders", "products", "units", "revenue", "cost", "profit",
@@ -71,7 +66,7 @@ def margin_trend(fact: DataFrame) -> DataFrame:
     """Revenue, cost, profit and gross margin per calendar month."""
     return (fact.where(F.col("order_date").isNotNull())
                 .groupBy(*_year_month())
-                .agg(*_money_sums())
+                .agg(*margin_aggs())
                 .select("order_year", "order_month", "revenue", "cost", "profit", _margin()))
 
 
@@ -81,7 +76,7 @@ def product_profitability(fact: DataFrame) -> DataFrame:
     """Units, revenue, cost, profit, weighted margin and mean line margin per product."""
     agg = (fact.where(F.col("product_id").isNotNull())
                .groupBy("product_id")
-               .agg(F.sum("order_quantity").cast("bigint").alias("units"), *_money_sums(),
+               .agg(F.sum("order_quantity").cast("bigint").alias("units"), *margin_aggs(),
                     F.avg("gross_margin_pct").alias("avg_line_margin_pct")))
     return agg.select("product_id", "units", "revenue", "cost", "profit", _margin(),
                       "avg_line_margin_pct")
@@ -147,7 +142,7 @@ def category_margin_trend(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Gross margin per product category and calendar month."""
     per_product = (fact.where(F.col("order_date").isNotNull())
                        .groupBy("product_id", *_year_month())
-                       .agg(*_money_sums()))
+                       .agg(*margin_aggs()))
     named = _with_category(per_product, dim_product, "product_category_name")
     return (named.groupBy(F.col("product_category_name").alias("category"), "order_year", "order_month")
                  .agg(F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
@@ -202,7 +197,7 @@ def discount_bands(fact: DataFrame) -> DataFrame:
     """Lines, orders, revenue and margin per band of line discount."""
     return (fact.groupBy(discount_band(F.col("unit_price_discount")).alias("band"))
                 .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("sales_order_id").alias("orders"),
-                     *_money_sums())
+                     *margin_aggs())
                 .select("band", "lines", "orders", "revenue", "cost", "profit", _margin()))
 
 
@@ -338,7 +333,7 @@ def pareto_by_category(fact: DataFrame, dim_product: DataFrame, share: float = 0
 # ---------------------------------------------------------------- stores and regions
 
 def _store_grain(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("store_id").agg(*_money_sums())
+    return fact.groupBy("store_id").agg(*margin_aggs())
 
 
 def _with_store(agg: DataFrame, dim_store: DataFrame, *names: str) -> DataFrame:
@@ -368,7 +363,7 @@ def store_performance(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 def channel_performance(fact: DataFrame) -> DataFrame:
     """Revenue and margin of the online channel against all stores together."""
     channel = F.when(F.col("store_id") == -1, "online").otherwise("store")
-    return (fact.groupBy(channel.alias("channel")).agg(*_money_sums())
+    return (fact.groupBy(channel.alias("channel")).agg(*margin_aggs())
                 .select("channel", "revenue", "cost", "profit", _margin()))
 
 
