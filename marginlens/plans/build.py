@@ -105,3 +105,28 @@ PUBLISH_STAGING_VIEWS_SQL = STAR_SCHEMA_SQL + _count_sql(
     [(m, raw) for m, raw in STAGING_SOURCE.items() if raw in RAW_TABLES]
     + [("int_product", "int_product"), ("int_sales_order_with_cost", "int_sales_order_with_cost")],
     "view_name")
+
+
+class StoredStar:
+    """The committed marts of a store, for reports that should not rebuild the fact.
+
+    Offers the same ``fact_sales``, ``dim_product`` and ``dim_store`` as a
+    freshly built star, so every report function runs on it unchanged. Marts
+    written by ``write_marts_by_year`` keep their ``order_year`` folders: a
+    filter on ``order_year`` reads only the matching years.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    @property
+    def fact_sales(self) -> DataFrame:
+        return self.store.read("fact_sales")
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self.store.read("dim_product")
+
+    @property
+    def dim_store(self) -> DataFrame:
+        return self.store.read("dim_store")

@@ -9,7 +9,7 @@ from marginlens.plans import build as B
 from marginlens.plans.models import FACT_SALES_SQL
 from marginlens.sources.store import TableStore, new_run_id, store_for
 from tests.conftest import data
-from tests.sql_equivalence import assert_matches_sql, bag
+from tests.sql_equivalence import assert_matches_sql, bag, plan_text
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -71,3 +71,19 @@ def test_views_are_queryable_by_name(spark):
     assert n == jobs.build_int_sales_order_with_cost(spark, data("sf0.001")).count()
     assert collections.Counter(r.isTemporary for r in spark.catalog.listTables()
                                if r.name.startswith("stg_"))[True] >= 12
+
+
+def test_reports_run_on_stored_marts(spark):
+    from pyspark.sql import functions as F
+    from marginlens.plans import analytics as A
+    from marginlens.plans.build import StoredStar
+    root = data("odd")
+    jobs.write_marts_by_year(spark, root)
+    stored = StoredStar(store_for(spark, "marts_by_year", jobs.output_key(root)))
+    star = jobs.star_schema(spark, root)
+    assert bag(A.category_revenue_rollup(stored.fact_sales, stored.dim_product).collect()) == \
+        bag(A.category_revenue_rollup(star.fact_sales, star.dim_product).collect())
+    one_year = stored.fact_sales.where(F.col("order_year") == 2023)
+    scan = [line for line in plan_text(one_year).splitlines() if "PartitionFilters" in line]
+    assert scan and "order_year" in scan[0]
+    assert one_year.count() == star.fact_sales.where(F.year("order_date") == 2023).count()
