@@ -87,3 +87,14 @@ def test_reports_run_on_stored_marts(spark):
     scan = [line for line in plan_text(one_year).splitlines() if "PartitionFilters" in line]
     assert scan and "order_year" in scan[0]
     assert one_year.count() == star.fact_sales.where(F.year("order_date") == 2023).count()
+
+
+def test_landed_copies_hold_exactly_the_source_rows(spark):
+    from marginlens.sources.landing import read_landed
+    from marginlens.sources.raw import RawTables
+    root = data("odd")
+    jobs.land_raw_tables(spark, root)
+    landing = store_for(spark, "landing", jobs.output_key(root))
+    raw = RawTables(spark, root)
+    for table in ("order_details", "order_headers", "products", "cost_history"):
+        assert bag(read_landed(landing, table).collect()) == bag(raw.table(table).collect())

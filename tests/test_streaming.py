@@ -97,3 +97,21 @@ def test_stream_resumes_across_arrivals_without_loss_or_doubles(spark, tmp_path)
     assert_matches_sql(fact, S.STREAM_FACT_SALES_SQL, root)
     assert_matches_sql(monthly, S.STREAM_MONTHLY_REVENUE_SQL, root)
     assert fact_store.log().select(F.countDistinct("part")).first()[0] >= 3
+
+
+def test_merge_result_does_not_depend_on_batch_sizes_or_order(spark, tmp_path):
+    import random
+    from pyspark.sql import functions as F
+    root = data("odd")
+    star = jobs.star_schema(spark, root)
+    raw = star.raw.order_details
+    pricer = LinePricer(star)
+    rng = random.Random(3)
+    for trial, parts in enumerate((2, 5)):
+        keyed = raw.withColumn("_batch", F.pmod(F.xxhash64("rowguid", "ModifiedDate"), F.lit(parts)))
+        order = list(range(parts))
+        rng.shuffle(order)
+        store = TableStore(spark, str(tmp_path / f"merged{trial}"))
+        for b in order:
+            merge_line_updates(pricer, store, keyed.where(F.col("_batch") == b).drop("_batch"), buckets=6)
+        assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
