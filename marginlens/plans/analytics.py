@@ -120,7 +120,7 @@ def margin_extremes(fact: DataFrame, n: int = 10) -> DataFrame:
 
 def _with_category(agg: DataFrame, dim_product: DataFrame, *names: str) -> DataFrame:
     """Attach dimension attributes to a product-grain aggregate (NULL when absent)."""
-    dims = (dim_product.select(F.col("product_id").alias("_pid"), *names))
+    dims = dim_product.select(F.col("product_id").alias("_pid"), *names)
     return agg.join(dims, F.col("product_id") == F.col("_pid"), "left").drop("_pid")
 
 
@@ -265,8 +265,8 @@ def yearly_quadrants(fact: DataFrame) -> DataFrame:
                .withColumn("margin_pct", ratio("profit", "revenue")))
     # One row per calendar year with sales: bounded by the span of order dates.
     means = (per.groupBy(F.col("order_year").alias("_y"))
-                    .agg(F.avg(F.col("units").cast("double")).alias("_mu"),
-                         F.avg("margin_pct").alias("_mm")))
+                .agg(F.avg(F.col("units").cast("double")).alias("_mu"),
+                     F.avg("margin_pct").alias("_mm")))
     return (per.join(means, F.col("order_year") == F.col("_y"), "left")
                .select("order_year", "product_id", "units", "margin_pct",
                        _quadrant(F.col("units"), F.col("margin_pct"), F.col("_mu"), F.col("_mm")).alias("quadrant")))
@@ -337,7 +337,8 @@ def _store_grain(fact: DataFrame) -> DataFrame:
 
 
 def _with_store(agg: DataFrame, dim_store: DataFrame, *names: str) -> DataFrame:
-    dims = (dim_store.select(F.col("store_id").alias("_sid"), *names))
+    """Attach store attributes to a store-grain aggregate (NULL when absent)."""
+    dims = dim_store.select(F.col("store_id").alias("_sid"), *names)
     return agg.join(dims, F.col("store_id") == F.col("_sid"), "left").drop("_sid")
 
 
