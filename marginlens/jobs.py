@@ -524,3 +524,15 @@ def offer_eligibility(spark: SparkSession, root: str) -> DataFrame:
     """Lines that used an offer outside its dates or quantity limits."""
     star = star_schema(spark, root)
     return D.offer_eligibility(star.int_sales_order_with_cost, star.staged("stg_sales_special_offer"))
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the marts, then store every dashboard table computed from them.
+
+    The order lines are priced once, by the mart build; the nineteen reports
+    read the stored marts and are committed together as one version.
+    """
+    key = output_key(root)
+    marts = ST.store_for(spark, "dashboard_marts", key)
+    B.build_marts(star_schema(spark, root), marts)
+    return B.refresh_dashboard(B.StoredStar(marts), ST.store_for(spark, "dashboard", key))

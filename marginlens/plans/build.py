@@ -130,3 +130,43 @@ class StoredStar:
     @property
     def dim_store(self) -> DataFrame:
         return self.store.read("dim_store")
+
+
+def dashboard_tables(star) -> dict[str, DataFrame]:
+    """Every table behind the dashboard pages, computed from one star (built or stored)."""
+    from marginlens.plans import analytics as A
+    fact, dp, ds = star.fact_sales, star.dim_product, star.dim_store
+    profitability = A.product_profitability(fact)
+    curve = A.pareto_curve(fact)
+    return {
+        "executive_kpis": A.executive_kpis(fact),
+        "monthly_revenue_yoy": A.monthly_revenue_yoy(fact),
+        "category_revenue_rollup": A.category_revenue_rollup(fact, dp),
+        "product_revenue_ranking": A.product_revenue_ranking(fact, dp),
+        "margin_trend": A.margin_trend(fact),
+        "margin_extremes": A.margin_extremes(fact),
+        "product_profitability": profitability,
+        "category_margin_trend": A.category_margin_trend(fact, dp),
+        "quadrant_thresholds": A.quadrant_thresholds(profitability),
+        "volume_margin_quadrants": A.volume_margin_quadrants(profitability),
+        "discount_by_category": A.discount_by_category(fact, dp),
+        "discount_margin_impact": A.discount_margin_impact(fact, dp),
+        "discount_bands": A.discount_bands(fact),
+        "pareto_curve": curve,
+        "pareto_summary": A.pareto_summary(curve),
+        "regional_decomposition": A.regional_decomposition(fact, ds),
+        "store_performance": A.store_performance(fact, ds),
+        "channel_performance": A.channel_performance(fact),
+        "regional_revenue_share": A.regional_revenue_share(fact, ds),
+    }
+
+
+def refresh_dashboard(star, reports: TableStore) -> DataFrame:
+    """Store every dashboard table as one new version; ``(report, rows)`` of what was stored.
+
+    Pass a ``StoredStar`` so that the reports read the stored marts instead of
+    pricing the order lines again for each report.
+    """
+    entries = reports.publish(dashboard_tables(star))
+    return star.fact_sales.sparkSession.createDataFrame([(e.dataset, e.rows) for e in entries],
+                                                        "report string, rows bigint")

@@ -98,3 +98,14 @@ def test_landed_copies_hold_exactly_the_source_rows(spark):
     raw = RawTables(spark, root)
     for table in ("order_details", "order_headers", "products", "cost_history"):
         assert bag(read_landed(landing, table).collect()) == bag(raw.table(table).collect())
+
+
+def test_dashboard_refresh_stores_every_report_from_the_marts(spark):
+    from marginlens.plans import analytics as A
+    root = data("odd")
+    counts = {r.report: r.rows for r in jobs.refresh_dashboard(spark, root).collect()}
+    assert len(counts) == 19
+    stored = store_for(spark, "dashboard", jobs.output_key(root))
+    star = jobs.star_schema(spark, root)
+    assert bag(stored.read("discount_bands").collect()) == bag(A.discount_bands(star.fact_sales).collect())
+    assert counts["product_profitability"] == A.product_profitability(star.fact_sales).count()
