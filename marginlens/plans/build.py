@@ -161,12 +161,13 @@ def dashboard_tables(star) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(star, reports: TableStore) -> DataFrame:
+def refresh_dashboard(star, reports: TableStore, parallelism: int = 4) -> DataFrame:
     """Store every dashboard table as one new version; ``(report, rows)`` of what was stored.
 
     Pass a ``StoredStar`` so that the reports read the stored marts instead of
-    pricing the order lines again for each report.
+    pricing the order lines again for each report. The reports are written by
+    ``parallelism`` concurrent jobs.
     """
-    entries = reports.publish(dashboard_tables(star))
+    entries = reports.publish(dashboard_tables(star), parallelism=parallelism)
     return star.fact_sales.sparkSession.createDataFrame([(e.dataset, e.rows) for e in entries],
                                                         "report string, rows bigint")

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -84,13 +85,26 @@ class TableStore:
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
              .write.mode("errorifexists").parquet(f"{self.commit_dir}/run={run_id}"))
 
-    def publish(self, datasets: dict[str, DataFrame], run_id: str | None = None) -> list[Entry]:
-        """Write each dataset whole as a new version, then commit them together."""
+    def publish(self, datasets: dict[str, DataFrame], run_id: str | None = None,
+                parallelism: int = 1) -> list[Entry]:
+        """Write each dataset whole as a new version, then commit them together.
+
+        With ``parallelism`` above 1 the datasets are written by that many
+        concurrent Spark jobs, which keeps a cluster busy when each dataset is
+        small.
+        """
         run_id = run_id or new_run_id()
-        entries = []
-        for name, df in datasets.items():
+
+        def write_one(item: tuple[str, DataFrame]) -> Entry:
+            name, df = item
             path = self.write(name, df, run_id)
-            entries.append(Entry(name, "", path, self.spark.read.parquet(path).count()))
+            return Entry(name, "", path, self.spark.read.parquet(path).count())
+
+        if parallelism > 1:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                entries = list(pool.map(write_one, datasets.items()))
+        else:
+            entries = [write_one(item) for item in datasets.items()]
         self.commit(entries, run_id)
         return entries
 
