@@ -40,3 +40,40 @@ def test_running_total_matches_brute_force(spark, values, partitions):
         acc += v or 0
         expected[i] = (pos, acc)
     assert {r.id: (r.position, r.running_total) for r in out} == expected
+
+
+PERIOD = st.tuples(st.integers(1, 2), DAYS, DAYS, COSTS)
+
+
+@SETTINGS
+@given(st.lists(PERIOD, min_size=1, max_size=14))
+def test_overlapping_periods_match_all_pairs(spark, periods):
+    from marginlens.plans.diagnostics import overlapping_cost_periods
+    from tests.test_properties import _brute_overlaps
+    from tests.sql_equivalence import bag
+    df = spark.createDataFrame(periods, "product_id long, start_date timestamp_ntz, end_date timestamp_ntz, "
+                                        "product_standard_cost decimal(19,4)")
+    assert bag(overlapping_cost_periods(df).collect()) == _brute_overlaps(periods)
+
+
+@SETTINGS
+@given(st.lists(PERIOD, max_size=8), st.lists(st.tuples(st.integers(1, 3), DAYS), min_size=1, max_size=10),
+       st.booleans())
+def test_cost_on_date_with_fallback_matches_brute_force(spark, periods, lines, salted):
+    from marginlens.operators.temporal import JoinPlan, history_with_fallback
+    from tests.sql_equivalence import bag
+    far = dt.datetime(9999, 12, 31)
+    history = spark.createDataFrame(periods, "product_id long, s timestamp_ntz, e timestamp_ntz, c decimal(19,4)")
+    facts = spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(lines)] + [(0, lines[0][0], lines[0][1])],
+                                  "line long, product_id long, ts timestamp_ntz")
+    out = history_with_fallback(facts, history, key="product_id", ts="ts", start="s", end="e", value="c",
+                                out="cost", salt_from=["line"], plan=JoinPlan(salt_buckets=3),
+                                history_is_small=not salted)
+    expected = []
+    for i, p, t in [(i, p, t) for i, (p, t) in enumerate(lines)] + [(0, lines[0][0], lines[0][1])]:
+        own = [h for h in periods if h[0] == p]
+        latest = max(own, key=lambda h: (h[1] is None, h[1] or dt.datetime.min, h[3] is not None, h[3] or 0))[3] \
+            if own else None
+        matches = [h for h in own if t is not None and h[1] is not None and h[1] <= t <= (h[2] or far)]
+        expected += [(i, p, t, h[3] if h[3] is not None else latest) for h in matches] or [(i, p, t, latest)]
+    assert bag(out.select("line", "product_id", "ts", "cost").collect()) == bag(expected)
