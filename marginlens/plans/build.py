@@ -171,3 +171,28 @@ def refresh_dashboard(star, reports: TableStore, parallelism: int = 4) -> DataFr
     entries = reports.publish(dashboard_tables(star), parallelism=parallelism)
     return star.fact_sales.sparkSession.createDataFrame([(e.dataset, e.rows) for e in entries],
                                                         "report string, rows bigint")
+
+
+def _dashboard_sql() -> str:
+    from marginlens.plans import analytics as A
+    reports = {
+        "executive_kpis": A.EXECUTIVE_KPIS_SQL, "monthly_revenue_yoy": A.MONTHLY_REVENUE_YOY_SQL,
+        "category_revenue_rollup": A.CATEGORY_REVENUE_ROLLUP_SQL,
+        "product_revenue_ranking": A.PRODUCT_REVENUE_RANKING_SQL, "margin_trend": A.MARGIN_TREND_SQL,
+        "margin_extremes": A.MARGIN_EXTREMES_SQL, "product_profitability": A.PRODUCT_PROFITABILITY_SQL,
+        "category_margin_trend": A.CATEGORY_MARGIN_TREND_SQL,
+        "quadrant_thresholds": A.QUADRANT_THRESHOLDS_SQL,
+        "volume_margin_quadrants": A.VOLUME_MARGIN_QUADRANTS_SQL,
+        "discount_by_category": A.DISCOUNT_BY_CATEGORY_SQL,
+        "discount_margin_impact": A.DISCOUNT_MARGIN_IMPACT_SQL, "discount_bands": A.DISCOUNT_BANDS_SQL,
+        "pareto_curve": A.PARETO_CURVE_SQL, "pareto_summary": A.PARETO_SUMMARY_SQL,
+        "regional_decomposition": A.REGIONAL_DECOMPOSITION_SQL,
+        "store_performance": A.STORE_PERFORMANCE_SQL, "channel_performance": A.CHANNEL_PERFORMANCE_SQL,
+        "regional_revenue_share": A.REGIONAL_REVENUE_SHARE_SQL,
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql})"
+                                for name, sql in reports.items())
+
+
+# Equivalent SQL of the dashboard refresh: the row count of every stored report.
+REFRESH_DASHBOARD_SQL = _dashboard_sql()

@@ -17,7 +17,8 @@ from tests.sql_equivalence import assert_matches_sql, bag, plan_text
     (jobs.publish_staging_views, B.PUBLISH_STAGING_VIEWS_SQL),
     (jobs.build_sales_marts, B.BUILD_SALES_MARTS_SQL),
     (jobs.write_marts_by_year, B.WRITE_MARTS_BY_YEAR_SQL),
-], ids=["land", "views", "marts", "by_year"])
+    (jobs.refresh_dashboard, B.REFRESH_DASHBOARD_SQL),
+], ids=["land", "views", "marts", "by_year", "dashboard"])
 def test_counts_match_sources(spark, job, sql):
     root = data("odd")
     assert_matches_sql(job(spark, root), sql, root)
