@@ -5,7 +5,9 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import decimal
+import glob
 import math
+import os
 
 import duckdb
 
@@ -24,7 +26,9 @@ def _norm(v):
 
 def duck_rows(sql: str, root: str) -> list[tuple]:
     con = duckdb.connect()
-    for table in RAW_TABLES:
+    tables = set(RAW_TABLES) | {os.path.basename(p)[:-len(".parquet")]
+                                for p in glob.glob(os.path.join(root, "*.parquet"))}
+    for table in sorted(tables):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM '{root}/{table}.parquet'")
     return [tuple(_norm(x) for x in row) for row in con.sql(sql).fetchall()]
 
