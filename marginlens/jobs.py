@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marginlens import session as SE
 from marginlens.operators import quality as QO
 from marginlens.operators import temporal as T
+from marginlens.operators.saved import saved
 from marginlens.plans import analytics as A
 from marginlens.plans import approx as AP
 from marginlens.plans import build as B
@@ -304,11 +305,10 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """All declared checks on the staged, intermediate and mart models.
 
     The priced order lines, shared by the intermediate model and the fact, are
-    checkpointed once so the many checks on them do not rebuild the joins.
+    saved once by column, so each check reads only what it looks at.
     """
     star = star_schema(spark, root)
-    SE.checkpoint_dir(spark)
-    costed = star.costed_lines.checkpoint(eager=True)
+    costed = saved(star.costed_lines)
     int_sales = M.int_sales_order_with_cost(costed)
     models = {m: star.staged(m) for m in Q.LANDED_MODELS if m.startswith("stg_")}
     models.update({"int_product": star.int_product, "int_sales_order_with_cost": int_sales,
@@ -423,7 +423,9 @@ def output_key(root: str) -> str:
     folder finds its earlier outputs (and streaming progress) again.
     """
     name = os.path.basename(os.path.normpath(root)) or "root"
-    return f"{name}-{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]}"
+    # A URI names the same folder from every working directory.
+    whole = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return f"{name}-{hashlib.sha1(whole.encode()).hexdigest()[:10]}"
 
 
 # ------------------------------------------------------------------ streaming
@@ -469,11 +471,14 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
     store = ST.store_for(spark, "merged_fact", output_key(root))
     pricer = S.LinePricer(star)
     raw = star.raw.order_details
-    year = F.year("ModifiedDate")
-    years = sorted((r[0] for r in raw.select(year).distinct().collect()), reverse=True,
-                   key=lambda y: (y is not None, y))
-    for y in years:
-        MG.merge_line_updates(pricer, store, raw.where(year == y) if y is not None else raw.where(year.isNull()))
+    first, last = raw.agg(F.year(F.min("ModifiedDate")), F.year(F.max("ModifiedDate"))).first()
+    try:
+        for year in range(last, first - 1, -1) if first is not None else []:
+            # A range of dates lets the scan skip files of other years.
+            begin, end = (F.make_timestamp_ntz(*[F.lit(x) for x in (y, 1, 1, 0, 0, 0)]) for y in (year, year + 1))
+            MG.merge_line_updates(pricer, store, raw.where((F.col("ModifiedDate") >= begin) & (F.col("ModifiedDate") < end)))
+    finally:
+        pricer.close()
     return MG.stored_fact(store)
 
 

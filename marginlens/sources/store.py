@@ -2,8 +2,8 @@
 
 Every write lands in a fresh version folder that no reader looks at until a
 commit record names it. A dataset can be stored whole or in parts (an order
-year, a hash bucket, a streaming epoch); for each (dataset, part) the most
-recent commit wins. Consequences:
+year, a batch, a streaming epoch); for each (dataset, part) the most recent
+commit wins, and a whole write replaces all earlier parts. Consequences:
 
 * replacing a dataset is atomic for readers: they see the old version until
   the new one is committed, never a half-written one;
@@ -11,8 +11,8 @@ recent commit wins. Consequences:
   sees, so rerunning from scratch gives exactly the result of a clean run;
 * writing the same part again (a replayed streaming epoch, a repeated merge
   batch) supersedes the earlier version instead of adding to it;
-* nothing is ever deleted or overwritten in place. Superseded versions stay
-  until an operator expires them.
+* a version that this process wrote is deleted once a later commit has replaced
+  it. Versions of earlier processes are never touched.
 
 Commit records are tiny Parquet files under ``_commits``; the log is read
 with Spark like any other table.
@@ -55,6 +55,10 @@ class Entry:
     rows: int
 
 
+# Version folders written by this process.
+_OWN_VERSIONS: set[str] = set()
+
+
 class TableStore:
     """Datasets under ``root`` written as immutable versions with a commit log."""
 
@@ -77,6 +81,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        _OWN_VERSIONS.add(path)
         return path
 
     def commit(self, entries: list[Entry], run_id: str) -> None:
@@ -106,8 +111,23 @@ class TableStore:
         else:
             entries = [write_one(item) for item in datasets.items()]
         self.commit(entries, run_id)
+        self.expire()
         return entries
 
+    def expire(self) -> list[str]:
+        """Delete the superseded versions that this process wrote; returns their folders.
+
+        Unfinished versions stay, since another thread may still be writing them.
+        """
+        current = {entry.path for entry in self.current()}
+        committed = self.log().where(F.col("path").isin(sorted(_OWN_VERSIONS))).select("path").distinct().collect()
+        expired = sorted(row.path for row in committed if row.path not in current)
+        for folder in expired:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            _OWN_VERSIONS.discard(folder)
+        return expired
+
     def has_commits(self) -> bool:
         try:
             self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_dir).limit(1).count()
@@ -129,7 +149,9 @@ class TableStore:
         if dataset is not None:
             log = log.where(F.col("dataset") == dataset)
         latest = Window.partitionBy("dataset", "part").orderBy(F.desc("run_id"))
-        rows = (log.withColumn("_n", F.row_number().over(latest)).where("_n = 1")
+        whole = F.max(F.when(F.col("part") == "", F.col("run_id"))).over(Window.partitionBy("dataset"))
+        rows = (log.withColumn("_n", F.row_number().over(latest)).withColumn("_whole", whole)
+                   .where("_n = 1 AND (_whole IS NULL OR run_id >= _whole)")
                    .select("dataset", "part", "path", "rows").collect())
         return [Entry(r.dataset, r.part, r.path, r.rows) for r in rows]
 

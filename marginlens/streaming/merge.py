@@ -1,16 +1,15 @@
 """Upserting changed order lines into a stored fact, keyed by line id.
 
-The stored fact is split into hash buckets of the line id. A batch of raw
-line versions is reduced to its latest version per id, priced, and merged
-only into the buckets it touches: per id, the rows of whichever version is
-newer survive (the batch's when versions are equal, so replaying a batch
-changes nothing). The touched buckets are written as a new version and
-committed together; untouched buckets are not rewritten.
+A batch of raw line versions is reduced to its latest version per id, priced and
+appended as a part of its own, so a batch writes in proportion to its own size.
+Readers take, for each id, the rows of the newest version, and of equal versions
+those of the latest batch; replaying a batch therefore changes nothing.
+``compact_fact`` rewrites the parts as one, without the rows no reader sees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.plans.diagnostics import latest_line_versions
@@ -19,74 +18,45 @@ from marginlens.sources.store import Entry, TableStore, new_run_id
 from marginlens.streaming.order_lines import LinePricer
 
 LINE = "sales_order_detail_id"
-VERSION = "_version"
-BUCKET = "line_bucket"
+VERSION, RUN = "_version", "_run"
+DATASET = "fact_versions"
 
 
-def _part(bucket: int, buckets: int) -> str:
-    return f"bucket={bucket}/of={buckets}"
+def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame, dataset: str = DATASET) -> int:
+    """Apply one batch of raw order-line versions to the stored fact; returns the rows written."""
+    latest = latest_line_versions(batch)
+    versions = latest.select(F.col("SalesOrderDetailID").alias("_line"), F.col("ModifiedDate").alias(VERSION))
+    run_id = new_run_id()
+    priced = pricer.fact(latest).join(versions, F.col(LINE) == F.col("_line")).select(
+        *FACT_COLUMNS, VERSION, F.lit(run_id).alias(RUN))
+    path = store.write(dataset, priced, run_id)
+    rows = store.spark.read.parquet(path).count()
+    store.commit([Entry(dataset, f"batch={run_id}", path, rows)], run_id)
+    return rows
 
 
-def _bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _current_rows(store: TableStore, dataset: str) -> DataFrame:
+    newest = F.max(F.struct(VERSION, RUN)).over(Window.partitionBy(LINE))
+    return store.read(dataset).withColumn("_newest", newest).where(
+        (F.col("_newest")[VERSION] == F.col(VERSION)) & (F.col("_newest")[RUN] == F.col(RUN))).drop("_newest")
 
 
-def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame,
-                       dataset: str = "fact_sales", buckets: int = 64) -> int:
-    """Apply one batch of raw order-line versions to the stored fact.
+def stored_fact(store: TableStore, dataset: str = DATASET) -> DataFrame:
+    """The merged fact, without its merge bookkeeping."""
+    return _current_rows(store, dataset).select(*FACT_COLUMNS)
 
-    The bucket count is part of the stored layout: every batch applied to one
-    stored fact must use the same ``buckets`` (size them for about a gigabyte
-    each). Returns the number of buckets rewritten.
-    """
-    spark = store.spark
-    latest = latest_line_versions(batch)
-    versions = latest.select(F.col("SalesOrderDetailID").alias("_new_line"),
-                             F.col("ModifiedDate").alias("_new_v"))
-    priced = (pricer.fact(latest)
-              .join(versions, F.col(LINE) == F.col("_new_line"))
-              .select(*FACT_COLUMNS, F.col("_new_v").alias(VERSION))
-              .withColumn(BUCKET, _bucket_of(LINE, buckets)))
-    touched = sorted(r[0] for r in versions.select(_bucket_of("_new_line", buckets)).distinct().collect())
-    if not touched:
-        return 0
-    parts = {e.part: e.path for e in store.current(dataset)}
-    layouts = {part.split("/of=")[-1] for part in parts}
-    if layouts - {str(buckets)}:
-        raise ValueError(f"{dataset} is stored in {sorted(layouts)} buckets, not {buckets}")
-    paths = [parts[_part(b, buckets)] for b in touched if _part(b, buckets) in parts]
-    if paths:
-        current = (spark.read.parquet(*paths)
-                        .withColumn(BUCKET, _bucket_of(LINE, buckets))
-                        .select(*FACT_COLUMNS, VERSION, BUCKET))
-        stored_versions = current.groupBy(F.col(LINE).alias("_cur_line")).agg(F.max(VERSION).alias("_cur_v"))
-        keep_current = (current.join(versions, F.col(LINE) == F.col("_new_line"), "left")
-                               .where(F.col("_new_v").isNull() | (F.col(VERSION) > F.col("_new_v")))
-                               .select(*FACT_COLUMNS, VERSION, BUCKET))
-        keep_new = (priced.join(stored_versions, F.col(LINE) == F.col("_cur_line"), "left")
-                          .where(F.col("_cur_v").isNull() | (F.col(VERSION) >= F.col("_cur_v")))
-                          .select(*FACT_COLUMNS, VERSION, BUCKET))
-        merged = keep_current.unionByName(keep_new)
-    else:
-        merged = priced
-    run_id = new_run_id()
-    root = store.write(dataset, merged, run_id, partition_by=[BUCKET])
-    counts = {r[BUCKET]: r["n"] for r in spark.read.parquet(root).groupBy(BUCKET)
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    store.commit([Entry(dataset, _part(b, buckets), f"{root}/{BUCKET}={b}", counts.get(b, 0))
-                  for b in touched if counts.get(b, 0) > 0], run_id)
-    return len(touched)
 
+def compact_fact(store: TableStore, dataset: str = DATASET) -> None:
+    """Replace all parts of the merged fact by one that holds only its current rows.
 
-def stored_fact(store: TableStore, dataset: str = "fact_sales") -> DataFrame:
-    """The merged fact, without its merge bookkeeping."""
-    return store.read(dataset).select(*FACT_COLUMNS)
+    Run it between batches: a batch applied meanwhile would be replaced with the rest.
+    """
+    store.publish({dataset: _current_rows(store, dataset)})
 
 
 # Equivalent SQL: the fact built from the latest version of every line.
-MERGED_FACT_SQL = STAR_SCHEMA_SQL.replace(
-    "FROM order_details d",
-    "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SalesOrderDetailID "
-    "ORDER BY ModifiedDate DESC) AS rn FROM order_details WHERE SalesOrderDetailID IS NOT NULL) "
-    "WHERE rn = 1) d",
-) + "SELECT * FROM fact_sales"
+MERGED_FACT_SQL = STAR_SCHEMA_SQL.replace("WITH latest_cost AS (", """WITH latest_lines AS (
+    SELECT * FROM order_details WHERE SalesOrderDetailID IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY SalesOrderDetailID ORDER BY ModifiedDate DESC) = 1
+),
+latest_cost AS (""", 1).replace("FROM order_details LEFT JOIN", "FROM latest_lines AS order_details LEFT JOIN", 1) + "SELECT * FROM fact_sales"

@@ -34,17 +34,21 @@ LINE_CHECKS = ["null_product", "unknown_product", "orphan_order", "null_price",
 
 @dataclass(frozen=True)
 class LineStreamSource:
-    """Where order-line files arrive: a folder and a file-name pattern."""
+    """Where order lines arrive: files or folders of files whose names match a pattern.
+
+    A micro-batch takes everything that has arrived, unless
+    ``max_bytes_per_trigger`` bounds it.
+    """
 
     folder: str
     pattern: str = "order_details*.parquet"
-    max_files_per_trigger: int = 1
+    max_bytes_per_trigger: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return (spark.readStream.schema(raw_schema("order_details"))
-                     .option("maxFilesPerTrigger", self.max_files_per_trigger)
-                     .option("pathGlobFilter", self.pattern)
-                     .parquet(self.folder))
+        reader = spark.readStream.schema(raw_schema("order_details"))
+        if self.max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
+        return reader.parquet(f"{self.folder.rstrip('/')}/{self.pattern}")
 
 
 class LinePricer:
@@ -70,6 +74,11 @@ class LinePricer:
             orders = orders.repartition(partitions, "_order_id").persist()
         self.orders = orders
 
+    def close(self) -> None:
+        """Release the kept order table."""
+        if not self.small["header"]:
+            self.orders.unpersist()
+
     def fact(self, raw_lines: DataFrame) -> DataFrame:
         costed = costed_order_lines(stage_sales_order_detail(raw_lines), self.header, self.history,
                                     self.offer, self.customer, self.options, self.small, self.orders)
@@ -104,7 +113,10 @@ def stream_fact_sales(star: StarSchema, source: LineStreamSource, store: TableSt
     def batch(lines: DataFrame, epoch: int) -> None:
         _commit_epoch(store, "fact_sales", pricer.fact(lines), epoch)
 
-    _run(source.read(star.spark), checkpoint, batch)
+    try:
+        _run(source.read(star.spark), checkpoint, batch)
+    finally:
+        pricer.close()
     return store.read("fact_sales")
 
 
@@ -116,7 +128,8 @@ def stream_monthly_revenue(star: StarSchema, source: LineStreamSource, store: Ta
     so late lines still update their month); each micro-batch commits the
     complete monthly table as the current version.
     """
-    fact = LinePricer(star).fact(source.read(star.spark))
+    pricer = LinePricer(star)
+    fact = pricer.fact(source.read(star.spark))
     monthly = (fact.where(F.col("order_date").isNotNull())
                    .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_revenue").alias("revenue"),
@@ -125,7 +138,10 @@ def stream_monthly_revenue(star: StarSchema, source: LineStreamSource, store: Ta
     def batch(result: DataFrame, epoch: int) -> None:
         store.publish({"monthly_revenue": result})
 
-    _run(monthly, checkpoint, batch, output_mode="complete")
+    try:
+        _run(monthly, checkpoint, batch, output_mode="complete")
+    finally:
+        pricer.close()
     stored = store.read("monthly_revenue")
     return stored.select("order_year", "order_month", "lines", "revenue", "profit",
                          ratio("profit", "revenue").alias("margin_pct"))

@@ -1,8 +1,10 @@
 """Streams and merges end exactly where the batch builds are, and restarts change nothing."""
 
+import shutil
+
 from marginlens import jobs
 from marginlens.streaming import order_lines as S
-from marginlens.streaming.merge import MERGED_FACT_SQL, merge_line_updates, stored_fact
+from marginlens.streaming.merge import MERGED_FACT_SQL, compact_fact, merge_line_updates, stored_fact
 from marginlens.streaming.order_lines import LinePricer
 from marginlens.sources.store import TableStore
 from tests.conftest import data
@@ -40,11 +42,11 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     raw = star.raw.order_details
     early = raw.where("ModifiedDate < '2023-01-01'")
     late = raw.where("ModifiedDate >= '2023-01-01'")
-    merge_line_updates(pricer, store, late, buckets=8)
-    merge_line_updates(pricer, store, early, buckets=8)
+    merge_line_updates(pricer, store, late)
+    merge_line_updates(pricer, store, early)
     before = bag(stored_fact(store).collect())
-    merge_line_updates(pricer, store, early, buckets=8)
-    merge_line_updates(pricer, store, late, buckets=8)
+    merge_line_updates(pricer, store, early)
+    merge_line_updates(pricer, store, late)
     assert bag(stored_fact(store).collect()) == before
     assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
 
@@ -60,15 +62,30 @@ def test_pricer_with_large_headers_prices_like_the_batch_build(spark):
     assert_matches_sql(pricer.fact(star.raw.order_details), S.STREAM_FACT_SALES_SQL, root)
 
 
-def test_merge_refuses_a_different_bucket_layout(spark, tmp_path):
-    import pytest
+def test_a_small_batch_writes_only_its_own_lines(spark, tmp_path):
     root = data("sf0.001")
     star = jobs.star_schema(spark, root)
     store = TableStore(spark, str(tmp_path / "merged"))
     pricer = LinePricer(star)
-    merge_line_updates(pricer, store, star.raw.order_details, buckets=4)
-    with pytest.raises(ValueError):
-        merge_line_updates(pricer, store, star.raw.order_details, buckets=8)
+    lines = star.raw.order_details.where("SalesOrderDetailID IS NOT NULL")
+    merge_line_updates(pricer, store, lines)
+    few = lines.orderBy("SalesOrderDetailID").limit(3)
+    assert merge_line_updates(pricer, store, few) <= 6
+    assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+    compact_fact(store)
+    assert len(store.current()) == 1
+    assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
+    source = tmp_path / "tables"
+    shutil.copytree(data("sf0.001"), source, ignore=shutil.ignore_patterns("order_details*"))
+    spark.read.parquet(f"{data('sf0.001')}/order_details.parquet").repartition(5).write.parquet(
+        str(source / "order_details.parquet"))
+    for job, sql in ((jobs.stream_fact_sales, S.STREAM_FACT_SALES_SQL), (jobs.stream_monthly_revenue, S.STREAM_MONTHLY_REVENUE_SQL),
+                     (jobs.stream_line_checks, S.STREAM_LINE_CHECKS_SQL)):
+        for _ in range(2):  # the second run resumes and finds nothing new
+            assert_matches_sql(job(spark, str(source)), sql, data("sf0.001"))
 
 
 def test_stream_resumes_across_arrivals_without_loss_or_doubles(spark, tmp_path):
@@ -113,5 +130,5 @@ def test_merge_result_does_not_depend_on_batch_sizes_or_order(spark, tmp_path):
         rng.shuffle(order)
         store = TableStore(spark, str(tmp_path / f"merged{trial}"))
         for b in order:
-            merge_line_updates(pricer, store, keyed.where(F.col("_batch") == b).drop("_batch"), buckets=6)
+            merge_line_updates(pricer, store, keyed.where(F.col("_batch") == b).drop("_batch"))
         assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
