@@ -51,7 +51,8 @@ def jdbc_extract(spark: SparkSession, url: str, table: str, split_column: str,
     schema, failing on values that do not fit.
     """
     bounds = split_bounds(spark, url, table, split_column, properties)
-    reader = spark.read.format("jdbc").option("url", url)
+    # Timestamps without a time zone stay as stored, whatever the session's zone.
+    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
     for key, value in {**properties, **jdbc_read_options(table, split_column, bounds, num_partitions)}.items():
         reader = reader.option(key, value)
     df = reader.load()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marginlens.schemas import RAW_TABLES
 from marginlens.sources.raw import source_scan
@@ -28,6 +27,7 @@ def land_raw_tables(spark: SparkSession, source_root: str, landing: TableStore,
         path = landing.write(dataset, source_scan(spark, source_root, table), run_id)
         entries.append(Entry(dataset, "", path, spark.read.parquet(path).count()))
     landing.commit(entries, run_id)
+    landing.expire()
     rows = [(e.dataset.split("/", 1)[1], e.rows) for e in entries]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -37,13 +37,3 @@ def read_landed(landing: TableStore, table: str) -> DataFrame:
     from marginlens.schemas import raw_schema
     namespace = RAW_TABLES[table][0]
     return landing.read(f"{namespace}/{table}", raw_schema(table))
-
-
-def landed_counts(landing: TableStore) -> DataFrame:
-    """Row counts of the current landed copies, read from the data."""
-    parts = [read_landed(landing, t).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(t).alias("table_name"), "rows") for t in RAW_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

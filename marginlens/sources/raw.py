@@ -18,7 +18,12 @@ def source_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
     Filters and column pruning of later steps reach this scan.
     """
     path = os.path.join(root, f"{table}.parquet")
-    return spark.read.schema(raw_schema(table)).parquet(path)
+    declared = raw_schema(table)
+    # A column that the files lack would be read as NULL.
+    missing = set(declared.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(declared).parquet(path)
 
 
 @dataclass

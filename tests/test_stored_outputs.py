@@ -110,3 +110,20 @@ def test_dashboard_refresh_stores_every_report_from_the_marts(spark):
     star = jobs.star_schema(spark, root)
     assert bag(stored.read("discount_bands").collect()) == bag(A.discount_bands(star.fact_sales).collect())
     assert counts["product_profitability"] == A.product_profitability(star.fact_sales).count()
+
+
+def test_a_second_landing_leaves_only_its_own_rows_in_the_folder(spark, tmp_path):
+    from marginlens.sources.landing import land_raw_tables
+    landing = TableStore(spark, str(tmp_path / "landing"))
+    for _ in range(2):
+        land_raw_tables(spark, data("sf0.001"), landing, ["order_details"])
+    rows = spark.read.parquet(f"{data('sf0.001')}/order_details.parquet").count()
+    assert spark.read.parquet(f"{landing.root}/Sales/order_details").count() == rows
+
+
+def test_a_missing_column_fails_the_read(spark, tmp_path):
+    from marginlens.sources.raw import source_scan
+    lines = spark.read.parquet(f"{data('sf0.001')}/order_details.parquet")
+    lines.drop("UnitPrice").write.parquet(str(tmp_path / "order_details.parquet"))
+    with pytest.raises(ValueError, match="UnitPrice"):
+        source_scan(spark, str(tmp_path), "order_details")
