@@ -12,21 +12,19 @@ ratios are doubles and are NULL when the denominator is 0 or NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions.measures import margin_aggs, ratio
+from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ranking import running_total, top_n, top_n_per_group
+from marginlens.operators.saved import saved
 from marginlens.plans.models import STAR_SCHEMA_SQL
 
 def _margin(revenue: str = "revenue", profit_col: str = "profit") -> Column:
     return ratio(profit_col, revenue).alias("margin_pct")
 
 
-def _line_margin_parts() -> list[Column]:
-    return [F.sum("gross_margin_pct").alias("_gm_sum"), F.count("gross_margin_pct").alias("_gm_n")]
-
-
 def _year_month(ts: str = "order_date") -> list[Column]:
     return [F.year(ts).alias("order_year"), F.month(ts).alias("order_month")]
 
@@ -50,16 +48,15 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
 def monthly_revenue_yoy(fact: DataFrame) -> DataFrame:
     """Revenue per calendar month beside the same month one year earlier.
 
-    The month table is tiny (one row per month with sales), so the prior-year
-    lookup is a self-join on (year - 1, month).
+    The prior year is looked up by a range window over the month table, which has
+    one row per month with sales, so the fact is read once.
     """
     months = (fact.where(F.col("order_date").isNotNull())
                   .groupBy(*_year_month())
                   .agg(F.sum("net_revenue").alias("revenue")))
-    prior = months.select((F.col("order_year") + 1).alias("_y"), F.col("order_month").alias("_m"),
-                          F.col("revenue").alias("prior_year_revenue"))
-    return (months.join(prior, (F.col("order_year") == F.col("_y")) & (F.col("order_month") == F.col("_m")), "left")
-                  .select("order_year", "order_month", "revenue", "prior_year_revenue"))
+    year_before = Window.partitionBy("order_month").orderBy("order_year").rangeBetween(-1, -1)
+    return months.select("order_year", "order_month", "revenue",
+                         F.max("revenue").over(year_before).alias("prior_year_revenue"))
 
 
 def margin_trend(fact: DataFrame) -> DataFrame:
@@ -242,9 +239,11 @@ def _quadrant(units: Column, margin: Column, mean_units: Column, mean_margin: Co
 def volume_margin_quadrants(profitability: DataFrame) -> DataFrame:
     """Each sold product as star, cash_cow, niche or dog by volume and margin.
 
-    High means at or above the mean over all sold products. The two means are
-    one scalar subquery: computed once, then used as constants by every task.
+    High means at or above the mean over all sold products. The product figures
+    are saved first, so the means and the labels come from one pass over the fact.
+    The two means are one scalar subquery, used as constants by every task.
     """
+    profitability = saved(profitability.select("product_id", "units", "margin_pct"))
     th = quadrant_thresholds(profitability).select(F.struct("mean_units", "mean_margin_pct")).scalar()
     return profitability.select(
         "product_id", "units", "margin_pct",
@@ -262,7 +261,8 @@ def yearly_quadrants(fact: DataFrame) -> DataFrame:
                .groupBy(F.year("order_date").alias("order_year"), "product_id")
                .agg(F.sum("order_quantity").cast("bigint").alias("units"),
                     F.sum("net_revenue").alias("revenue"), F.sum("profit").alias("profit"))
-               .withColumn("margin_pct", ratio("profit", "revenue")))
+               .select("order_year", "product_id", "units", ratio("profit", "revenue").alias("margin_pct")))
+    per = saved(per)
     # One row per calendar year with sales: bounded by the span of order dates.
     means = (per.groupBy(F.col("order_year").alias("_y"))
                 .agg(F.avg(F.col("units").cast("double")).alias("_mu"),
@@ -319,7 +319,7 @@ def pareto_by_category(fact: DataFrame, dim_product: DataFrame, share: float = 0
     curve = curve.withColumn("_before", (F.col("_run") - F.col("revenue")).cast("decimal(38,8)"))
     # One row per category; categories are a small dimension.
     cats = (curve.groupBy(F.col("category").alias("_cat"))
-                     .agg(F.min("_before").alias("_offset"), F.sum("revenue").alias("_total")))
+                     .agg(F.min_by("_before", "position").alias("_offset"), F.sum("revenue").alias("_total")))
     joined = curve.join(cats, F.col("category").eqNullSafe(F.col("_cat")), "left")
     within = (F.col("_before") - F.col("_offset")).cast("double")
     counted = F.when(within < F.col("_total").cast("double") * F.lit(share), 1)
@@ -411,7 +411,7 @@ def store_concentration(fact: DataFrame, dim_store: DataFrame, share: float = 0.
                           "revenue", running="_run")
     curve = curve.withColumn("_before", (F.col("_run") - F.col("revenue")).cast("decimal(38,8)"))
     terr = (curve.groupBy(F.col("territory_id").alias("_t"))
-                 .agg(F.min("_before").alias("_offset"), F.sum("revenue").alias("_total")))
+                 .agg(F.min_by("_before", "position").alias("_offset"), F.sum("revenue").alias("_total")))
     joined = curve.join(terr, F.col("territory_id").eqNullSafe(F.col("_t")), "left")
     within = (F.col("_before") - F.col("_offset")).cast("double")
     counted = F.when(within < F.col("_total").cast("double") * F.lit(share), 1)
@@ -440,10 +440,11 @@ def margin_bridge_by_year(fact: DataFrame) -> DataFrame:
                     F.sum("net_revenue").alias("revenue"), F.sum("total_cost").alias("cost"),
                     F.sum("profit").alias("profit"))
                .where(F.col("units") > 0))
-    prev = per.select(F.col("product_id").alias("_pid"), (F.col("order_year") + 1).alias("_y"),
-                      F.col("units").alias("_u0"), F.col("revenue").alias("_r0"),
-                      F.col("cost").alias("_c0"), F.col("profit").alias("profit_prev"))
-    both = per.join(prev, (F.col("product_id") == F.col("_pid")) & (F.col("order_year") == F.col("_y")))
+    year_before = Window.partitionBy("product_id").orderBy("order_year").rangeBetween(-1, -1)
+    earlier = F.max(F.struct("units", "revenue", "cost", "profit")).over(year_before)
+    both = per.withColumn("_e", earlier).where(F.col("_e").isNotNull()).select(
+        "*", F.col("_e.units").alias("_u0"), F.col("_e.revenue").alias("_r0"), F.col("_e.cost").alias("_c0"),
+        F.col("_e.profit").alias("profit_prev"))
     u0, u1 = F.col("_u0").cast("double"), F.col("units").cast("double")
     p0, p1 = F.col("_r0").cast("double") / u0, F.col("revenue").cast("double") / u1
     c0, c1 = F.col("_c0").cast("double") / u0, F.col("cost").cast("double") / u1
@@ -456,6 +457,11 @@ def margin_bridge_by_year(fact: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- slicing
 
+def _in_place(dim: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """A dimension that order lines meet without moving, as long as it has at most ``max_rows`` rows."""
+    return broadcast_if_small(dim, max_rows)[0]
+
+
 def slice_star(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                predicate: Column | None = None) -> DataFrame:
     """The fact with product and store attributes, restricted by any predicate on them.
@@ -467,6 +473,7 @@ def slice_star(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                                   "product_subcategory_name", "product_category_name")
     stores = dim_store.select(F.col("store_id").alias("_sid"), "store_name", "territory_name",
                               "territory_group")
+    products, stores = _in_place(products), _in_place(stores)
     joined = (fact.join(products, F.col("product_id") == F.col("_pid"), "left")
                   .join(stores, F.col("store_id") == F.col("_sid"), "left")
                   .drop("_pid", "_sid"))
@@ -488,6 +495,7 @@ def slice_sales(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
                                        "product_subcategory_name", "product_category_name"))
     stores = (dim_store.select(F.col("store_id").alias("_sid"), "store_name", "territory_name",
                                    "territory_group"))
+    products, stores = _in_place(products), _in_place(stores)
     lines = fact.where((F.col("order_date") >= start) & (F.col("order_date") < end))
     return (lines.join(products, F.col("product_id") == F.col("_pid"), "inner")
                  .join(stores, F.col("store_id") == F.col("_sid"), "left")

@@ -38,54 +38,12 @@ def approx_line_margin_quantiles(fact: DataFrame, dim_product: DataFrame, accura
                  .select("category", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def _partition_summaries(k: int):
-    """Per-task summariser for ``mapInPandas``.
+def approx_product_revenue_ranking(fact: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue, as doubles.
 
-    Built as a closure with its imports inside, so it travels to the
-    executors by value and needs nothing but numpy and pandas there.
+    Each task adds up its own lines per product before anything is shuffled, so the
+    sums need no sketch: their only error is that of adding doubles.
     """
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        frame = pd.concat(parts, ignore_index=True)
-        keys_all = frame["key"].to_numpy()
-        for sign, side in ((1.0, "pos"), (-1.0, "neg")):
-            w = frame["w"].to_numpy() * sign
-            sel = w > 0
-            if not sel.any():
-                continue
-            grouped = pd.Series(w[sel]).groupby(keys_all[sel]).sum()
-            keys, weights = grouped.index.to_numpy(), grouped.to_numpy()
-            if len(keys) > k:
-                # Weighted Misra-Gries: subtract the (k+1)-th largest weight and
-                # keep what stays positive; each kept counter undercounts by at
-                # most the task's total weight / (k + 1).
-                cut = np.partition(weights, len(weights) - k - 1)[len(weights) - k - 1]
-                keep = weights > cut
-                keys, weights = keys[keep], weights[keep] - cut
-            yield pd.DataFrame({"key": keys.astype("int64"), "side": side, "w": weights})
-
-    return run
-
-
-def approx_product_revenue_ranking(fact: DataFrame, n: int = 10, counters: int = 5_000) -> DataFrame:
-    """Estimated top-``n`` products by revenue without exact per-product totals.
-
-    Each task keeps a weighted Misra-Gries summary of at most ``counters``
-    products for positive and for negative revenue; the summaries are merged
-    with one grouped sum over at most ``counters`` rows per task. Every
-    estimate is within (positive + negative revenue) / (counters + 1) of the
-    exact revenue, 0.02% of it with the default.
-    """
-    lines = (fact.where(F.col("product_id").isNotNull() & F.col("net_revenue").isNotNull())
-                 .select(F.col("product_id").alias("key"), F.col("net_revenue").cast("double").alias("w")))
-    summaries = lines.mapInPandas(_partition_summaries(counters), "key long, side string, w double")
-    merged = (summaries.groupBy("key")
-                       .agg(F.sum(F.when(F.col("side") == "pos", F.col("w")).otherwise(-F.col("w"))).alias("revenue")))
-    return (merged.orderBy(F.desc("revenue"), F.asc("key")).limit(n)
-                  .select(F.col("key").alias("product_id"), "revenue"))
+    revenue = (fact.where(F.col("product_id").isNotNull() & F.col("net_revenue").isNotNull())
+                   .groupBy("product_id").agg(F.sum(F.col("net_revenue").cast("double")).alias("revenue")))
+    return revenue.orderBy(F.desc("revenue"), F.asc("product_id")).limit(n)

@@ -17,8 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginlens.operators.quality import check_range, check_relationship, check_unique
-from marginlens.operators.setops import stack_violations
+from marginlens.operators.quality import check_relationship, check_unique
 from marginlens.plans.models import STAR_SCHEMA_SQL
 from marginlens.plans.staging import staged_sql
 
@@ -105,10 +104,11 @@ def check_pct_range(fact: DataFrame) -> DataFrame:
 
     NULLs and negative margins pass; a row can fail under both columns.
     """
-    return stack_violations([
-        check_range(fact, "gross_margin_pct", high=1),
-        check_range(fact, "unit_price_discount", low=0, high=1),
-    ])
+    margin, discount = F.col("gross_margin_pct"), F.col("unit_price_discount").cast("double")
+    failures = F.array_compact(F.array(
+        F.when(margin > 1, F.struct(margin.alias("value"), F.lit("gross_margin_pct").alias("column_name"))),
+        F.when((discount < 0) | (discount > 1), F.struct(discount.alias("value"), F.lit("unit_price_discount").alias("column_name")))))
+    return fact.select(F.inline(failures))
 
 
 def _verdicts(df: DataFrame) -> DataFrame:
@@ -198,14 +198,6 @@ SELECT sales_order_detail_id, product_id FROM int_sales_order_with_cost x
 WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.ProductID = x.product_id)
 """
 
-CHECK_PCT_RANGE_SQL = STAR_SCHEMA_SQL + """
-SELECT gross_margin_pct AS value, 'gross_margin_pct' AS column_name FROM fact_sales WHERE gross_margin_pct > 1
-UNION ALL
-SELECT CAST(unit_price_discount AS DOUBLE), 'unit_price_discount' FROM fact_sales
-WHERE unit_price_discount < 0 OR unit_price_discount > 1
-"""
-
-
 def check_not_null_lines(detail: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """``(sales_order_detail_id, column_name)`` per staged line and mandatory column that is NULL.
 

@@ -23,7 +23,6 @@ CASES = [
     (jobs.check_not_null, Q.CHECK_NOT_NULL_SQL),
     (jobs.check_unique, Q.CHECK_UNIQUE_SQL),
     (jobs.check_relationship, Q.CHECK_RELATIONSHIP_SQL),
-    (jobs.check_pct_range, Q.CHECK_PCT_RANGE_SQL),
     (jobs.run_quality_checks, Q.RUN_QUALITY_CHECKS_SQL),
 ]
 

@@ -249,3 +249,17 @@ def test_store_without_sales_person_keeps_its_row(spark, tmp_path):
     failing = [k for k, v in report.items() if k[0] == "dim_store" and v > 0]
     assert sorted(c for _, _, c in failing) == ["country_region_code", "territory_group", "territory_id",
                                                 "territory_name"]
+
+
+def test_shares_within_groups_of_negative_revenue(spark):
+    """Ten products, or stores, at -1 each: the first one already has more than 0.8 of the total before it."""
+    from decimal import Decimal
+    from marginlens.plans import analytics
+    sales = spark.createDataFrame([(i, i, Decimal(-1), Decimal(0), Decimal(-1)) for i in range(10)],
+                                  "product_id long, store_id long, net_revenue decimal(37,8), total_cost decimal(30,4), profit decimal(38,8)")
+    products = spark.range(10).selectExpr("id AS product_id", "'a' AS product_category_name")
+    stores = spark.range(10).selectExpr("id AS store_id", "1L AS territory_id")
+    [row] = analytics.pareto_by_category(sales, products).collect()
+    assert (row.products, row.products_to_80) == (10, 1)
+    [row] = analytics.store_concentration(sales, stores).collect()
+    assert (row.stores, row.stores_to_share) == (10, 1)
