@@ -26,7 +26,7 @@ from marginlens.llm.labelled import bounded_sample
 TRAIN_ROWS = 6_000
 GRAM_BYTES = 5
 HASH_BITS = 20
-FEATURES = 512
+FEATURES = 768
 FOLDS = 3
 TOXIC_FROM = 0.5
 _STEPS = 200
@@ -122,17 +122,19 @@ def fit_toxicity(labelled: DataFrame, categories: tuple[str, ...], id_column: st
     target = np.array(rows["target"].to_pylist(), dtype=float).reshape(len(order), len(categories))[order]
 
     present = np.zeros(1 << HASH_BITS)
-    strength = np.zeros(1 << HASH_BITS)
     for own in grams:
         present[own] += 1
     share = present / max(len(grams), 1)
+    rankings = []
     for positive in target.T:
         inside = np.zeros(1 << HASH_BITS)
         for i in np.flatnonzero(positive):
             inside[grams[i]] += 1
         apart = inside / max(positive.sum(), 1) - (present - inside) / max((1 - positive).sum(), 1)
-        strength = np.maximum(strength, np.where(present > 3, apart ** 2 / (share * (1 - share) + 1e-9), 0))
-    chosen = np.argsort(-strength, kind="stable")[:FEATURES]
+        strength = np.where(present > 3, apart ** 2 / (share * (1 - share) + 1e-9), 0)
+        rankings.append(np.argsort(-strength, kind="stable")[:FEATURES])
+    # Every category has its turn, or the one with the clearest words would take all places.
+    chosen = np.array(list(dict.fromkeys(np.column_stack(rankings).ravel().tolist()))[:FEATURES])
     columns = np.full(1 << HASH_BITS, -1, dtype=np.int16)
     columns[chosen] = np.arange(FEATURES)
     table = np.zeros((len(grams), FEATURES))
