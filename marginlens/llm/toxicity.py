@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marginlens.llm import words as W
 from marginlens.llm.labelled import bounded_sample
 
-# Rows that the models are fitted on; the driver holds their character counts.
+# Rows that the models are fitted on; the driver holds their features.
 TRAIN_ROWS = 6_000
 GRAM_BYTES = 5
 HASH_BITS = 20
@@ -60,7 +60,9 @@ def _log_odds(probability: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: np.ndarray, target: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Logistic regression by accelerated gradient steps."""
+    """Logistic regression by accelerated gradient steps; without rows, a model that always says one half."""
+    if not len(features):
+        return np.zeros(features.shape[1] + 1)
     rows = np.column_stack([features, np.ones(len(features))])
     probe = np.ones(rows.shape[1])
     for _ in range(20):
@@ -88,6 +90,54 @@ def _count_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64), owner
 
 
+def _features(column: pa.Array, columns: np.ndarray) -> np.ndarray:
+    """Rate of every chosen gram in every text."""
+    counts = np.zeros(len(column) * FEATURES)
+    n_grams = np.zeros(len(column))
+    for grams, owner in _count_grams(column):
+        n_grams += np.bincount(owner, minlength=len(column))
+        place = columns[grams]
+        hit = np.flatnonzero(place >= 0)
+        np.add.at(counts, owner[hit] * FEATURES + place[hit], 1)
+    return _rates(counts.reshape(-1, FEATURES), n_grams)
+
+
+def _choose_grams(known: DataFrame, n_categories: int) -> list[int]:
+    """The grams whose presence sets the rows of a category apart, each category having its turn.
+
+    Otherwise the category with the clearest words would take all places.
+    """
+    names = [f"c{i}" for i in range(n_categories)]
+
+    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            target = np.array(batch.column("target").to_pylist(), dtype=float).reshape(-1, n_categories)
+            keys = [np.unique((owner << HASH_BITS) + grams) for grams, owner in _count_grams(batch.column("text"))]
+            keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
+            grams, at = np.unique(keys & ((1 << HASH_BITS) - 1), return_inverse=True)
+            inside = [np.bincount(at, target[keys >> HASH_BITS, i], len(grams)) for i in range(n_categories)]
+            # Gram -1 stands for the rows themselves.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(grams, -1)), pa.array(np.append(np.bincount(at, minlength=len(grams)), float(len(target)))),
+                 *[pa.array(np.append(x, target[:, i].sum())) for i, x in enumerate(inside)]], ["gram", "n", *names])
+
+    sums = known.mapInArrow(presence, "gram long, n double, " + ", ".join(f"{c} double" for c in names)).groupBy("gram").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names]).where("n > 3 or gram = -1").persist()
+    try:
+        totals = sums.where("gram = -1").first()
+        rankings = []
+        for name in names if totals else []:
+            positive, rest = max(totals[name], 1.0), max(totals["n"] - totals[name], 1.0)
+            apart = F.col(name) / positive - (F.col("n") - F.col(name)) / rest
+            share = F.col("n") / totals["n"]
+            best = sums.where("gram >= 0").orderBy(F.desc(apart * apart / (share * (1 - share) + 1e-9)), "gram").limit(FEATURES)
+            rankings.append([row.gram for row in best.select("gram").collect()])
+    finally:
+        sums.unpersist()
+    turns = [gram for turn in zip(*rankings, strict=True) for gram in turn]
+    return list(dict.fromkeys(turns))[:FEATURES]
+
+
 def fit_toxicity(labelled: DataFrame, categories: tuple[str, ...], id_column: str = "doc_id", text_column: str = "text",
                  train_rows: int = TRAIN_ROWS) -> ToxicityChain:
     """Fit the chain on rows with a 0/1 column per category, in the order of ``categories``.
@@ -101,47 +151,20 @@ def fit_toxicity(labelled: DataFrame, categories: tuple[str, ...], id_column: st
                             F.array(*[F.col(c).cast("int") for c in categories]).alias("target"))
     known = bounded_sample(known.where(~F.exists("target", lambda x: x.isNull())), "id", train_rows)
 
+    chosen = _choose_grams(known, len(categories))
+    columns = np.full(1 << HASH_BITS, -1, dtype=np.int16)
+    columns[chosen] = np.arange(len(chosen))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [(owner << HASH_BITS) + grams for grams, owner in _count_grams(batch.column("text"))]
-            keys, counts = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
-            cuts = np.searchsorted(keys, np.arange(batch.num_rows + 1) << HASH_BITS)
-            grams = (keys & ((1 << HASH_BITS) - 1)).astype(np.int32)
-            parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("target"), pa.array([grams[p].tobytes() for p in parts], pa.binary()),
-                 pa.array([counts[p].astype(np.int32).tobytes() for p in parts], pa.binary())],
-                ["id", "target", "grams", "counts"])
-
-    id_type = dict(known.dtypes)["id"]
-    rows = known.mapInArrow(describe, f"id {id_type}, target array<int>, grams binary, counts binary").toArrow()
-    order = np.argsort(np.array([str(x) for x in rows["id"].to_pylist()], dtype=object), kind="stable")
-    grams = [np.frombuffer(x, np.int32) for x in rows["grams"].to_pylist()]
-    counts = [np.frombuffer(x, np.int32) for x in rows["counts"].to_pylist()]
-    grams, counts = [grams[i] for i in order], [counts[i] for i in order]
-    target = np.array(rows["target"].to_pylist(), dtype=float).reshape(len(order), len(categories))[order]
-
-    present = np.zeros(1 << HASH_BITS)
-    for own in grams:
-        present[own] += 1
-    share = present / max(len(grams), 1)
-    rankings = []
-    for positive in target.T:
-        inside = np.zeros(1 << HASH_BITS)
-        for i in np.flatnonzero(positive):
-            inside[grams[i]] += 1
-        apart = inside / max(positive.sum(), 1) - (present - inside) / max((1 - positive).sum(), 1)
-        strength = np.where(present > 3, apart ** 2 / (share * (1 - share) + 1e-9), 0)
-        rankings.append(np.argsort(-strength, kind="stable")[:FEATURES])
-    # Every category has its turn, or the one with the clearest words would take all places.
-    chosen = np.array(list(dict.fromkeys(np.column_stack(rankings).ravel().tolist()))[:FEATURES])
-    columns = np.full(1 << HASH_BITS, -1, dtype=np.int16)
-    columns[chosen] = np.arange(FEATURES)
-    table = np.zeros((len(grams), FEATURES))
-    for i, (own, n) in enumerate(zip(grams, counts, strict=True)):
-        at = columns[own]
-        table[i, at[at >= 0]] = n[at >= 0]
-    features = _rates(table, np.array([n.sum() for n in counts]))
+            features = _features(batch.column("text"), columns).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.string()), batch.column("target"),
+                                              pa.array([row.tobytes() for row in features], pa.binary())], ["id", "target", "features"])
+
+    rows = known.mapInArrow(describe, "id string, target array<int>, features binary").toArrow()
+    order = np.argsort(np.array(rows["id"].to_pylist(), dtype=object), kind="stable")
+    target = np.array(rows["target"].to_pylist(), dtype=np.float32).reshape(len(order), len(categories))[order]
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(len(order), FEATURES)[order]
 
     fold = np.arange(len(features)) % FOLDS
     models = []
@@ -170,14 +193,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_column: str = "doc_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            counts = np.zeros(batch.num_rows * FEATURES)
-            n_grams = np.zeros(batch.num_rows)
-            for grams, owner in _count_grams(batch.column("_text")):
-                n_grams += np.bincount(owner, minlength=batch.num_rows)
-                column = model.columns[grams]
-                hit = np.flatnonzero(column >= 0)
-                np.add.at(counts, owner[hit] * FEATURES + column[hit], 1)
-            found = model.probabilities(_rates(counts.reshape(-1, FEATURES), n_grams))
+            found = model.probabilities(_features(batch.column("_text"), model.columns))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(p) for p in found.T], pa.array(found[:, -1] >= toxic_from)],
                 [id_column, *model.categories, "is_toxic"])
