@@ -20,11 +20,16 @@ from marginlens.operators import temporal as T
 from marginlens.operators.saved import saved
 from marginlens.plans import analytics as A
 from marginlens.plans import approx as AP
+from marginlens.plans import baskets as BK
 from marginlens.plans import build as B
+from marginlens.plans import checked_fact as CF
 from marginlens.plans import diagnostics as D
+from marginlens.plans import forecast as FC
 from marginlens.plans import models as M
 from marginlens.plans import quality_report as Q
+from marginlens.plans import restatement as RS
 from marginlens.plans.models import StarSchema
+from marginlens.plans.staging import stage
 from marginlens.sources import landing as L
 from marginlens.sources import store as ST
 from marginlens.sources.raw import RawTables
@@ -541,3 +546,34 @@ def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     marts = ST.store_for(spark, "dashboard_marts", key)
     B.build_marts(star_schema(spark, root), marts)
     return B.refresh_dashboard(B.StoredStar(marts), ST.store_for(spark, "dashboard", key))
+
+
+def products_bought_together(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Per product, the ``n`` products bought with it most often beyond chance."""
+    return BK.products_bought_together(star_schema(spark, root).staged("stg_sales_order_detail"), n)
+
+
+def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Units per product for the next three months, and the same forecast for the last three known ones."""
+    return FC.forecast_product_demand(star_schema(spark, root).fact_sales)
+
+
+# ------------------------------------------------------------------ checked and restated facts
+
+def publish_checked_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact rows that pass every check, quarantine the rest; rows and revenue per outcome."""
+    return CF.publish_checked_fact(star_schema(spark, root).costed_lines, ST.store_for(spark, "checked_fact", output_key(root)))
+
+
+def restate_product_costs(spark: SparkSession, root: str, cutoff: str = "2023-06-30 00:00:00") -> DataFrame:
+    """Store the fact at the costs known by ``cutoff``, apply the later ones, and report what changed."""
+    star = star_schema(spark, root)
+    known = F.coalesce(F.col("ModifiedDate") <= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    history = [stage("stg_product_cost_history", star.raw.cost_history.where(part)) for part in (known, ~known)]
+
+    def price(lines: DataFrame, costs: DataFrame) -> DataFrame:
+        return M.fact_sales(M.costed_order_lines(lines, star.staged("stg_sales_order_header"), costs,
+                                                 star.staged("stg_sales_special_offer"), star.staged("stg_sales_customer")))
+
+    return RS.restate_product_costs(star.staged("stg_sales_order_detail"), *history, price,
+                                    ST.store_for(spark, "restated_fact", output_key(root)))

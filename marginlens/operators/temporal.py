@@ -126,7 +126,7 @@ def history_with_fallback(facts: DataFrame, history: DataFrame, *, key: str, ts:
     latest value, not the preceding one. Overlapping periods repeat the fact.
 
     With ``keep_diagnostics`` the result also carries ``_period_value`` (the
-    matched period's value) and ``_has_history`` (the key has any period).
+    matched period's value), ``_period_start`` and ``_has_history`` (the key has any period).
     ``history_is_small`` passes an already made size check.
     """
     hist = _prefixed(history, key, start, end, value, "_h_")
@@ -143,6 +143,7 @@ def history_with_fallback(facts: DataFrame, history: DataFrame, *, key: str, ts:
     joined = joined.withColumn(out, F.coalesce(F.col("_h_value"), F.col("_l_value")))
     if keep_diagnostics:
         joined = (joined.withColumn("_period_value", F.col("_h_value"))
+                        .withColumn("_period_start", F.col("_h_start"))
                         .withColumn("_period_matched", F.col("_h_key").isNotNull())
                         .withColumn("_has_history", F.coalesce(F.col("_l_has"), F.lit(False))))
     return joined.drop("_h_key", "_h_start", "_h_end", "_h_value",
