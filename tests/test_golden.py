@@ -12,6 +12,7 @@ import pytest
 
 from marginlens import jobs
 from marginlens.schemas import RAW_TABLES, raw_schema
+from marginlens.sources.store import store_for
 
 
 def d(text):
@@ -151,6 +152,130 @@ def test_regions_channels_and_discounts(spark, golden):
     assert impact == {"Bikes": (-0.066667, 0.3), "Accessories": (0.62963, 0.414815)}
 
 
+def by(df, *columns, digits=6):
+    """Rows of ``df`` as sorted tuples of the named columns, fractions rounded."""
+    rows = [tuple(round(v, digits) if isinstance(v, float) else v for v in (r[c] for c in columns)) for r in df.collect()]
+    return sorted(rows, key=lambda row: [(v is None, v) for v in row])
+
+
+def test_months_against_the_year_before(spark, golden):
+    assert by(jobs.monthly_revenue_yoy(spark, golden), "order_year", "order_month", "revenue", "prior_year_revenue") == [
+        (2011, 12, 1000, None), (2012, 7, 600, None), (2012, 12, 1300, 1000), (2013, 1, 1140, None), (2013, 7, 554, 600)]
+    assert by(jobs.margin_trend(spark, golden), "order_year", "order_month", "revenue", "cost", "profit", "margin_pct") == [
+        (2011, 12, 1000, 700, 300, 0.3), (2012, 7, 600, 900, -300, -0.5), (2012, 12, 1300, 700, 600, 0.461538),
+        (2013, 1, 1140, 916, 224, 0.196491), (2013, 7, 554, 470, 84, 0.151625)]
+    assert by(jobs.category_margin_trend(spark, golden), "category", "order_year", "order_month", "revenue", "profit") == [
+        ("Accessories", 2012, 12, 300, 200), ("Accessories", 2013, 1, 240, 24), ("Accessories", 2013, 7, 54, 34),
+        ("Bikes", 2011, 12, 1000, 300), ("Bikes", 2012, 7, 600, -300), ("Bikes", 2012, 12, 1000, 400),
+        ("Bikes", 2013, 1, 900, 200), ("Bikes", 2013, 7, 500, 50)]
+
+
+def test_products_ranked(spark, golden):
+    assert by(jobs.product_revenue_ranking(spark, golden), "rank", "product_id", "product_name", "revenue") == [
+        (1, 1, "Road A", 2900), (2, 2, "Mountain B", 1100), (3, 3, "Helmet C", 354), (4, 4, "Helmet D", 240)]
+    assert by(jobs.margin_extremes(spark, golden), "side", "rank", "product_id") == [
+        ("highest", 1, 3), ("highest", 2, 1), ("highest", 3, 4), ("highest", 4, 2),
+        ("lowest", 1, 2), ("lowest", 2, 4), ("lowest", 3, 1), ("lowest", 4, 3)]
+    assert by(jobs.pareto_by_category(spark, golden), "category", "products", "products_to_80", "fraction", "total_revenue") == [
+        ("Accessories", 2, 2, 1.0, 594), ("Bikes", 2, 2, 1.0, 4000)]
+
+
+def test_quadrants_use_the_means_of_their_year(spark, golden):
+    found = by(jobs.yearly_quadrants(spark, golden), "order_year", "product_id", "units", "quadrant")
+    assert found[1:] == [(2012, 1, 1, "niche"), (2012, 2, 2, "dog"), (2012, 3, 10, "star"),
+                         (2013, 1, 1, "dog"), (2013, 2, 1, "dog"), (2013, 3, 2, "niche"), (2013, 4, 12, "cash_cow")]
+    assert found[0] == (2011, 1, 1, "star")  # alone in its year, it equals both means
+
+
+def test_sales_people_stores_and_offers(spark, golden):
+    assert by(jobs.sales_person_performance(spark, golden), "person_id", "stores", "revenue", "cost", "profit", "margin_pct") == [
+        (100, 1, 1000, 700, 300, 0.3), (101, 2, 1740, 1816, -76, -0.043678)]
+    assert by(jobs.top_stores_per_territory(spark, golden), "territory_id", "rank", "store_id", "revenue") == [
+        (-1, 1, -1, 1854), (1, 1, 200, 1000), (2, 1, 202, 1140), (2, 2, 201, 600)]
+    assert by(jobs.discount_cost_by_offer(spark, golden), "special_offer_id", "lines", "discounted_lines", "mismatched_lines",
+              "discount_given", "revenue", "profit") == [
+        (1, 4, 0, 0, 0, 2800, 950), (2, 3, 2, 1, 106, 1194, 258), (3, 1, 1, 0, 400, 600, -300)]
+    assert by(jobs.territory_mismatch_orders(spark, golden), "sales_order_id", "store_id", "header_territory_id",
+              "store_territory_id") == [(4, 202, 1, 2)]
+
+
+def test_slice_and_calendar(spark, golden):
+    assert by(jobs.slice_sales(spark, golden, "Bikes", 2012), "sales_order_detail_id", "product_name", "store_name", "territory_name") == [
+        (2, "Mountain B", "Beta", "France"), (3, "Road A", "Online", "Online")]
+    days = by(jobs.build_dim_date(spark, golden), "date_day", "year", "quarter", "month")
+    assert len(days) == 365 + 366 + 365
+    assert days[0] == (dt.date(2011, 1, 1), 2011, 1, 1) and days[-1] == (dt.date(2013, 12, 31), 2013, 4, 12)
+
+
+def test_list_prices_realised(spark, tmp_path):
+    """Product 1 has no list price in 2011, product 3 two of them on 2012-12-31."""
+    def prices(_):
+        return [dict(ProductID=1, StartDate=d("2012-01-01"), EndDate=None, ListPrice=Decimal(1250)),
+                dict(ProductID=3, StartDate=d("2012-01-01"), EndDate=d("2012-12-31"), ListPrice=Decimal(40)),
+                dict(ProductID=3, StartDate=d("2012-12-31"), EndDate=None, ListPrice=Decimal(50))]
+    root = variant(spark, tmp_path, list_price_history=prices)
+    assert by(jobs.price_realisation(spark, root), "product_id", "lines", "list_value", "invoiced_value", "realisation") == [
+        (1, 2, 2500, 1900, 0.76), (3, 1, 100, 54, 0.54)]
+
+
+def test_line_versions_and_totals(spark, tmp_path):
+    def change(rows):
+        for row, total in zip(rows, ("999.99", "1000", "1000"), strict=False):
+            row["LineTotal"] = Decimal(total)
+        return rows + [dict(rows[0], OrderQty=2, LineTotal=None, ModifiedDate=d("2024-09-01")), dict(rows[3])]
+    root = variant(spark, tmp_path, order_details=change)
+    latest = by(jobs.latest_line_versions(spark, root), "SalesOrderDetailID", "OrderQty")
+    assert latest == [(1, 2), (2, 2), (3, 1), (4, 10), (5, 1), (6, 12), (7, 1), (8, 2)]
+    assert by(jobs.line_total_mismatches(spark, root), "sales_order_detail_id", "line_total", "expected", "difference") == [
+        (2, 1000, 600, 400)]
+
+
+def test_products_bought_together(spark, golden):
+    """Orders {1}, {2}, {1, 3}, {1, 4} and {2, 3}: 1 and 3 meet less often than by chance."""
+    assert by(jobs.products_bought_together(spark, golden), "product_id", "rank", "companion_id", "shared_orders", "excess_orders", "lift") == [
+        (1, 1, 4, 1, 0.4, 1.666667), (2, 1, 3, 1, 0.2, 1.25), (3, 1, 2, 1, 0.2, 1.25), (4, 1, 1, 1, 0.4, 1.666667)]
+
+
+def test_demand_forecast(spark, golden):
+    """Nothing sold from February to April 2013, as a year earlier: last year's months predict the quarter up to July.
+
+    That quarter had products 2 and 3 in July, which a blend of 126/309 of the yearly mean fits best.
+    """
+    rows = {(r.product_id, r.order_year, r.order_month): (r.units, round(r.predicted_units, 6))
+            for r in jobs.forecast_product_demand(spark, golden).collect()}
+    assert len(rows) == 4 * 6
+    assert rows[2, 2013, 7] == (1, 2) and rows[3, 2013, 7] == (2, 0) and rows[4, 2013, 5] == (0, 0)
+    assert rows[1, 2013, 8] == (None, round(126 / 309 / 6, 6)) and rows[3, 2013, 10] == (None, round(126 / 309, 6))
+
+
+def test_only_rows_that_pass_are_published(spark, tmp_path):
+    def change(rows):
+        for row in rows:
+            row["LineTotal"] = Decimal(1)
+        rows[2]["LineTotal"] = None
+        rows[3]["UnitPriceDiscount"] = Decimal("1.5")
+        return rows + [dict(rows[0], ModifiedDate=d("2024-01-01")), dict(rows[1])]
+    root = variant(spark, tmp_path, order_details=change)
+    for _ in range(2):  # the second run replaces what the first one stored
+        assert by(jobs.publish_checked_fact(spark, root), "outcome", "rows", "net_revenue", "profit") == [
+            ("missing_value", 1, 1000, 400), ("out_of_range", 1, -150, -250), ("published", 6, 3294, 308),
+            ("repeat", 1, 600, -300), ("superseded", 1, 1000, 300)]
+    store = store_for(spark, "checked_fact", jobs.output_key(root))
+    assert by(store.read("checked_fact"), "sales_order_detail_id") == [(1,), (2,), (5,), (6,), (7,), (8,)]
+
+
+def test_later_costs_restate_earlier_sales(spark, tmp_path):
+    """The cost of 2013 also prices the sale of 2011, which no period covers."""
+    def dated(rows):
+        return [dict(r, ModifiedDate=d("2024-01-01" if r["StandardCost"] == 700 else "2013-01-01")) for r in rows]
+    root = variant(spark, tmp_path, cost_history=dated)
+    assert by(jobs.restate_product_costs(spark, root), "order_year", "product_id", "lines_before", "lines_after", "cost_before",
+              "cost_after", "profit_before", "profit_after") == [
+        (2011, 1, 1, 1, 600, 700, 400, 300), (2013, 1, 1, 1, 600, 700, 300, 200)]
+    stored, rebuilt = store_for(spark, "restated_fact", jobs.output_key(root)).read("fact_sales"), jobs.build_fact_sales(spark, root)
+    assert stored.exceptAll(rebuilt).count() == rebuilt.exceptAll(stored).count() == 0
+
+
 def test_shared_boundary_doubles_a_line(spark, tmp_path):
     def shift(rows):
         rows[1]["StartDate"] = d("2012-12-31")
