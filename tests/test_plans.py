@@ -1,7 +1,10 @@
 """The physical plans have the shape the design relies on."""
 
+import pytest
+
 from marginlens import jobs
 from marginlens.operators.temporal import JoinPlan
+from marginlens.plans import analytics, checked_fact
 from marginlens.plans.models import BuildOptions, StarSchema
 from marginlens.sources.raw import RawTables
 from tests.conftest import data
@@ -48,3 +51,15 @@ def test_year_slice_filter_reaches_the_header_scan(spark):
     plan = plan_text(jobs.slice_sales(spark, data("sf0.01")))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "OrderDate" in line]
     assert pushed
+
+
+@pytest.mark.parametrize("job", [jobs.monthly_revenue_yoy, jobs.quadrant_members, jobs.yearly_quadrants, jobs.margin_bridge_by_year,
+                                 jobs.check_pct_range, jobs.price_realisation, jobs.publish_checked_fact])
+def test_order_lines_are_read_once(spark, job, monkeypatch):
+    """Counts the scans of order lines in the plan that is run or, where a job stores its lines first, that it stores."""
+    stored = []
+    for module in (analytics, checked_fact):
+        monkeypatch.setattr(module, "saved", lambda df: stored.append(df) or df)
+    result = job(spark, data("sf0.001"))
+    plan = plan_text(stored[0] if stored else result)
+    assert len([line for line in plan.splitlines() if "Location" in line and "order_details" in line]) == 1
