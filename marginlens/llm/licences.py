@@ -28,59 +28,70 @@ HASHED_GRAMS = 1 << 13
 FALSE_ALARMS = 0.001
 MIN_SIMILARITY = 0.6
 
-# Common notices of each family, as their authors publish them.
+# Common notices of each family, as their authors publish them; the last is the short form that often stands alone.
 WORDINGS = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "Apache License 2.0",
     ],
     "mit": [
         "Released under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
         "files (the \"Software\"), to deal in the Software without restriction.",
+        "MIT License",
     ],
     "bsd": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met.",
         "Released under the BSD 3-Clause License.",
+        "BSD 3-Clause License",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation.",
         "Released under the GNU GPL v2 or later.",
+        "GNU General Public License",
     ],
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU Lesser General Public License",
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "Mozilla Public License 2.0",
     ],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "CC BY 4.0",
     ],
     "cc-by-sa": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
+        "CC BY-SA 4.0",
     ],
     "cc-by-nc": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
+        "CC BY-NC 4.0",
     ],
     "cc0": [
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
         "Released into the public domain under CC0 1.0 Universal.",
+        "CC0 1.0 Universal",
     ],
     "all-rights-reserved": [
         "Copyright 2024 the authors. All rights reserved.",
         "All rights reserved. No part of this publication may be reproduced or distributed without prior written permission.",
+        "All rights reserved.",
     ],
 }
 

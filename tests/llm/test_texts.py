@@ -86,3 +86,11 @@ def test_licences(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = scan_licences(docs, fit_licences(docs)).collect()
     assert {(r.doc_id, r.line, r.family) for r in found} == {(2000 + i, 1, family) for i, family in enumerate(WORDINGS)}
+
+
+def test_short_licence_forms_alone_on_a_line(spark):
+    docs = [(i, prose(60, i)) for i in range(300)]
+    docs += [(2000 + i, prose(30, i) + "\n" + texts[-1] + "\n" + prose(20)) for i, texts in enumerate(WORDINGS.values())]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = scan_licences(docs, fit_licences(docs)).collect()
+    assert {(r.doc_id, r.line, r.family) for r in found} == {(2000 + i, 1, family) for i, family in enumerate(WORDINGS)}
