@@ -470,18 +470,22 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
     """Apply the raw order lines as a change feed to a stored fact; returns the stored fact.
 
     The feed is replayed in batches by modification year, newest first, so
-    older versions arrive after newer ones and must not win.
+    older versions arrive after newer ones and must not win. Lines without a
+    modification date are a batch of their own.
     """
     star = star_schema(spark, root)
     store = ST.store_for(spark, "merged_fact", output_key(root))
     pricer = S.LinePricer(star)
     raw = star.raw.order_details
-    first, last = raw.agg(F.year(F.min("ModifiedDate")), F.year(F.max("ModifiedDate"))).first()
+    modified = F.col("ModifiedDate")
+    first, last, undated = raw.agg(F.year(F.min(modified)), F.year(F.max(modified)), F.count_if(modified.isNull())).first()
     try:
         for year in range(last, first - 1, -1) if first is not None else []:
             # A range of dates lets the scan skip files of other years.
             begin, end = (F.make_timestamp_ntz(*[F.lit(x) for x in (y, 1, 1, 0, 0, 0)]) for y in (year, year + 1))
-            MG.merge_line_updates(pricer, store, raw.where((F.col("ModifiedDate") >= begin) & (F.col("ModifiedDate") < end)))
+            MG.merge_line_updates(pricer, store, raw.where((modified >= begin) & (modified < end)))
+        if undated:
+            MG.merge_line_updates(pricer, store, raw.where(modified.isNull()))
     finally:
         pricer.close()
     return MG.stored_fact(store)

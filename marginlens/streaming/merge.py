@@ -3,7 +3,7 @@
 A batch of raw line versions is reduced to its latest version per id, priced and
 appended as a part of its own, so a batch writes in proportion to its own size.
 Readers take, for each id, the rows of the newest version, and of equal versions
-those of the latest batch; replaying a batch therefore changes nothing.
+those of the latest batch (a version without a date is older than any other); replaying a batch therefore changes nothing.
 ``compact_fact`` rewrites the parts as one, without the rows no reader sees.
 """
 
@@ -38,7 +38,7 @@ def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame,
 def _current_rows(store: TableStore, dataset: str) -> DataFrame:
     newest = F.max(F.struct(VERSION, RUN)).over(Window.partitionBy(LINE))
     return store.read(dataset).withColumn("_newest", newest).where(
-        (F.col("_newest")[VERSION] == F.col(VERSION)) & (F.col("_newest")[RUN] == F.col(RUN))).drop("_newest")
+        F.col("_newest")[VERSION].eqNullSafe(F.col(VERSION)) & (F.col("_newest")[RUN] == F.col(RUN))).drop("_newest")
 
 
 def stored_fact(store: TableStore, dataset: str = DATASET) -> DataFrame:

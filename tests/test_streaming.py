@@ -1,7 +1,10 @@
 """Streams and merges end exactly where the batch builds are, and restarts change nothing."""
 
+import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from marginlens import jobs
 from marginlens.streaming import order_lines as S
 from marginlens.streaming.merge import MERGED_FACT_SQL, compact_fact, merge_line_updates, stored_fact
@@ -34,6 +37,18 @@ def test_merge_keeps_latest_version_per_line(spark):
     assert_matches_sql(jobs.merge_order_line_updates(spark, root), MERGED_FACT_SQL, root)
 
 
+def test_merge_keeps_lines_without_a_modification_date(spark, tmp_path):
+    root = str(tmp_path / "raw")
+    shutil.copytree(data("sf0.001"), root, copy_function=shutil.copyfile)
+    os.chmod(root, 0o755)
+    lines = spark.read.parquet(f"{data('sf0.001')}/order_details.parquet")
+    undated = F.when(F.col("SalesOrderDetailID") % 10 != 0, F.col("ModifiedDate"))
+    lines.withColumn("ModifiedDate", undated).coalesce(1).write.parquet(str(tmp_path / "lines"))
+    part, = (tmp_path / "lines").glob("*.parquet")
+    shutil.copyfile(part, f"{root}/order_details.parquet")
+    assert_matches_sql(jobs.merge_order_line_updates(spark, root), MERGED_FACT_SQL, root)
+
+
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     root = data("sf0.001")
     star = jobs.star_schema(spark, root)
