@@ -1,26 +1,27 @@
 """Licence notices in documents: a trained classifier proposes, known wordings confirm.
 
-Documents are cut into lines and long lines into overlapping pieces. A logistic
-regression over hashed words and word pairs tells for each piece how likely it is
-a licence notice. Pieces below a probability calibrated on prose held out from
-training are of unknown kind. A second regression names the family of the others,
-which are then compared with the known wordings of that family.
+Documents are cut into paragraphs and these, their lines joined, into overlapping
+pieces. A logistic regression over hashed words and word pairs tells for each piece
+how likely its most notice-like run of words is a licence notice, so text around a
+notice does not hide it. Pieces below a probability calibrated on prose held out
+from training are of unknown kind. A second regression names the family of the
+others, for that run and for each line alone, which are then compared with the
+known wordings of that family.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm.labelled import bounded_sample
 
 PIECE_WORDS, PIECE_STEP = 40, 25
-# Documents whose lines stand for ordinary prose while training.
+# Documents whose text stands for ordinary prose while training.
 PROSE_DOCUMENTS = 400
 PROSE_PIECES = 4_000
 HASHED_GRAMS = 1 << 13
@@ -107,17 +108,28 @@ class LicenceModel:
     vectors: CountVectorizerModel
     families: LogisticRegressionModel
 
-    def probability(self, words: Column) -> Column:
-        """Probability that a piece with these words is a notice, in one pass over the words."""
+    def best_run(self, words: Column) -> Column:
+        """(score, first, size): the run of words most like a notice, its log-odds and place from 1, in one pass."""
         table = F.split(F.lit(",".join(f"{w:.6g}" for w in self.weights)), ",").cast("array<double>")
-        start = F.struct(F.lit(self.constant).alias("total"), F.lit(0).cast("long").alias("last"))
+        none = F.struct(F.lit(float("-inf")).alias("score"), F.lit(1).alias("first"), F.lit(0).alias("size"))
+        start = F.struct(none.alias("best"), none.alias("run"), F.lit(0).cast("long").alias("last"))
 
-        def add(state: Column, word: Column) -> Column:
-            own = F.xxhash64(word)
-            weight = F.get(table, _bucket(own)) + F.get(table, _bucket(F.xxhash64(state["last"], own)))
-            return F.struct((state["total"] + weight).alias("total"), own.alias("last"))
+        def add(state: Column, own: Column) -> Column:
+            run = state["run"]
+            goes_on = run["score"] > 0
+            before = F.when(goes_on, state["last"]).otherwise(F.lit(0).cast("long"))
+            weight = F.get(table, _bucket(own)) + F.get(table, _bucket(F.xxhash64(before, own)))
+            longer = F.struct((F.greatest(run["score"], F.lit(0.0)) + weight).alias("score"),
+                              F.when(goes_on, run["first"]).otherwise(run["first"] + run["size"]).alias("first"),
+                              F.when(goes_on, run["size"] + 1).otherwise(1).alias("size"))
+            return F.struct(F.greatest(state["best"], run).alias("best"), longer.alias("run"), own.alias("last"))
 
-        return 1 / (1 + F.exp(-F.aggregate(words, start, add, lambda state: state["total"])))
+        hashes = F.transform(words, lambda w: F.xxhash64(w))
+        return F.aggregate(hashes, start, add, lambda state: F.greatest(state["best"], state["run"]))
+
+    def probability(self, run: Column) -> Column:
+        """Probability that a run found by ``best_run`` is a notice."""
+        return 1 / (1 + F.exp(-(run["score"] + self.constant)))
 
 
 def _bucket(value: Column) -> Column:
@@ -136,6 +148,12 @@ def _grams(words: Column) -> Column:
     return F.transform(F.concat(own, F.zip_with(before, own, lambda a, b: F.xxhash64(a, b))), _bucket)
 
 
+def _triples(words: Column) -> Column:
+    """Every three words in a row; a shorter text is one run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - 2))
+    return F.transform(starts, lambda at: F.array_join(F.slice(words, at, 3), " "))
+
+
 def _pieces(words: Column, size: int, step: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - (size - step)), F.lit(step))
     return F.transform(starts, lambda at: F.slice(words, at, size))
@@ -147,67 +165,99 @@ def _wordings(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", _words(F.col("text")))
 
 
-def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc_id, line, words): the lines that have words, numbered from 0, long ones as several pieces."""
+def _text_pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(doc_id, content, at, words, lines): overlapping pieces of each text that has words, its lines joined.
+
+    ``content`` tells texts with the same id apart, ``at`` is the number of words before
+    the piece and ``lines`` has the line of each word, from 0.
+    """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text, r"\r?\n|\r")).alias("line", "text"))
-    return lines.select("doc_id", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 0).select(
-        "doc_id", "line", F.explode(_pieces(F.col("words"), PIECE_WORDS, PIECE_STEP)).alias("words"))
+    lines = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("content"),
+                        F.transform(F.split(text, r"\r?\n|\r"), _words).alias("by_line"))
+    joined = lines.select("doc_id", "content", F.flatten("by_line").alias("words"), F.flatten(
+        F.transform("by_line", lambda words, line: F.array_repeat(line, F.size(words)))).alias("lines")).where(F.size("words") > 0)
+    pieces = F.arrays_zip(_pieces(F.col("words"), PIECE_WORDS, PIECE_STEP).alias("words"),
+                          _pieces(F.col("lines"), PIECE_WORDS, PIECE_STEP).alias("lines"))
+    return joined.select("doc_id", "content", F.posexplode(pieces).alias("number", "piece")).select(
+        "doc_id", "content", (F.col("number") * PIECE_STEP).alias("at"), "piece.words", "piece.lines")
+
+
+def _parts(least_gap: int) -> Column:
+    """(start, words): a piece cut where the line number grows by ``least_gap``: 1 gives lines, 2 paragraphs."""
+    size = F.size("words")
+    starts = F.filter(F.sequence(F.lit(1), size), lambda at: (at == 1) | (
+        F.get("lines", at - 1) - F.get("lines", at - 2) >= least_gap))
+    return F.transform(starts, lambda at, i: F.struct(at.alias("start"), F.slice(
+        F.col("words"), at, F.coalesce(F.get(starts, i + 1), size + 1) - at).alias("words")))
 
 
 def fit_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  prose_documents: int = PROSE_DOCUMENTS) -> LicenceModel:
-    """Train on the known wordings, whole and in parts, against lines of about ``prose_documents`` documents."""
+    """Train on the known wordings, whole and in parts, against the text of about ``prose_documents`` documents."""
     spark = docs.sparkSession
     family = F.array_position(F.lit(list(WORDINGS)), F.col("family")) - 1
     known = _wordings(spark).select(F.lit(1.0).alias("notice"), family.cast("double").alias("family"), F.explode(
         F.concat(F.array("words"), _pieces(F.col("words"), 12, 4))).alias("words"))
     legal = F.exists("words", lambda w: w.isin("license", "licence", "licensed", "copyright", "copyrighted", "gnu", "rights", "cc"))
-    prose = _lines(bounded_sample(docs, id_column, prose_documents), id_column, text_column).where(~legal)
+    prose = _text_pieces(bounded_sample(docs, id_column, prose_documents), id_column, text_column).where(~legal)
+    # Notices without those words are no prose either.
+    known_triples = F.broadcast(_wordings(spark).agg(F.flatten(F.collect_list(_triples(F.col("words")))).alias("known")))
+    prose = prose.crossJoin(known_triples).where(~F.arrays_overlap(_triples(F.col("words")), "known"))
     prose = prose.orderBy(F.xxhash64("words")).limit(PROSE_PIECES).select(
         F.lit(0.0).alias("notice"), F.lit(None).cast("double").alias("family"), "words")
     tokens = _grams(F.col("words")).cast("array<string>")
     vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(HASHED_GRAMS)], "tokens", "features", minTF=0, binary=False)
     rows = vectors.transform(known.union(prose).select(
-        "notice", "family", tokens.alias("tokens"), F.pmod(F.xxhash64("words"), F.lit(4)).alias("part"),
+        "notice", "family", "words", tokens.alias("tokens"), F.pmod(F.xxhash64("words"), F.lit(4)).alias("part"),
         F.when(F.col("notice") == 1, 10.0).otherwise(1.0).alias("weight"))).coalesce(1).persist()
     try:
         settings = {"maxIter": 25, "regParam": 0.001, "standardization": False, "featuresCol": "features"}
         notice = LogisticRegression(labelCol="notice", weightCol="weight", **settings).fit(rows.where("notice = 1 or part > 0"))
         families = LogisticRegression(labelCol="family", family="multinomial", **settings).fit(rows.where("notice = 1"))
-        held_out = notice.transform(rows.where("notice = 0 and part = 0"))
-        alarms = held_out.select(vector_to_array("probability")[1].alias("p")).approxQuantile("p", [1 - FALSE_ALARMS], 0.0)
+        model = LicenceModel(tuple(notice.coefficients), notice.intercept, 0.5, vectors, families)
+        held_out = rows.where("notice = 0 and part = 0").select(model.probability(model.best_run(F.col("words"))).alias("p"))
+        alarms = held_out.approxQuantile("p", [1 - FALSE_ALARMS], 0.0)
     finally:
         rows.unpersist()
-    return LicenceModel(tuple(notice.coefficients), notice.intercept, max(0.5, *alarms) if alarms else 0.5, vectors, families)
+    return replace(model, sure_from=max(0.5, *alarms) if alarms else 0.5)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id", text_column: str = "text",
                   min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Licence notices found in the whole text of every document.
 
-    Returns one row per line that holds a notice: doc_id, line (from 0), family,
+    Returns one row per line in which a notice begins: doc_id, line (from 0), family,
     probability, wording (number of the closest one in ``WORDINGS``) and similarity
-    (share of its word triples found in the line). A line with notices of several
-    families has a row for each. Documents without a notice, among them NULL and
-    empty texts, have no row.
+    (share of its word triples found). A notice may go on over several lines. A line
+    with notices of several families has a row for each. Documents without a notice,
+    among them NULL and empty texts, have no row.
     """
     spark = docs.sparkSession
-    pieces = _lines(docs, id_column, text_column).withColumn("notice", model.probability(F.col("words")))
-    sure = pieces.where(F.col("notice") >= model.sure_from).withColumn("tokens", _grams(F.col("words")).cast("array<string>"))
-    named = model.families.transform(model.vectors.transform(sure)).select(
-        "doc_id", "line", "words", F.col("notice").alias("probability"),
+    pieces = _text_pieces(docs, id_column, text_column).withColumn("run", model.best_run(F.col("words")))
+    sure = pieces.where(model.probability(F.col("run")) >= model.sure_from)
+    # Neighbouring notices can be of different families, so every line and paragraph of a piece is judged alone too.
+    parts = sure.select("doc_id", "content", "at", "lines", F.explode(F.array_union(_parts(1), _parts(2))).alias("part")).select(
+        "doc_id", "content", "at", "lines", "part.start", "part.words").withColumn("run", model.best_run(F.col("words")))
+    parts = parts.withColumn("notice", model.probability(F.col("run"))).where(F.col("notice") >= model.sure_from)
+    run = F.slice("words", F.col("run.first"), F.col("run.size"))
+    named = model.families.transform(model.vectors.transform(parts.withColumn("tokens", _grams(run).cast("array<string>")))).select(
+        "doc_id", "content", "at", "lines", "start", "words", F.col("notice").alias("probability"),
         F.element_at(F.lit(list(WORDINGS)), F.col("prediction").cast("int") + 1).alias("family"))
 
-    def triples(words: str) -> Column:
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - 2)),
-                                            lambda at: F.array_join(F.slice(words, at, 3), " ")))
-
     # One row per known wording.
-    known = F.broadcast(_wordings(spark).select("family", "wording", triples("words").alias("expected")))
-    compared = named.withColumn("found", triples("words")).join(known, "family").withColumn(
-        "similarity", F.size(F.array_intersect("found", "expected")) / F.size("expected"))
-    closest = F.max(F.struct("similarity", (-F.col("wording")).alias("earlier"), "probability")).alias("best")
-    return compared.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "line", "family").agg(closest).select(
-        "doc_id", "line", "family", F.col("best.probability").alias("probability"), (-F.col("best.earlier")).alias("wording"),
-        F.col("best.similarity").alias("similarity"))
+    known = F.broadcast(_wordings(spark).select("family", "wording", F.array_distinct(_triples(F.col("words"))).alias("expected")))
+    compared = named.withColumn("found", _triples(F.col("words"))).join(known, "family").withColumn(
+        "shared", F.size(F.array_intersect("found", "expected"))).withColumn("similarity", F.col("shared") / F.size("expected"))
+    places = F.filter(F.sequence(F.lit(0), F.size("found") - 1), lambda i: F.array_contains("expected", F.get("found", i)))
+    before = F.col("at") + F.col("start")
+    notices = compared.where(F.col("similarity") >= min_similarity).withColumn("places", places).select("doc_id", "content", F.struct(
+        "shared", "similarity", (-F.col("wording")).alias("earlier"), "probability", "family",
+        F.get("lines", F.col("start") - 1 + F.get("places", F.lit(0))).alias("line"),
+        (before + F.array_min("places")).alias("first"), (before + F.array_max("places") + 2).alias("last")).alias("notice"))
+    # The same words can match in several pieces, parts and wordings: the match with most of them counts.
+    matches = notices.groupBy("doc_id", "content").agg(F.collect_set("notice").alias("all"))
+    fullest = F.filter("all", lambda one: ~F.exists("all", lambda other: (other > one) & (
+        other["first"] <= one["last"]) & (one["first"] <= other["last"])))
+    return matches.select("doc_id", F.explode(fullest).alias("notice")).groupBy("doc_id", "notice.line", "notice.family").agg(
+        F.max("notice").alias("best")).select("doc_id", "line", "family", "best.probability", (-F.col("best.earlier")).alias("wording"),
+                                              "best.similarity")

@@ -1,5 +1,7 @@
 """Text operators on rows invented for the tests."""
 
+import textwrap
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -94,3 +96,19 @@ def test_short_licence_forms_alone_on_a_line(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = scan_licences(docs, fit_licences(docs)).collect()
     assert {(r.doc_id, r.line, r.family) for r in found} == {(2000 + i, 1, family) for i, family in enumerate(WORDINGS)}
+
+
+def test_licences_wrapped_over_lines(spark):
+    docs, expected = [(i, prose(60, i)) for i in range(300)], set()
+    for family, texts in WORDINGS.items():
+        for text in texts:
+            for width in (30, 72):
+                lines = textwrap.wrap(text, width)
+                for before, after in (("\n\n", "\n\n"), ("\n", "\n")):
+                    docs.append((len(docs), prose(30, len(docs)) + before + "\n".join(lines) + after + prose(20)))
+                    expected.add((docs[-1][0], len(before), family))
+    docs.append((len(docs), "Released under the MIT License.\nAll rights reserved.\n\nLicensed under\nCC BY 4.0."))
+    expected |= {(docs[-1][0], 0, "mit"), (docs[-1][0], 1, "all-rights-reserved"), (docs[-1][0], 3, "cc-by")}
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = scan_licences(docs, fit_licences(docs)).collect()
+    assert {(r.doc_id, r.line, r.family) for r in found} == expected
