@@ -1,14 +1,11 @@
 """Passages of benchmark items inside documents.
 
-Every run of as many words as an item has gets a SimHash fingerprint over its
-word pairs. A fingerprint within ``RADIUS`` bits of an item's agrees with it, up
-to ``RADIUS // BLOCKS`` bits, in at least one of ``BLOCKS`` equal blocks, so an
-index of the items by block misses none of them. Candidates are then compared
-exactly by the weight of the item's word n-grams that the document holds there.
-
-Window sizes form a ladder, so items of similar length share the windows of a
-document. An item has two fingerprints of the largest size that fits, one from
-its start and one up to its end; a changed word often lies in only one of them.
+A passage matches an item by the weight of the item's word n-grams that it holds.
+One that reaches the least similarity lacks at most the rest of the weight, so it
+holds at least one of any n-grams that together weigh more than that rest. Each
+item is indexed by its rarest n-grams up to that weight, and every n-gram of a
+document is looked up: no passage that would match is missed, however it was
+edited. The places found are then compared exactly.
 """
 
 from __future__ import annotations
@@ -16,7 +13,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,74 +25,32 @@ from marginlens.operators.joins import broadcast_if_small
 MIN_SIMILARITY = 0.8
 # Shorter items are phrases that clean text holds too.
 MIN_ITEM_WORDS = 8
-RADIUS = 7
-BLOCKS = 4
-LADDER_STEP = 1.4
-# The sum of each bit over a window has to fit into one byte.
-MAX_WINDOW = 255
 ITEMS_PER_PASS = 10_000
 BYTES_PER_PASS = 32 << 20
 BROADCAST_IDS = 2_000_000
-_CHUNK_WORDS = 8192
+_CHUNK_WORDS = 1 << 18
+_FILTER_BITS = 22
 
 
-def window_size(n_words: int) -> int:
-    """Largest window of the ladder that fits into ``n_words`` words."""
-    size = MIN_ITEM_WORDS
-    while math.ceil(size * LADDER_STEP) <= min(n_words, MAX_WINDOW):
-        size = math.ceil(size * LADDER_STEP)
-    return size
+class GramIndex:
+    """(item, offset) of indexed n-grams by their hash."""
 
+    def __init__(self, entries: list[tuple[int, int, int]]) -> None:
+        grams = np.array([gram for gram, _, _ in entries], dtype=np.uint64)
+        order = np.argsort(grams, kind="stable")
+        self.grams = grams[order]
+        self.places = np.array([place for _, *place in entries], dtype=np.int64).reshape(-1, 2)[order]
+        # Most n-grams of a document are in no item; one look at a small table rules them out.
+        self.present = np.zeros(1 << _FILTER_BITS, dtype=bool)
+        self.present[grams >> np.uint64(64 - _FILTER_BITS)] = True
 
-def bit_sums(words: np.ndarray) -> np.ndarray:
-    """Running sums of every bit over the word pairs, eight to a number.
-
-    A window's sums stay below 256, so the difference of two running totals holds
-    them exactly, one per byte, even after the totals have wrapped.
-    """
-    pairs = W.shingles(words, 2) if len(words) > 1 else np.zeros(0, np.uint64)
-    bits = np.unpackbits(pairs.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    sums = np.zeros((len(pairs) + 1, 8), dtype=np.uint64)
-    np.cumsum(bits, axis=0, out=sums[1:])
-    return sums
-
-
-def window_fingerprints(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the word pairs in every run of ``size`` words, from their ``bit_sums``."""
-    if len(sums) < size:
-        return np.zeros(0, np.uint64)
-    window = (sums[size - 1:] - sums[:len(sums) - size + 1]).view(np.uint8)
-    return np.packbits((window > (size - 1) // 2).ravel()).view(np.uint64)
-
-
-class BlockIndex:
-    """Fingerprints by the value of each 16-bit block, with all values up to the tolerated number of changed bits."""
-
-    def __init__(self, prints: np.ndarray) -> None:
-        self.prints = prints
-        flips = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1)
-                          for bits in combinations(range(16), n)], dtype=np.uint16)
-        self.blocks = []
-        for values in prints.view(np.uint16).reshape(-1, BLOCKS).T:
-            keys = (values[:, None] ^ flips).ravel()
-            order = np.argsort(keys, kind="stable")
-            counts = np.bincount(keys, minlength=1 << 16)
-            self.blocks.append((counts > 0, np.cumsum(counts) - counts, counts, order // len(flips)))
-
-    def within_radius(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (query, indexed) pairs of positions at most ``RADIUS`` bits apart, some more than once."""
-        found = []
-        parts = queries.view(np.uint16).reshape(-1, BLOCKS)
-        for i, (present, starts, counts, owners) in enumerate(self.blocks):
-            query = np.flatnonzero(present[parts[:, i]])
-            values = parts[query, i]
-            count = counts[values]
-            query = np.repeat(query, count)
-            place = np.arange(len(query)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(starts[values], count)
-            owner = owners[place]
-            near = np.bitwise_count(queries[query] ^ self.prints[owner]) <= RADIUS
-            found.append((query[near], owner[near]))
-        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position in ``grams`` and (item, offset) of every indexed n-gram found."""
+        at = np.flatnonzero(self.present[grams >> np.uint64(64 - _FILTER_BITS)])
+        first = np.searchsorted(self.grams, grams[at])
+        count = np.searchsorted(self.grams, grams[at], "right") - first
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
+        return np.repeat(at, count), self.places[place]
 
 
 class ItemSearch:
@@ -109,47 +63,49 @@ class ItemSearch:
         texts = [(item, found) for item, found in texts if len(found) >= MIN_ITEM_WORDS]
         self.items = [item for item, _ in texts]
         self.lengths = [len(found) for _, found in texts]
-        grams = [np.unique(W.shingles(found)) for _, found in texts]
+        grams = [[int(g) for g in W.shingles(found)] for _, found in texts]
         # An n-gram that many items share, such as the stem of a question, says little about any of them.
-        shared = Counter(int(g) for own in grams for g in own)
-        self.weights = [{int(g): 1 / shared[int(g)] for g in own} for own in grams]
-        by_size: dict[int, list[tuple[int, int, np.uint64]]] = {}
-        for i, (_, found) in enumerate(texts):
-            size = window_size(len(found))
-            prints = window_fingerprints(bit_sums(found), size)
-            by_size.setdefault(size, []).extend({(i, offset, prints[offset]) for offset in (0, len(found) - size)})
-        self.sizes = {size: ([(i, offset) for i, offset, _ in own], BlockIndex(np.array([p for _, _, p in own], np.uint64)))
-                      for size, own in by_size.items()}
+        shared = Counter(g for own in grams for g in set(own))
+        self.weights = [{g: 1 / shared[g] for g in own} for own in grams]
+        self.totals = [sum(own.values()) for own in self.weights]
+        entries = []
+        for i, own in enumerate(grams):
+            chosen, weight = set(), 0.0
+            for gram in sorted(self.weights[i], key=shared.__getitem__):
+                if weight > (1 - min_similarity) * self.totals[i] * (1 + 1e-9):
+                    break
+                chosen.add(gram)
+                weight += self.weights[i][gram]
+            entries += [(gram, i, offset) for offset, gram in enumerate(own) if gram in chosen]
+        self.index = GramIndex(entries)
 
     def similarity(self, item: int, words: np.ndarray, start: int) -> float:
-        """Weight of the item's n-grams found in the words at ``start``, with room for two added words on each side."""
+        """Weight of the item's n-grams found in the words at ``start``, with room on each side for as many added words as can match."""
         weights = self.weights[item]
-        there = np.unique(W.shingles(words[max(start - 2, 0):start + self.lengths[item] + 2]))
-        return sum(weights.get(int(g), 0) for g in there) / sum(weights.values())
+        # A word added between two others breaks one n-gram less than an n-gram has words.
+        room = max(2, math.ceil((1 - self.least) * len(weights) / (W.SHINGLE_WORDS - 1)))
+        there = np.unique(W.shingles(words[max(start - room, 0):start + self.lengths[item] + room]))
+        return sum(weights.get(int(g), 0) for g in there) / self.totals[item]
 
     def matches(self, hashes: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """Best (similarity, first word) for each (document, item) over a batch of documents' words."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        seen: set[tuple[int, int]] = set()
-        longest = max(self.sizes, default=0)
-        for begin in range(0, len(hashes) if self.sizes else 0, _CHUNK_WORDS):
-            chunk = hashes[begin:begin + _CHUNK_WORDS + longest - 1]
-            sums = bit_sums(chunk)
-            for size, (owners, index) in self.sizes.items():
-                prints = window_fingerprints(sums, size)[:_CHUNK_WORDS]
-                for at, owner in zip(*index.within_radius(prints), strict=True):
-                    item, offset = owners[owner]
-                    at = begin + int(at)
-                    doc = int(np.searchsorted(starts, at, "right")) - 1
-                    if at + size > starts[doc + 1] or (item, at - offset) in seen:
-                        continue
-                    seen.add((item, at - offset))
-                    own = hashes[starts[doc]:starts[doc + 1]]
-                    first = max(at - offset - int(starts[doc]), 0)
-                    found = self.similarity(item, own, first)
-                    known, known_first = best.get((doc, item), (0.0, 0))
-                    if found >= self.least and (found, known_first) > (known, first):
-                        best[doc, item] = (found, first)
+        seen: set[tuple[int, int, int]] = set()
+        for begin in range(0, len(hashes) if self.items else 0, _CHUNK_WORDS):
+            found_at, places = self.index.find(W.shingles(hashes[begin:begin + _CHUNK_WORDS + W.SHINGLE_WORDS - 1]))
+            found_at += begin
+            docs = np.searchsorted(starts, found_at, "right") - 1
+            inside = found_at + W.SHINGLE_WORDS <= starts[docs + 1]
+            for at, doc, (item, offset) in zip(found_at[inside].tolist(), docs[inside].tolist(), places[inside].tolist(), strict=True):
+                if (doc, item, at - offset) in seen:
+                    continue
+                seen.add((doc, item, at - offset))
+                own = hashes[starts[doc]:starts[doc + 1]]
+                first = max(at - offset - int(starts[doc]), 0)
+                found = self.similarity(item, own, first)
+                known, known_first = best.get((doc, item), (0.0, 0))
+                if found >= self.least - 1e-9 and (found, known_first) > (known, first):
+                    best[doc, item] = (found, first)
         return best
 
 

@@ -33,6 +33,23 @@ def test_benchmark_passages_are_found_whole_and_edited(spark):
     assert benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_passages_edited_up_to_the_threshold_are_found(spark):
+    items, docs = [], []
+    for size in range(12, 260, 3):
+        words = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        # A changed word inside breaks five of the item's five-word runs; a fifth of them may break.
+        changes = (size - 4) // 25
+        for shift in range(4):
+            edited = list(words)
+            for n in range(changes):
+                edited[(n + 1) * size // (changes + 1) - shift] = "changed"
+            docs.append((size, prose(50, size) + " " + " ".join(edited) + " " + prose(50, shift)))
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((size, size) for size, _ in docs)
+
+
 # Control strings of several templates, whole and cut, in texts made up for the test.
 CONTROLS = ["</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<|turn|>", "<|end|>\n", "\\", "<", "[", "|", "\n", "<\\|", "ok"]
 
