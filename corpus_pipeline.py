@@ -3,7 +3,8 @@
 Toxic documents go, one document of each group of near copies stays, documents
 that hold benchmark passages go, the rest is mixed from its sources by weight, and
 every row gets its shard. Each stage is written as Parquet and read again, so a
-stage that fails can be repeated from the one before it.
+stage that fails can be repeated from the one before it. Document ids may be NULL
+or repeated, so each stage decides by a key of its own for every row.
 """
 
 from __future__ import annotations
@@ -21,31 +22,42 @@ from marginlens.llm.toxicity import score_toxicity
 from marginlens.operators.joins import broadcast_if_small
 
 BROADCAST_IDS = 2_000_000
+KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``docs`` with a unique number for each row, stored so that it stays the same for every later step."""
+    return scratch.store(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``rejected``."""
-    small, _ = broadcast_if_small(rejected.select("doc_id").distinct(), BROADCAST_IDS)
-    return docs.join(small, "doc_id", "left_anti").select(docs.columns)
+    """Rows whose key is not in ``rejected``, without the key."""
+    small, _ = broadcast_if_small(rejected.select(KEY).distinct(), BROADCAST_IDS)
+    return docs.join(small, KEY, "left_anti").select(docs.columns).drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
     scratch = Scratch(spark, "toxicity")
-    scores = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir))
-    return _without(docs, scratch.store(scores.where("is_toxic").select("doc_id"), "rejected"))
+    docs = _keyed(docs, scratch)
+    scores = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir), KEY)
+    return _without(docs, scratch.store(scores.where("is_toxic").select(KEY), "rejected"))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-equal texts."""
     scratch = Scratch(spark, "copies")
-    return _without(docs, scratch.store(ngram_join(docs, scratch).where("not kept").select("doc_id"), "rejected"))
+    docs = _keyed(docs, scratch)
+    copies = ngram_join(docs, scratch, KEY).where("not kept").select(F.col("doc_id").alias(KEY))
+    return _without(docs, scratch.store(copies, "rejected"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without_passages(docs, Scratch(spark, "passages").store(benchmark_passages(docs, benchmark), "found"))
+    scratch = Scratch(spark, "passages")
+    docs = _keyed(docs, scratch)
+    return without_passages(docs, scratch.store(benchmark_passages(docs, benchmark, KEY), "found"), KEY).drop(KEY)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +66,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A document that the mix takes in part is there if more than half of it is taken;
     one without words stays once.
     """
-    taken = words_taken(mix_sources(docs, Scratch(spark, "mix")))
+    scratch = Scratch(spark, "mix")
+    columns, docs = docs.columns, _keyed(docs, scratch)
+    taken = words_taken(mix_sources(docs, scratch, row_column=KEY))
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    counts = taken.select("doc_id", times.alias("_times")).where("_times > 0")
-    return docs.join(counts, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    counts = taken.select(F.col("row_id").alias(KEY), times.alias("_times")).where("_times > 0")
+    return docs.join(counts, KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,10 +83,11 @@ def _running(df: DataFrame, group: str, part: str, order: list[str], value: Colu
 
 def mix_sources(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
-                max_repeats: int = MAX_REPEATS, seed: int = 11) -> Mix:
+                max_repeats: int = MAX_REPEATS, seed: int = 11, row_column: str | None = None) -> Mix:
     """Plan a mix that takes ``total_share`` of all words, split over the sources by weight.
 
-    ``documents`` has one row per row of ``docs``: row_id, doc_id, size (words),
+    ``documents`` has one row per row of ``docs``: row_id (``row_column``, a unique
+    number, if given), doc_id, size (words),
     source, source_size, target (words to take from its source). ``segments`` has
     the words taken: row_id, slot (position in the mix), first_word and n_words
     within the document. Each source's segments add up to its target, rounded
@@ -97,9 +98,10 @@ def mix_sources(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", te
     """
     spark = docs.sparkSession
     sized = docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).cast("string").alias("source"),
-                        count_words(F.col(text_column)).alias("size"))
+                        count_words(F.col(text_column)).alias("size"),
+                        (F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row_id"))
     # Stored, so that the row numbers stay the same for every later step.
-    sized = scratch.store(sized.withColumn("row_id", F.monotonically_increasing_id()), "sized")
+    sized = scratch.store(sized, "sized")
     sources = scratch.store(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights,
                                            total_share, max_repeats), "sources")
     n_sources, total = sources.agg(F.count("*"), F.coalesce(F.sum(F.floor("target")), F.lit(0))).first()

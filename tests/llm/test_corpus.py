@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marginlens.llm import jobs
 from marginlens.llm.mixing import mix_sources, source_targets, words_taken
 from marginlens.llm.sharding import SHARDS, assign_shards, lookup_table
@@ -33,6 +34,24 @@ def test_odd_texts_get_scores(spark):
     assert jobs.toxic_documents(spark, data("odd")).where("toxic between 0 and 1").count() == 1000
 
 
+def test_pipeline_stages_with_null_and_repeated_ids(spark):
+    root = data("sf0.001")
+    item = spark.read.parquet(f"{root}/benchmark.parquet").first()["text"]
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+
+    def after(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        return Counter((r.doc_id, r.text) for r in stage(spark, docs, root).collect())
+
+    rows = [(1, a, "s"), (1, a, "s"), (1, b, "s"), (None, c, "s"), (None, c, "s"), (None, d, "s")]
+    assert after(corpus_pipeline.keep_one_of_copies, rows) == Counter([(1, a), (1, b), (None, c), (None, d)])
+    rows = [(1, item, "s"), (1, a, "s"), (None, item, "s"), (None, b, "s")]
+    assert after(corpus_pipeline.drop_benchmark_passages, rows) == Counter([(1, a), (None, b)])
+    rows = [(1, "", "s"), (1, "", "s"), (None, "", "s"), (None, None, "s"), (2, a, "s")]
+    mixed = after(corpus_pipeline.mix_by_source, rows)
+    assert (mixed[1, ""], mixed[None, ""], mixed[None, None]) == (2, 1, 1)
+
+
 def test_targets_share_the_excess(spark):
     sizes = {"a": 100, "b": 10, "c": 1000, None: 50}
     got = {r.source: r.target for r in source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
