@@ -16,6 +16,7 @@ from marginlens.llm.embedding_links import embedding_links
 from marginlens.llm.html_text import extract_main_text
 from marginlens.llm.labelled import bounded_sample
 from marginlens.llm.licences import fit_licences, scan_licences
+from marginlens.llm.manifest import as_hex, fold_proof, merkle_manifest, proof_digest, row_digest
 from marginlens.llm.mixing import mix_sources, words_taken
 from marginlens.llm.ngram_join import ngram_join
 from marginlens.llm.quality import TRAIN_ROWS as QUALITY_ROWS
@@ -96,3 +97,20 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of every document."""
     mix = mix_sources(_table(spark, root, "documents"), Scratch(spark, "mix"))
     return words_taken(mix).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle digests of all documents, held against copies of which half have lost their line ends.
+
+    ``folded_root`` is what a copy's digest and the document's proof lead to; a copy
+    that was changed does not lead to the root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    copy = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    claimed = row_digest(*[F.col(c) for c in columns[:-1]], copy)
+    rows = merkle_manifest(_table(spark, root, "documents"), Scratch(spark, "manifest"), columns, claimed=claimed)
+    folded = rows.withColumn("folded", fold_proof(F.col("claimed"), F.col("proof")))
+    return folded.select(F.col("id").alias("doc_id"), *[as_hex(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+                         proof_digest(F.col("proof")).alias("proof_sha256"), as_hex(F.col("folded")).alias("folded_root"),
+                         (F.col("folded") == F.col("root")).alias("verified"))
