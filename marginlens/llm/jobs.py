@@ -21,6 +21,7 @@ from marginlens.llm.mixing import mix_sources, words_taken
 from marginlens.llm.ngram_join import ngram_join
 from marginlens.llm.quality import TRAIN_ROWS as QUALITY_ROWS
 from marginlens.llm.quality import fit_quality, score_quality
+from marginlens.llm.repetition import judge_texts
 from marginlens.llm.sharding import assign_shards
 from marginlens.llm.storage import Scratch
 from marginlens.llm.toxicity import TRAIN_ROWS as TOXICITY_ROWS
@@ -114,3 +115,8 @@ def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
     return folded.select(F.col("id").alias("doc_id"), *[as_hex(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
                          proof_digest(F.col("proof")).alias("proof_sha256"), as_hex(F.col("folded")).alias("folded_root"),
                          (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Length, symbols and repetition of every document, and whether it passes the rules on them."""
+    return judge_texts(_table(spark, root, "documents"))
