@@ -8,6 +8,9 @@ tables whole.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from marginlens.llm.quality import fit_quality, score_quality
 from marginlens.llm.repetition import judge_texts
 from marginlens.llm.sharding import assign_shards
 from marginlens.llm.storage import Scratch
+from marginlens.llm.token_alignment import align_tokenizers, score_links
 from marginlens.llm.toxicity import TRAIN_ROWS as TOXICITY_ROWS
 from marginlens.llm.toxicity import ToxicityChain, fit_toxicity, score_toxicity
 
@@ -120,3 +124,16 @@ def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Length, symbols and repetition of every document, and whether it passes the rules on them."""
     return judge_texts(_table(spark, root, "documents"))
+
+
+def align_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens under a byte-level and a sentencepiece vocabulary, aligned.
+
+    ``tokenizers`` is the folder of both vocabularies on the driver, by default the one
+    that the environment names in TOKENIZER_DIR.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    files = [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokenizers(_table(spark, root, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), Scratch(spark, "token-alignment"))
