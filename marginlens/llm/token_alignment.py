@@ -29,7 +29,7 @@ from marginlens.llm.storage import Scratch
 FREQUENT_PAIRS = 200_000
 # The split of text into pieces before merging, as byte-level vocabularies of this kind use it.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-_CHUNK_CHARS = 1 << 19
+_CHUNK_BYTES = 1 << 19
 _COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
 
 
@@ -76,47 +76,47 @@ def _joined(table: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     return ends[1:], data[:ends[-1]].to_pybytes() if data is not None else b""
 
 
-def _cut_near_middle(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """For each stretch from ``low`` to ``high``, the common cut next to its middle; -1 if there is none inside."""
-    cut = np.full(len(low), -1, dtype=np.int64)
-    open_ones, at = np.arange(len(low)), (low + high) // 2
-    while len(open_ones):
-        first = a[np.searchsorted(a, at)]
-        at = b[np.searchsorted(b, first)]
-        inside, equal = at < high[open_ones], first == at
-        cut[open_ones[inside & equal]] = at[inside & equal]
-        open_ones, at = open_ones[inside & ~equal], at[inside & ~equal]
-    # Nothing from the middle on: look the other way.
-    open_ones = np.flatnonzero(cut < 0)
-    at = (low[open_ones] + high[open_ones]) // 2
-    while len(open_ones):
-        place = np.searchsorted(a, at, "right") - 1
-        first = np.where(place >= 0, a[np.maximum(place, 0)], -1)
-        place = np.searchsorted(b, first, "right") - 1
-        at = np.where(place >= 0, b[np.maximum(place, 0)], -1)
-        inside, equal = at > low[open_ones], first == at
-        cut[open_ones[inside & equal]] = at[inside & equal]
-        open_ones, at = open_ones[inside & ~equal], at[inside & ~equal]
-    return cut
-
-
-def shared_cuts(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Places where both token lists have an end, given the ascending ends of both, of which the last is the same."""
-    if not len(a):
-        return a
-    low, high, found = np.zeros(1, np.int64), a[-1:], [a[-1:]]
-    while len(low):
-        cut = _cut_near_middle(a, b, low, high)
-        split = cut >= 0
-        low, cut, high = low[split], cut[split], high[split]
-        found.append(cut)
-        low, high = np.concatenate([low, cut]), np.concatenate([cut, high])
+def _cut_near_middle(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The common end next to the middle of each stretch, as its places in ``a`` and ``b``; -1 if there is none.
+
+    A stretch lies between the places ``low`` and ``high`` of ``a``, which are common
+    ends themselves. From the middle on, the next end is looked up in each list in turn
+    until both agree; where that leads out of the stretch, the same goes backwards.
+    """
+    found = np.full((2, len(low)), -1, dtype=np.int64)
+    middle = (low + high + 1) // 2
+    for side, first, step in (("left", middle, 0), ("right", middle - 1, -1)):
+        left = np.flatnonzero(found[0] < 0)
+        at = first[left]
+        while len(left):
+            inside = at < high[left] if step == 0 else at > low[left]
+            left, at = left[inside], at[inside]
+            other = np.searchsorted(b, a[at], side) + step
+            end = np.where(other >= 0, b[other], 0)
+            equal = end == a[at]
+            found[:, left[equal]] = at[equal], other[equal]
+            left, at = left[~equal], np.searchsorted(a, end[~equal], side) + step
+    return found[0], found[1]
+
+
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and in ``b`` of the ends that both have; both ascend from above 0 to the same last end."""
+    low, high = np.array([[-1], [-1]]), np.array([[len(a) - 1], [len(b) - 1]])
+    found = [high]
+    while True:
         # A stretch that is one token of either list cannot be cut again.
-        several = np.minimum(np.searchsorted(a, high) - np.searchsorted(a, low, "right"),
-                             np.searchsorted(b, high) - np.searchsorted(b, low, "right")) > 0
-        order = np.argsort(low[several], kind="stable")
-        low, high = low[several][order], high[several][order]
-    return np.sort(np.concatenate(found))
+        several = (high - low > 1).all(axis=0)
+        low, high = low[:, several], high[:, several]
+        if not low.size:
+            break
+        cut = np.array(_cut_near_middle(a, b, low[0], high[0]))
+        split = cut[0] >= 0
+        low, cut, high = low[:, split], cut[:, split], high[:, split]
+        found.append(cut)
+        # Each stretch is followed by its other half, so that lookups go through the lists in order.
+        low, high = (np.stack(halves, axis=2).reshape(2, -1) for halves in ((low, cut), (cut, high)))
+    places = np.concatenate(found, axis=1)
+    return tuple(np.sort(places, axis=1))
 
 
 class Aligner:
@@ -130,19 +130,12 @@ class Aligner:
         self.names = pa.array([f"{i}{mark}".encode() for pieces in known for mark in ("", ",", "|", ";") for i in range(len(pieces))],
                               pa.large_binary())
 
-    def align(self, texts: list[str | None]) -> Iterator[tuple]:
+    def align(self, texts: list[str | None]) -> list[tuple]:
         """(n_a, n_b, n_groups, n_links, groups, links) of every text, links as (a ids, b ids, times)."""
-        begin = 0
-        while begin < len(texts):
-            end, size = begin, 0
-            while end < len(texts) and (end == begin or size + len(texts[end] or "") <= _CHUNK_CHARS):
-                size += len(texts[end] or "")
-                end += 1
-            encoded = {i: self._encoded(text) for i, text in enumerate(texts[begin:end], begin) if text}
-            encoded = {i: ids for i, ids in encoded.items() if ids}
-            aligned = dict(zip(encoded, self._aligned(list(encoded.values())), strict=True)) if encoded else {}
-            yield from (aligned.get(i, (0, 0, 0, 0, "", (np.zeros(0, np.int32),) * 3)) for i in range(begin, end))
-            begin = end
+        encoded = {i: self._encoded(text) for i, text in enumerate(texts) if text}
+        encoded = {i: ids for i, ids in encoded.items() if ids}
+        aligned = dict(zip(encoded, self._aligned(list(encoded.values())), strict=True)) if encoded else {}
+        return [aligned.get(i, (0, 0, 0, 0, "", (np.zeros(0, np.int32),) * 3)) for i in range(len(texts))]
 
     def _encoded(self, text: str) -> list[np.ndarray] | None:
         """Both lists of ids, or nothing where a tokenizer does not keep the text's bytes."""
@@ -156,11 +149,11 @@ class Aligner:
         ends_a, ends_b = (_joined(pieces, ids)[0] for pieces, ids in zip(self.pieces, (a, b), strict=True))
         stops_a, stops_b = (np.cumsum([len(ids[k]) for ids in texts]) for k in (0, 1))
         stops = ends_a[stops_a - 1]
-        cuts = shared_cuts(ends_a, ends_b)
-        groups = self._group_texts(a, b, ends_a, ends_b, cuts, stops_a, stops_b)
-        n_groups = np.bincount(np.searchsorted(stops, cuts)).tolist()
+        last_a, last_b = shared_cuts(ends_a, ends_b)
+        groups = self._group_texts(a, b, last_a, last_b, stops_a, stops_b)
+        n_groups = np.diff(np.searchsorted(last_a, stops_a - 1), prepend=-1).tolist()
         # Every end of either list closes exactly one overlap of two tokens.
-        ends = np.sort(np.concatenate([ends_a, np.delete(ends_b, np.searchsorted(ends_b, cuts))]), kind="stable")
+        ends = np.sort(np.concatenate([ends_a, np.delete(ends_b, last_b)]), kind="stable")
         pairs = (a[np.searchsorted(ends_a, ends)] << 32) + b[np.searchsorted(ends_b, ends)]
         bounds = [0, *(np.searchsorted(ends, stops) + 1).tolist()]
         for i, (own_a, own_b) in enumerate(texts):
@@ -168,17 +161,17 @@ class Aligner:
             links = (pair >> 32).astype(np.int32), (pair & 0xFFFFFFFF).astype(np.int32), times.astype(np.int32)
             yield len(own_a), len(own_b), n_groups[i], bounds[i + 1] - bounds[i], groups[i], links
 
-    def _group_texts(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, cuts: np.ndarray,
+    def _group_texts(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray,
                      stops_a: np.ndarray, stops_b: np.ndarray) -> list[str]:
-        """Per text, its groups as ``a1,a2|b1;a3|b2,b3``."""
-        last_a, last_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        """Per text, its groups as ``a1,a2|b1;a3|b2,b3``; ``last_a`` and ``last_b`` are the last tokens of all groups."""
         mark_a, mark_b = np.ones(len(a), dtype=np.int64), np.ones(len(b), dtype=np.int64)
         mark_a[last_a], mark_b[last_b] = 2, 3
         mark_b[stops_b - 1] = 0
         size_a, size_b = map(len, self.pieces)
         names = np.empty(len(a) + len(b), dtype=np.int64)
-        names[np.arange(len(a)) + np.concatenate([[0], last_b + 1])[np.searchsorted(cuts, ends_a)]] = mark_a * size_a + a
-        names[np.arange(len(b)) + last_a[np.searchsorted(cuts, ends_b)] + 1] = 4 * size_a + mark_b * size_b + b
+        group_sizes = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        names[np.arange(len(a)) + np.repeat(np.concatenate([[0], last_b[:-1] + 1]), group_sizes[0])] = mark_a * size_a + a
+        names[np.arange(len(b)) + np.repeat(last_a + 1, group_sizes[1])] = 4 * size_a + mark_b * size_b + b
         ends, data = _joined(self.names, names)
         stops = [0, *ends[stops_a + stops_b - 1].tolist()]
         return [str(data[x:y], "ascii") for x, y in zip(stops[:-1], stops[1:], strict=True)]
@@ -213,10 +206,8 @@ def align_tokenizers(docs: DataFrame, byte_level: bytes, piece: bytes, id_column
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
-        for batch in batches:
-            rows = list(aligner.align(batch.column("text").to_pylist()))
-            if not rows:
-                continue
+        for batch in (part for whole in batches for part in W.small_batches(whole, "text", _CHUNK_BYTES)):
+            rows = aligner.align(batch.column("text").to_pylist())
             counts = [pa.array([row[i] for row in rows], pa.int64()) for i in range(4)]
             links = [pa.array(np.concatenate([row[5][i] for row in rows])) for i in range(3)]
             starts = np.cumsum([0, *[len(row[5][0]) for row in rows]], dtype=np.int32)

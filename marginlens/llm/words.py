@@ -34,6 +34,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(BATCH_BYTES))
 
 
+def small_batches(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``size`` bytes of text each; a longer text is a part of its own."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends, begin = np.cumsum(lengths, dtype=np.int64), 0
+    while begin < batch.num_rows:
+        used = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, used + size, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the information of each 64-bit value over all its bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -29,9 +29,10 @@ def test_shared_cuts_equal_the_intersection():
     for _ in range(300):
         n = rng.choice([1, 2, 10, 200])
         a, b = (np.array(sorted({n, *rng.sample(range(1, n + 1), rng.randint(0, n))})) for _ in range(2))
-        assert shared_cuts(a, b).tolist() == np.intersect1d(a, b).tolist()
+        common, in_a, in_b = np.intersect1d(a, b, return_indices=True)
+        assert [x.tolist() for x in shared_cuts(a, b)] == [in_a.tolist(), in_b.tolist()]
     ends = np.arange(2, 200_002, 2)
-    assert len(shared_cuts(ends, np.append(ends[:-1] - 1, ends[-1]))) == 1
+    assert len(shared_cuts(ends, np.append(ends[:-1] - 1, ends[-1]))[0]) == 1
 
 
 def byte_letters():
