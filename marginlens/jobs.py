@@ -33,6 +33,7 @@ from marginlens.plans.staging import stage
 from marginlens.sources import landing as L
 from marginlens.sources import store as ST
 from marginlens.sources.raw import RawTables
+from marginlens.sources.tables import TableFolder
 from marginlens.streaming import merge as MG
 from marginlens.streaming import order_lines as S
 
@@ -391,8 +392,8 @@ def stage_sales_territory(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ stored outputs
 
 def land_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Copy every raw table into the landing store under its source namespace."""
-    return L.land_raw_tables(spark, root, ST.store_for(spark, "landing", output_key(root)))
+    """Copy every raw table into the landing folder under its source namespace."""
+    return L.land_raw_tables(spark, root, output_tables(spark, "landing", root))
 
 
 def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +419,12 @@ def rebuild_after_interruption(spark: SparkSession, root: str) -> DataFrame:
 
 def write_marts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Store the marts, the fact partitioned by order year."""
-    return B.write_marts_by_year(star_schema(spark, root), ST.store_for(spark, "marts_by_year", output_key(root)))
+    return B.write_marts_by_year(star_schema(spark, root), output_tables(spark, "marts_by_year", root))
+
+
+def output_tables(spark: SparkSession, job: str, root: str) -> TableFolder:
+    """The folder of tables that ``job`` keeps for one source folder."""
+    return TableFolder(spark, f"{SE.output_dir(spark)}/{job}/{output_key(root)}")
 
 
 def output_key(root: str) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marginlens.plans.models import STAR_SCHEMA_SQL, StarSchema
 from marginlens.schemas import STAGING_SOURCE, RAW_TABLES
-from marginlens.sources.store import Entry, TableStore, new_run_id
+from marginlens.sources.store import Entry, TableStore
+from marginlens.sources.tables import TableFolder
 
 MARTS = ("fact_sales", "dim_product", "dim_store")
 
@@ -56,31 +57,22 @@ def mart_counts(store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_marts_by_year(star: StarSchema, store: TableStore) -> DataFrame:
+def write_marts_by_year(star: StarSchema, marts: TableFolder) -> DataFrame:
     """Store the dimensions whole and the fact in one folder per order year.
 
-    Lines without an order date go to the NULL-year partition. Each call
-    writes a complete new version; the previous one stops being current at
-    commit, so no partition of an earlier output survives. Returns
+    Lines without an order date go to the NULL-year partition. Each call replaces
+    all that the folders held, partitions of years without sales included. Returns
     ``(mart, order_year, rows)`` counted from the stored data.
     """
-    run_id = new_run_id()
-    fact = star.fact_sales.withColumn("order_year", F.year("order_date"))
-    paths = {
-        "fact_sales": store.write("fact_sales", fact, run_id, partition_by=["order_year"]),
-        "dim_product": store.write("dim_product", star.dim_product, run_id),
-        "dim_store": store.write("dim_store", star.dim_store, run_id),
-    }
-    spark = star.spark
-    entries = [Entry(m, "", p, spark.read.parquet(p).count()) for m, p in paths.items()]
-    store.commit(entries, run_id)
-    by_year = (spark.read.parquet(paths["fact_sales"]).groupBy("order_year")
-                    .agg(F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit("fact_sales").alias("mart"), F.col("order_year").cast("int"), "rows"))
-    dims = [spark.read.parquet(paths[m]).agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(m).alias("mart"), F.lit(None).cast("int").alias("order_year"), "rows")
-            for m in ("dim_product", "dim_store")]
-    return reduce(DataFrame.unionByName, [by_year, *dims])
+    marts.replace("fact_sales", star.fact_sales.withColumn("order_year", F.year("order_date")), ["order_year"])
+    marts.replace("dim_product", star.dim_product)
+    marts.replace("dim_store", star.dim_store)
+    years = marts.read("fact_sales").groupBy(F.col("order_year").cast("int").alias("order_year")).agg(F.count("*").alias("rows"))
+    parts = [years.select(F.lit("fact_sales").alias("mart"), "order_year", "rows")]
+    for mart in ("dim_product", "dim_store"):
+        rows = marts.read(mart).agg(F.count("*").alias("rows"))
+        parts.append(rows.select(F.lit(mart).alias("mart"), F.lit(None).cast("int").alias("order_year"), "rows"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _count_sql(pairs: list[tuple[str, str]], label: str) -> str:
@@ -108,7 +100,7 @@ PUBLISH_STAGING_VIEWS_SQL = STAR_SCHEMA_SQL + _count_sql(
 
 
 class StoredStar:
-    """The committed marts of a store, for reports that should not rebuild the fact.
+    """The stored marts, for reports that should not rebuild the fact.
 
     Offers the same ``fact_sales``, ``dim_product`` and ``dim_store`` as a
     freshly built star, so every report function runs on it unchanged. Marts
@@ -116,7 +108,7 @@ class StoredStar:
     filter on ``order_year`` reads only the matching years.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore | TableFolder):
         self.store = store
 
     @property

@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginlens.schemas import RAW_TABLES
+from marginlens.schemas import RAW_TABLES, raw_schema
 from marginlens.sources.raw import source_scan
-from marginlens.sources.store import Entry, TableStore, new_run_id
+from marginlens.sources.tables import TableFolder
 
 
-def land_raw_tables(spark: SparkSession, source_root: str, landing: TableStore,
+def land_raw_tables(spark: SparkSession, source_root: str, landing: TableFolder,
                     tables: list[str] | None = None) -> DataFrame:
-    """Copy each raw table into the landing store, replacing the previous copy whole.
+    """Copy each raw table into the landing folder, replacing the previous copy whole.
 
     Each table is read with its declared schema, so a value of another type
     fails the job instead of becoming NULL, and is written unchanged (no row
-    dropped, added or deduplicated) to ``<Namespace>/<table>``. All copies of
-    one refresh become current together. Returns ``(table_name, rows)`` with
-    the row counts of the landed copies.
+    dropped, added or deduplicated) to ``<Namespace>/<table>``. Returns
+    ``(table_name, rows)``, counted from the landed copies.
     """
-    run_id = new_run_id()
-    entries = []
+    counts = []
     for table in tables or list(RAW_TABLES):
-        namespace = RAW_TABLES[table][0]
-        dataset = f"{namespace}/{table}"
-        path = landing.write(dataset, source_scan(spark, source_root, table), run_id)
-        entries.append(Entry(dataset, "", path, spark.read.parquet(path).count()))
-    landing.commit(entries, run_id)
-    landing.expire()
-    rows = [(e.dataset.split("/", 1)[1], e.rows) for e in entries]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
-
-
-def read_landed(landing: TableStore, table: str) -> DataFrame:
-    """The current landed copy of a raw table."""
-    from marginlens.schemas import raw_schema
-    namespace = RAW_TABLES[table][0]
-    return landing.read(f"{namespace}/{table}", raw_schema(table))
+        landing.replace(_landed(table), source_scan(spark, source_root, table))
+        counts.append(read_landed(landing, table).agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _landed(table: str) -> str:
+    return f"{RAW_TABLES[table][0]}/{table}"
+
+
+def read_landed(landing: TableFolder, table: str) -> DataFrame:
+    """The landed copy of a raw table."""
+    return landing.read(_landed(table), raw_schema(table))

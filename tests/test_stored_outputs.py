@@ -8,6 +8,7 @@ from marginlens import jobs
 from marginlens.plans import build as B
 from marginlens.plans.models import FACT_SALES_SQL
 from marginlens.sources.store import TableStore, new_run_id, store_for
+from marginlens.sources.tables import TableFolder
 from tests.conftest import data
 from tests.sql_equivalence import assert_matches_sql, bag, plan_text
 
@@ -35,7 +36,7 @@ def test_stored_fact_round_trips(spark):
 def test_year_partitions_hold_the_fact(spark):
     root = data("odd")
     jobs.write_marts_by_year(spark, root)
-    stored = store_for(spark, "marts_by_year", jobs.output_key(root)).read("fact_sales")
+    stored = jobs.output_tables(spark, "marts_by_year", root).read("fact_sales")
     assert bag(stored.drop("order_year").collect()) == bag(jobs.build_fact_sales(spark, root).collect())
 
 
@@ -63,7 +64,7 @@ def test_landing_fails_on_a_type_drift(spark, tmp_path):
     spark.range(3).selectExpr("CAST(id AS STRING) AS ProductID").write.parquet(str(src / "products.parquet"))
     from marginlens.sources.landing import land_raw_tables
     with pytest.raises(Exception):
-        land_raw_tables(spark, str(src), TableStore(spark, str(tmp_path / "landing")), ["products"]).collect()
+        land_raw_tables(spark, str(src), TableFolder(spark, str(tmp_path / "landing")), ["products"]).collect()
 
 
 def test_views_are_queryable_by_name(spark):
@@ -80,7 +81,7 @@ def test_reports_run_on_stored_marts(spark):
     from marginlens.plans.build import StoredStar
     root = data("odd")
     jobs.write_marts_by_year(spark, root)
-    stored = StoredStar(store_for(spark, "marts_by_year", jobs.output_key(root)))
+    stored = StoredStar(jobs.output_tables(spark, "marts_by_year", root))
     star = jobs.star_schema(spark, root)
     assert bag(A.category_revenue_rollup(stored.fact_sales, stored.dim_product).collect()) == \
         bag(A.category_revenue_rollup(star.fact_sales, star.dim_product).collect())
@@ -95,7 +96,7 @@ def test_landed_copies_hold_exactly_the_source_rows(spark):
     from marginlens.sources.raw import RawTables
     root = data("odd")
     jobs.land_raw_tables(spark, root)
-    landing = store_for(spark, "landing", jobs.output_key(root))
+    landing = jobs.output_tables(spark, "landing", root)
     raw = RawTables(spark, root)
     for table in ("order_details", "order_headers", "products", "cost_history"):
         assert bag(read_landed(landing, table).collect()) == bag(raw.table(table).collect())
@@ -112,13 +113,29 @@ def test_dashboard_refresh_stores_every_report_from_the_marts(spark):
     assert counts["product_profitability"] == A.product_profitability(star.fact_sales).count()
 
 
-def test_a_second_landing_leaves_only_its_own_rows_in_the_folder(spark, tmp_path):
-    from marginlens.sources.landing import land_raw_tables
-    landing = TableStore(spark, str(tmp_path / "landing"))
-    for _ in range(2):
-        land_raw_tables(spark, data("sf0.001"), landing, ["order_details"])
-    rows = spark.read.parquet(f"{data('sf0.001')}/order_details.parquet").count()
-    assert spark.read.parquet(f"{landing.root}/Sales/order_details").count() == rows
+def test_overwriting_leaves_nothing_of_earlier_runs(spark):
+    root = data("sf0.001")
+    landing, marts = (jobs.output_tables(spark, job, root) for job in ("landing", "marts_by_year"))
+    jobs.land_raw_tables(spark, root)
+    jobs.write_marts_by_year(spark, root)
+    # Rows that another process could have left: one more file, and a year without sales.
+    spark.read.parquet(landing.path("Sales/order_details")).write.mode("append").parquet(landing.path("Sales/order_details"))
+    spark.read.parquet(marts.path("fact_sales")).drop("order_year").write.parquet(f"{marts.path('fact_sales')}/order_year=1999")
+    jobs.land_raw_tables(spark, root)
+    jobs.write_marts_by_year(spark, root)
+    lines = spark.read.parquet(f"{root}/order_details.parquet")
+    assert bag(spark.read.parquet(landing.path("Sales/order_details")).collect()) == bag(lines.collect())
+    stored = spark.read.parquet(marts.path("fact_sales")).drop("order_year")
+    assert bag(stored.collect()) == bag(jobs.build_fact_sales(spark, root).collect())
+
+
+def test_an_unfinished_table_is_not_read(spark, tmp_path):
+    tables = TableFolder(spark, str(tmp_path))
+    tables.replace("t", spark.range(3))
+    assert tables.read("t").count() == 3
+    (tmp_path / "t" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError):
+        tables.read("t")
 
 
 def test_a_missing_column_fails_the_read(spark, tmp_path):

@@ -94,7 +94,8 @@ def test_a_small_batch_writes_only_its_own_lines(spark, tmp_path):
 
 def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
     source = tmp_path / "tables"
-    shutil.copytree(data("sf0.001"), source, ignore=shutil.ignore_patterns("order_details*"))
+    shutil.copytree(data("sf0.001"), source, ignore=shutil.ignore_patterns("order_details*"), copy_function=shutil.copyfile)
+    os.chmod(source, 0o755)
     spark.read.parquet(f"{data('sf0.001')}/order_details.parquet").repartition(5).write.parquet(
         str(source / "order_details.parquet"))
     for job, sql in ((jobs.stream_fact_sales, S.STREAM_FACT_SALES_SQL), (jobs.stream_monthly_revenue, S.STREAM_MONTHLY_REVENUE_SQL),
