@@ -11,14 +11,15 @@ broadcast; its size is fixed by its number of slots.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.llm.storage import unused_name
+
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 TABLE_SLOTS = 65_537
-# A slot this many times fuller than the average holds a hot key.
-HOT_SLOT = 20
 
 
 def lookup_table(shards: list[str], slots: int = TABLE_SLOTS) -> list[int]:
@@ -50,30 +51,25 @@ def _slots_frame(spark: SparkSession, shards: list[str], slots: int) -> DataFram
 
 
 def assign_shards(df: DataFrame, key_columns: list[str], shards: list[str] | None = None, slots: int = TABLE_SLOTS,
-                  shard_column: str = "shard") -> DataFrame:
+                  shard_column: str = "shard", spread: int = 1) -> DataFrame:
     """``df`` with the name of each row's shard in ``shard_column``, which replaces a column of that name.
 
-    Rows with equal keys share a shard, unless their slot holds over ``HOT_SLOT``
-    times the average (and over 1,000 rows): its rows are spread over all shards
-    by their whole content, so that a key with a large part of all rows does not
-    fill one shard. Only rows that are equal in every column always stay
-    together. NULL keys are keys like any other. The same rows always get the
-    same shards.
+    Rows with equal keys share a shard. Where single keys hold a large part of all
+    rows, ``spread`` deals each key's rows over up to that many shards by their whole
+    content. Rows whose key columns are all NULL have no key and are placed by their
+    content alone. A row's shard depends on nothing but the row, the shards and these
+    parameters, so it stays the same however many rows there are; rows that are equal
+    in every column always stay together.
     """
-    spark = df.sparkSession
     df = df.drop(shard_column)
-    taken = set(df.columns)
-    slot, spread = (next(n for n in (name + "_" * i for i in range(99)) if n not in taken) for name in ("_slot", "_spread"))
-    place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in key_columns]), F.lit(slots)).cast("int")
-    least = max(1000.0, HOT_SLOT * df.count() / slots)
-    # At most one row per slot, so both joins are bounded by the table.
-    hot = df.groupBy(place.alias(slot)).agg(F.count("*").alias(spread)).where(F.col(spread) > least).select(
-        slot, F.lit(True).alias(spread))
-    texts = [F.col(f"`{name}`") for name, kind in df.dtypes if not kind.startswith(("map", "variant"))]
-    content = F.pmod(F.xxhash64(F.lit("spread"), *texts), F.lit(slots)).cast("int")
-    placed = df.withColumn(slot, place).join(F.broadcast(hot), slot, "left")
-    placed = placed.withColumn(slot, F.when(F.col(spread), content).otherwise(F.col(slot))).drop(spread)
-    table = _slots_frame(spark, shards or SHARDS, slots).select(F.col("slot").alias(slot), F.col("shard").alias(shard_column))
+    slot = unused_name(df, "slot")
+    keys = [F.col(f"`{c}`") for c in key_columns]
+    content = F.xxhash64(F.lit("spread"), *[F.col(f"`{name}`") for name, kind in df.dtypes if not kind.startswith(("map", "variant"))])
+    part = [F.pmod(content, F.lit(spread))] if spread > 1 else []
+    keyed = reduce(Column.__or__, [key.isNotNull() for key in keys])
+    number = F.when(keyed, F.xxhash64(*keys, *part)).otherwise(content)
+    table = _slots_frame(df.sparkSession, shards or SHARDS, slots).select(F.col("slot").alias(slot), F.col("shard").alias(shard_column))
+    placed = df.withColumn(slot, F.pmod(number, F.lit(slots)).cast("int"))
     return placed.join(F.broadcast(table), slot).select(*[F.col(f"`{c}`") for c in df.columns], shard_column)
 
 

@@ -90,3 +90,14 @@ def test_a_hot_key_is_spread_and_others_stay_together(spark):
     assert placed.columns == ["key", "slot", "shard"] and placed.count() == 40_000
     assert placed.where("key IS NOT NULL").groupBy("key").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
     assert placed.groupBy("shard").count().agg(F.max("count")).first()[0] < 900
+    one_key = rows.withColumn("key", F.lit(1))
+    assert assign_shards(one_key, ["key"]).select("shard").distinct().count() == 1
+    assert assign_shards(one_key, ["key"], spread=2_000).groupBy("shard").count().agg(F.max("count")).first()[0] < 1_500
+
+
+def test_more_rows_move_no_row(spark):
+    rows = spark.range(5_000).selectExpr("id % 7 AS key", "id AS n")
+    few = {r.n: r.shard for r in assign_shards(rows.where("n < 300"), ["key"], spread=16).collect()}
+    many = {r.n: r.shard for r in assign_shards(rows, ["key"], spread=16).collect()}
+    assert len(few) == 300 and few.items() <= many.items()
+    assert assign_shards(rows.limit(0), ["key"]).count() == 0

@@ -20,7 +20,7 @@ def prose(n, seed=0):
 
 
 def test_benchmark_passages_are_found_whole_and_edited(spark):
-    item, short = prose(40, 5), "too short to search"
+    item, short = prose(40, 5), "only four words, though"
     edited = item.split()
     edited[20] = "changed"
     docs = [(1, prose(300) + " " + item.upper() + "! " + prose(200, 9)), (2, prose(400, 2)), (3, None), (4, ""), (5, short),
@@ -28,11 +28,28 @@ def test_benchmark_passages_are_found_whole_and_edited(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("clash"))
     items = spark.createDataFrame([(10, item), (11, short), (12, None)], "item_id long, text string")
     found = benchmark_passages(docs, items)
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 10), (6, 10), (7, 10), (7, 10), (8, 10)]
-    assert sorted(r.doc_id for r in without_passages(docs, found).collect()) == [2, 3, 4, 5]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 10), (5, 11), (6, 10), (7, 10), (7, 10), (8, 10)]
+    assert sorted(r.doc_id for r in without_passages(docs, found).collect()) == [2, 3, 4]
     assert benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(n, " ".join(f"i{n}x{k}" for k in range(n))) for n in range(1, 9)] + [(99, "I8X0, i8x1! i8x2 i8x3 i8x4 i8x5 i8x6 i8x7")]
+    docs = [(n, f"{prose(30, n)} {text} {prose(9)} {text}") for n, text in items[:8]] + [(50, "i3x0 i3x1 and i3x2 i4x0 i4x1 i4x2")]
+    found = benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.similarity) for r in found.collect()) == sorted(
+        [(n, n, 30, 1.0) for n in range(1, 9)] + [(8, 99, 30, 1.0)])
+
+
+def test_passes_do_not_change_the_result(spark, monkeypatch):
+    stem = prose(12, 4)
+    items = spark.createDataFrame([(i, f"{stem} {prose(20, i * 31)}") for i in range(12)] + [(77, "one two")], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{prose(50, i)} {stem} {prose(20 - i % 5, i * 31)} one two") for i in range(12)], "doc_id long, text string")
+    whole = sorted(benchmark_passages(docs, items).collect())
+    monkeypatch.setattr("marginlens.llm.decontaminate.GRAMS_PER_PASS", 100)
+    assert len(whole) >= 20 and sorted(benchmark_passages(docs, items).collect()) == whole
+
+
 def test_passages_edited_up_to_the_threshold_are_found(spark):
     items, docs = [], []
     for size in range(12, 260, 3):
