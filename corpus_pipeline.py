@@ -3,8 +3,10 @@
 Toxic documents go, one document of each group of near copies stays, documents
 that hold benchmark passages go, the rest is mixed from its sources by weight, and
 every row gets its shard. Each stage is written as Parquet and read again, so a
-stage that fails can be repeated from the one before it. Document ids may be NULL
-or repeated, so each stage decides by a key of its own for every row.
+stage that fails can be repeated from the one before it.
+
+Document ids may be NULL or repeated, so a stage decides by the place of each row in
+its files. It stores these decisions alone, never a copy of the texts.
 """
 
 from __future__ import annotations
@@ -13,51 +15,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm import jobs
-from marginlens.llm.decontaminate import benchmark_passages, without_passages
+from marginlens.llm.decontaminate import benchmark_passages
 from marginlens.llm.mixing import mix_sources, words_taken
 from marginlens.llm.ngram_join import ngram_join
 from marginlens.llm.sharding import assign_shards
-from marginlens.llm.storage import Scratch
+from marginlens.llm.storage import Scratch, unused_name, with_row_key
 from marginlens.llm.toxicity import score_toxicity
 from marginlens.operators.joins import broadcast_if_small
 
-BROADCAST_IDS = 2_000_000
-KEY = "_row_key"
-
-
-def _keyed(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``docs`` with a unique number for each row, stored so that it stays the same for every later step."""
-    return scratch.store(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+BROADCAST_KEYS = 2_000_000
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows whose key is not in ``rejected``, without the key."""
-    small, _ = broadcast_if_small(rejected.select(KEY).distinct(), BROADCAST_IDS)
-    return docs.join(small, KEY, "left_anti").select(docs.columns).drop(KEY)
+def _without(docs: DataFrame, key: str, rejected: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``docs`` whose key is not in the one column of ``rejected``, without that key."""
+    rejected = scratch.store(rejected.toDF(key).distinct(), "rejected")
+    scratch.drop_all_but("rejected", "files", "rows")
+    small, _ = broadcast_if_small(rejected, BROADCAST_KEYS)
+    return docs.join(small, key, "left_anti").drop(key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain does not reject."""
     scratch = Scratch(spark, "toxicity")
-    docs = _keyed(docs, scratch)
-    scores = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir), KEY)
-    return _without(docs, scratch.store(scores.where("is_toxic").select(KEY), "rejected"))
+    docs, key = with_row_key(docs, scratch)
+    scores = score_toxicity(docs, jobs.toxicity_model(spark, sf_dir), key)
+    return _without(docs, key, scores.where("is_toxic").select(key), scratch)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-equal texts."""
     scratch = Scratch(spark, "copies")
-    docs = _keyed(docs, scratch)
-    copies = ngram_join(docs, scratch, KEY).where("not kept").select(F.col("doc_id").alias(KEY))
-    return _without(docs, scratch.store(copies, "rejected"))
+    docs, key = with_row_key(docs, scratch)
+    return _without(docs, key, ngram_join(docs, scratch, key).where("not kept").select("doc_id"), scratch)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     scratch = Scratch(spark, "passages")
-    docs = _keyed(docs, scratch)
-    return without_passages(docs, scratch.store(benchmark_passages(docs, benchmark, KEY), "found"), KEY).drop(KEY)
+    docs, key = with_row_key(docs, scratch)
+    found = benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key)
+    return _without(docs, key, found.select("doc_id"), scratch)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,12 +63,16 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A document that the mix takes in part is there if more than half of it is taken;
     one without words stays once.
     """
-    scratch = Scratch(spark, "mix")
-    columns, docs = docs.columns, _keyed(docs, scratch)
-    taken = words_taken(mix_sources(docs, scratch, row_column=KEY))
+    scratch, columns = Scratch(spark, "mix"), docs.columns
+    docs, key = with_row_key(docs, scratch)
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    counts = taken.select(F.col("row_id").alias(KEY), times.alias("_times")).where("_times > 0")
-    return docs.join(counts, KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(columns)
+    name = unused_name(docs, "times")
+    counts = words_taken(mix_sources(docs, scratch, row_column=key)).select(F.col("row_id").alias(key), times.alias(name))
+    counts = scratch.store(counts.where(F.col(name) > 0), "counts")
+    scratch.drop_all_but("counts", "files", "rows")
+    small, _ = broadcast_if_small(counts, BROADCAST_KEYS)
+    copies = F.explode(F.sequence(F.lit(1), F.col(name)))
+    return docs.join(small, key).select(*[F.col(f"`{c}`") for c in columns], copies.alias(name)).drop(name)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,9 +90,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``sf_dir``."""
+    """Apply all stages to the ``documents`` table of ``sf_dir``; only the last stage's rows stay stored."""
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         docs = scratch.store(stage(spark, docs, sf_dir), f"stage-{number}")
+        scratch.drop_all_but(f"stage-{number}")
     return docs
