@@ -19,7 +19,6 @@ from marginlens.functions.measures import margin_aggs, ratio
 from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ranking import running_total, top_n, top_n_per_group
 from marginlens.operators.saved import saved
-from marginlens.plans.models import STAR_SCHEMA_SQL
 
 def _margin(revenue: str = "revenue", profit_col: str = "profit") -> Column:
     return ratio(profit_col, revenue).alias("margin_pct")
@@ -505,7 +504,8 @@ def slice_sales(fact: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
 # ---------------------------------------------------------------- equivalent SQL
 
 def _sql(body: str) -> str:
-    return STAR_SCHEMA_SQL + body
+    """A query over the tables of the star schema; a body that begins with a comma begins with named parts."""
+    return f"WITH {body.lstrip()[1:]}" if body.lstrip().startswith(",") else body
 
 
 _MONEY = ("CAST(sum(net_revenue) AS DECIMAL(38,8)) AS revenue, "

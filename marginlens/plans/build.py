@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.plans.models import STAR_SCHEMA_SQL, StarSchema
+from marginlens.plans.models import StarSchema
 from marginlens.schemas import STAGING_SOURCE, RAW_TABLES
 from marginlens.sources.store import Entry, TableStore
 from marginlens.sources.tables import TableFolder
@@ -82,9 +82,9 @@ def _count_sql(pairs: list[tuple[str, str]], label: str) -> str:
 
 
 # Equivalent SQL: what the stored outputs must hold, as counts over the sources.
-BUILD_SALES_MARTS_SQL = STAR_SCHEMA_SQL + _count_sql([(m, m) for m in MARTS], "mart")
+BUILD_SALES_MARTS_SQL = _count_sql([(m, m) for m in MARTS], "mart")
 
-WRITE_MARTS_BY_YEAR_SQL = STAR_SCHEMA_SQL + """
+WRITE_MARTS_BY_YEAR_SQL = """
 SELECT 'fact_sales' AS mart, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS rows
 FROM fact_sales GROUP BY 2
 UNION ALL SELECT 'dim_product', NULL, count(*) FROM dim_product
@@ -93,7 +93,7 @@ UNION ALL SELECT 'dim_store', NULL, count(*) FROM dim_store
 
 LAND_RAW_TABLES_SQL = _count_sql([(t, t) for t in RAW_TABLES], "table_name")
 
-PUBLISH_STAGING_VIEWS_SQL = STAR_SCHEMA_SQL + _count_sql(
+PUBLISH_STAGING_VIEWS_SQL = _count_sql(
     [(m, raw) for m, raw in STAGING_SOURCE.items() if raw in RAW_TABLES]
     + [("int_product", "int_product"), ("int_sales_order_with_cost", "int_sales_order_with_cost")],
     "view_name")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.operators.quality import check_relationship, check_unique
-from marginlens.plans.models import STAR_SCHEMA_SQL
 from marginlens.plans.staging import staged_sql
 
 
@@ -170,7 +169,7 @@ def _quality_report_sql(model_names: list[str]) -> str:
                    "(SELECT count(*) FROM fact_sales WHERE gross_margin_pct > 1) + "
                    "(SELECT count(*) FROM fact_sales WHERE unit_price_discount < 0 OR unit_price_discount > 1)")
     union = "\nUNION ALL\n".join(selects)
-    return (STAR_SCHEMA_SQL + ",\n" + ctes + f"\n, checks AS ({union})\n"
+    return (f"WITH {ctes}\n, checks AS ({union})\n"
             "SELECT model, test, column_name, CAST(failures AS BIGINT) AS failures, "
             "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks")
 
@@ -193,7 +192,7 @@ SELECT SalesOrderDetailID AS sales_order_detail_id, count(*) AS occurrences
 FROM order_details WHERE SalesOrderDetailID IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
 
-CHECK_RELATIONSHIP_SQL = STAR_SCHEMA_SQL + """
+CHECK_RELATIONSHIP_SQL = """
 SELECT sales_order_detail_id, product_id FROM int_sales_order_with_cost x
 WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.ProductID = x.product_id)
 """

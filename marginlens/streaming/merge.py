@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.plans.diagnostics import latest_line_versions
-from marginlens.plans.models import FACT_COLUMNS, STAR_SCHEMA_SQL
+from marginlens.plans.models import FACT_COLUMNS
 from marginlens.sources.store import Entry, TableStore, new_run_id
 from marginlens.streaming.order_lines import LinePricer
 
@@ -52,11 +52,3 @@ def compact_fact(store: TableStore, dataset: str = DATASET) -> None:
     Run it between batches: a batch applied meanwhile would be replaced with the rest.
     """
     store.publish({dataset: _current_rows(store, dataset)})
-
-
-# Equivalent SQL: the fact built from the latest version of every line.
-MERGED_FACT_SQL = STAR_SCHEMA_SQL.replace("WITH latest_cost AS (", """WITH latest_lines AS (
-    SELECT * FROM order_details WHERE SalesOrderDetailID IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY SalesOrderDetailID ORDER BY ModifiedDate DESC) = 1
-),
-latest_cost AS (""", 1).replace("FROM order_details LEFT JOIN", "FROM latest_lines AS order_details LEFT JOIN", 1) + "SELECT * FROM fact_sales"

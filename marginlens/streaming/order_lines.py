@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginlens.functions.measures import ratio
 from marginlens.plans.models import (
-    STAR_SCHEMA_SQL, BuildOptions, StarSchema, costed_order_lines, fact_sales, int_sales_order_with_cost,
+    BuildOptions, StarSchema, costed_order_lines, fact_sales, int_sales_order_with_cost,
     order_table_sizes, orders_with_store,
 )
 from marginlens.plans.staging import stage_sales_order_detail
@@ -188,9 +188,7 @@ def stream_line_checks(star: StarSchema, source: LineStreamSource, store: TableS
 
 
 # Equivalent SQL of the final results of the streams.
-STREAM_FACT_SALES_SQL = STAR_SCHEMA_SQL + "SELECT * FROM fact_sales"
-
-STREAM_MONTHLY_REVENUE_SQL = STAR_SCHEMA_SQL + """
+STREAM_MONTHLY_REVENUE_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
        count(*) AS lines, CAST(sum(net_revenue) AS DECIMAL(38,8)) AS revenue,
        CAST(sum(profit) AS DECIMAL(38,8)) AS profit,

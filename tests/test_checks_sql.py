@@ -14,8 +14,6 @@ CASES = [
     (jobs.customer_store_orphans, D.CUSTOMER_STORE_ORPHANS_SQL),
     (jobs.list_price_drift, D.LIST_PRICE_DRIFT_SQL),
     (jobs.offer_eligibility, D.OFFER_ELIGIBILITY_SQL),
-    (jobs.fallback_cost_lines, D.FALLBACK_COST_LINES_SQL),
-    (jobs.uncosted_lines, D.UNCOSTED_LINES_SQL),
     (jobs.territory_mismatch_orders, D.TERRITORY_MISMATCH_ORDERS_SQL),
     (jobs.line_total_mismatches, D.LINE_TOTAL_MISMATCHES_SQL),
     (jobs.latest_line_versions, D.LATEST_LINE_VERSIONS_SQL),

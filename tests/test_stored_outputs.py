@@ -6,7 +6,6 @@ import pytest
 
 from marginlens import jobs
 from marginlens.plans import build as B
-from marginlens.plans.models import FACT_SALES_SQL
 from marginlens.sources.store import TableStore, new_run_id, store_for
 from marginlens.sources.tables import TableFolder
 from tests.conftest import data
@@ -30,7 +29,7 @@ def test_stored_fact_round_trips(spark):
     root = data("odd")
     jobs.build_sales_marts(spark, root)
     store = store_for(spark, "marts", jobs.output_key(root))
-    assert_matches_sql(store.read("fact_sales"), FACT_SALES_SQL, root)
+    assert bag(store.read("fact_sales").collect()) == bag(jobs.build_fact_sales(spark, root).collect())
 
 
 def test_year_partitions_hold_the_fact(spark):

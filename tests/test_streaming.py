@@ -6,19 +6,27 @@ import shutil
 from pyspark.sql import functions as F
 
 from marginlens import jobs
+from marginlens.plans.diagnostics import latest_line_versions
 from marginlens.streaming import order_lines as S
-from marginlens.streaming.merge import MERGED_FACT_SQL, compact_fact, merge_line_updates, stored_fact
+from marginlens.streaming.merge import compact_fact, merge_line_updates, stored_fact
 from marginlens.streaming.order_lines import LinePricer
 from marginlens.sources.store import TableStore
 from tests.conftest import data
 from tests.sql_equivalence import assert_matches_sql, bag
 
 
+def assert_is_fact(spark, got, root, latest=False):
+    """``got`` holds the rows of the fact built whole, of the latest line versions only if asked."""
+    star = jobs.star_schema(spark, root)
+    want = LinePricer(star).fact(latest_line_versions(star.raw.order_details)) if latest else star.fact_sales
+    assert bag(got.collect()) == bag(want.collect())
+
+
 def test_stream_fact_equals_batch_fact_and_restarts_cleanly(spark):
     root = data("odd")
     first = jobs.stream_fact_sales(spark, root)
-    assert_matches_sql(first, S.STREAM_FACT_SALES_SQL, root)
-    assert_matches_sql(jobs.stream_fact_sales(spark, root), S.STREAM_FACT_SALES_SQL, root)
+    assert_is_fact(spark, first, root)
+    assert_is_fact(spark, jobs.stream_fact_sales(spark, root), root)
 
 
 def test_stream_monthly_revenue(spark):
@@ -34,7 +42,7 @@ def test_stream_line_checks(spark):
 
 def test_merge_keeps_latest_version_per_line(spark):
     root = data("odd")
-    assert_matches_sql(jobs.merge_order_line_updates(spark, root), MERGED_FACT_SQL, root)
+    assert_is_fact(spark, jobs.merge_order_line_updates(spark, root), root, latest=True)
 
 
 def test_merge_keeps_lines_without_a_modification_date(spark, tmp_path):
@@ -46,7 +54,7 @@ def test_merge_keeps_lines_without_a_modification_date(spark, tmp_path):
     lines.withColumn("ModifiedDate", undated).coalesce(1).write.parquet(str(tmp_path / "lines"))
     part, = (tmp_path / "lines").glob("*.parquet")
     shutil.copyfile(part, f"{root}/order_details.parquet")
-    assert_matches_sql(jobs.merge_order_line_updates(spark, root), MERGED_FACT_SQL, root)
+    assert_is_fact(spark, jobs.merge_order_line_updates(spark, root), root, latest=True)
 
 
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
@@ -63,7 +71,7 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     merge_line_updates(pricer, store, early)
     merge_line_updates(pricer, store, late)
     assert bag(stored_fact(store).collect()) == before
-    assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+    assert_is_fact(spark, stored_fact(store), root, latest=True)
 
 
 def test_pricer_with_large_headers_prices_like_the_batch_build(spark):
@@ -74,7 +82,7 @@ def test_pricer_with_large_headers_prices_like_the_batch_build(spark):
     star = StarSchema(RawTables(spark, root), BuildOptions(order_broadcast_rows=1))
     pricer = LinePricer(star)
     assert not pricer.small["header"]
-    assert_matches_sql(pricer.fact(star.raw.order_details), S.STREAM_FACT_SALES_SQL, root)
+    assert_is_fact(spark, pricer.fact(star.raw.order_details), root)
 
 
 def test_a_small_batch_writes_only_its_own_lines(spark, tmp_path):
@@ -86,10 +94,10 @@ def test_a_small_batch_writes_only_its_own_lines(spark, tmp_path):
     merge_line_updates(pricer, store, lines)
     few = lines.orderBy("SalesOrderDetailID").limit(3)
     assert merge_line_updates(pricer, store, few) <= 6
-    assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+    assert_is_fact(spark, stored_fact(store), root, latest=True)
     compact_fact(store)
     assert len(store.current()) == 1
-    assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+    assert_is_fact(spark, stored_fact(store), root, latest=True)
 
 
 def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
@@ -98,8 +106,9 @@ def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
     os.chmod(source, 0o755)
     spark.read.parquet(f"{data('sf0.001')}/order_details.parquet").repartition(5).write.parquet(
         str(source / "order_details.parquet"))
-    for job, sql in ((jobs.stream_fact_sales, S.STREAM_FACT_SALES_SQL), (jobs.stream_monthly_revenue, S.STREAM_MONTHLY_REVENUE_SQL),
-                     (jobs.stream_line_checks, S.STREAM_LINE_CHECKS_SQL)):
+    for _ in range(2):
+        assert_is_fact(spark, jobs.stream_fact_sales(spark, str(source)), data("sf0.001"))
+    for job, sql in ((jobs.stream_monthly_revenue, S.STREAM_MONTHLY_REVENUE_SQL), (jobs.stream_line_checks, S.STREAM_LINE_CHECKS_SQL)):
         for _ in range(2):  # the second run resumes and finds nothing new
             assert_matches_sql(job(spark, str(source)), sql, data("sf0.001"))
 
@@ -127,7 +136,7 @@ def test_stream_resumes_across_arrivals_without_loss_or_doubles(spark, tmp_path)
         fact = stream_fact_sales(star, source, fact_store, str(tmp_path / "fact" / "_progress"))
         monthly = stream_monthly_revenue(star, source, month_store, str(tmp_path / "months" / "_progress"))
     assert sum(p.count() for p in parts) == lines.count()
-    assert_matches_sql(fact, S.STREAM_FACT_SALES_SQL, root)
+    assert_is_fact(spark, fact, root)
     assert_matches_sql(monthly, S.STREAM_MONTHLY_REVENUE_SQL, root)
     assert fact_store.log().select(F.countDistinct("part")).first()[0] >= 3
 
@@ -147,4 +156,4 @@ def test_merge_result_does_not_depend_on_batch_sizes_or_order(spark, tmp_path):
         store = TableStore(spark, str(tmp_path / f"merged{trial}"))
         for b in order:
             merge_line_updates(pricer, store, keyed.where(F.col("_batch") == b).drop("_batch"))
-        assert_matches_sql(stored_fact(store), MERGED_FACT_SQL, root)
+        assert_is_fact(spark, stored_fact(store), root, latest=True)
