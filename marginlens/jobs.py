@@ -23,17 +23,22 @@ from marginlens.plans import approx as AP
 from marginlens.plans import baskets as BK
 from marginlens.plans import build as B
 from marginlens.plans import checked_fact as CF
+from marginlens.plans import customers as CU
 from marginlens.plans import diagnostics as D
 from marginlens.plans import forecast as FC
 from marginlens.plans import models as M
+from marginlens.plans import price_histories as PH
+from marginlens.plans import pricing as PR
 from marginlens.plans import quality_report as Q
 from marginlens.plans import restatement as RS
+from marginlens.plans import store_ranges as SR
 from marginlens.plans.models import StarSchema
 from marginlens.plans.staging import stage
 from marginlens.sources import landing as L
 from marginlens.sources import store as ST
 from marginlens.sources.raw import RawTables
 from marginlens.sources.tables import TableFolder
+from marginlens.streaming import late_headers as LH
 from marginlens.streaming import merge as MG
 from marginlens.streaming import order_lines as S
 
@@ -587,3 +592,45 @@ def restate_product_costs(spark: SparkSession, root: str, cutoff: str = "2023-06
 
     return RS.restate_product_costs(star.staged("stg_sales_order_detail"), *history, price,
                                     ST.store_for(spark, "restated_fact", output_key(root)))
+
+
+def refresh_price_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Store both price histories free of overlaps and up to date with the catalogue."""
+    raw = RawTables(spark, root)
+    return PH.refresh_price_histories({name: raw.table(name) for name in PH.HISTORIES}, raw.products,
+                                      output_tables(spark, "price_histories", root))
+
+
+# ------------------------------------------------------------------ customers, prices and ranges
+
+def customers_in_any_period(spark: SparkSession, root: str, periods: DataFrame | None = None) -> DataFrame:
+    """Distinct customers of each period (from_date, to_date), by default of every range of whole months.
+
+    The orders are summarised day by day first; all answers come from these summaries.
+    """
+    tables = output_tables(spark, "customers", root)
+    tables.replace(CU.DAILY, CU.summarise_days(RawTables(spark, root).order_headers))
+    daily = tables.read(CU.DAILY)
+    return CU.customers_in(daily, CU.month_ranges(daily) if periods is None else periods)
+
+
+def discount_response(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each product's units respond to discounts, against the response that keeps profit."""
+    star = star_schema(spark, root)
+    return PR.discount_response(star.fact_sales, star.dim_product)
+
+
+def margin_change_points(spark: SparkSession, root: str, penalty: float = PR.PENALTY) -> DataFrame:
+    """When each product's margin moved to a lasting new level, and by how much."""
+    return PR.margin_change_points(star_schema(spark, root).fact_sales, penalty)
+
+
+def store_range_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, the ten most profitable products that similar stores sell and it does not."""
+    return SR.store_range_gaps(star_schema(spark, root).fact_sales)
+
+
+def match_lines_to_late_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed order lines with their order's date, customer and territory, also where the header comes later."""
+    tables = output_tables(spark, "late_headers", root)
+    return LH.match_lines_to_late_headers(spark, root, tables.path("lines"), tables.path("_progress"))

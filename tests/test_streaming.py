@@ -157,3 +157,29 @@ def test_merge_result_does_not_depend_on_batch_sizes_or_order(spark, tmp_path):
         for b in order:
             merge_line_updates(pricer, store, keyed.where(F.col("_batch") == b).drop("_batch"))
         assert_is_fact(spark, stored_fact(store), root, latest=True)
+
+
+def test_lines_wait_for_late_headers(spark, tmp_path):
+    from marginlens.streaming.late_headers import match_lines_to_late_headers
+    raw = jobs.star_schema(spark, data("odd")).raw
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+
+    def arrive(table, part, number):
+        folder = tmp_path / f"{table}{number}"
+        getattr(raw, table).where(F.pmod("SalesOrderID", F.lit(3)) == part).coalesce(1).write.parquet(str(folder))
+        file, = folder.glob("*.parquet")
+        file.rename(incoming / f"{table}_{number}.parquet")
+
+    # Some headers come before their lines, some after, in runs of their own; some orders have none yet.
+    for step in ([("order_details", 0), ("order_headers", 1)], [("order_details", 1), ("order_headers", 0)], [("order_details", 2)],
+                 [("order_headers", 2)]):
+        for table, part in step:
+            arrive(table, part, part)
+        if len(list(incoming.glob("order_headers*"))):
+            found = match_lines_to_late_headers(spark, str(incoming), str(tmp_path / "lines"), str(tmp_path / "progress"))
+    headers = raw.order_headers.select("SalesOrderID", "OrderDate", "CustomerID", "TerritoryID", F.lit(True).alias("found")).dropDuplicates(["SalesOrderID"])
+    want = raw.order_details.join(headers, "SalesOrderID", "left").select(
+        "SalesOrderDetailID", "SalesOrderID", "ModifiedDate", "OrderDate", "CustomerID", "TerritoryID", F.coalesce("found", F.lit(False)))
+    assert bag(found.collect()) == bag(want.collect())
+    assert found.where("not matched").count() > 0
