@@ -82,8 +82,15 @@ def format_turns(turns: DataFrame, conversation_column: str = "conv_id", turn_co
     def kind(part: Column) -> Column:
         return F.when(part["type"].isin("text", *TOKENS_PER_UNIT), part["type"]).otherwise(F.lit("document"))
 
-    flat = F.array_join(F.transform(parts, lambda p: F.when(
-        kind(p) == "text", F.coalesce(escape_controls(p["text"]), F.lit(""))).otherwise(F.concat(F.lit("<|"), kind(p), F.lit("|>")))), "")
+    # Neighbouring texts are one text before its control strings are escaped, lest they join into one.
+    def add(done: Column, part: Column) -> Column:
+        text = kind(part) == "text"
+        closed = F.concat(done["flat"], escape_controls(done["text"]), F.lit("<|"), kind(part), F.lit("|>"))
+        return F.struct(F.when(text, done["flat"]).otherwise(closed).alias("flat"),
+                        F.when(text, F.concat(done["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"))
+
+    flat = F.aggregate(parts, F.struct(F.lit("").alias("flat"), F.lit("").alias("text")), add,
+                       lambda done: F.concat(done["flat"], escape_controls(done["text"])))
     attached = F.transform(F.filter(parts, lambda p: kind(p) != "text"), lambda p, i: F.struct(
         i.alias("place"), kind(p).alias("type"), p["uri"].alias("uri"),
         F.ceil(F.coalesce(p["units"], F.lit(1.0)) * F.element_at(rates, kind(p))).alias("tokens")))
