@@ -101,7 +101,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of every document."""
     mix = mix_sources(_table(spark, root, "documents"), Scratch(spark, "mix"))
-    return words_taken(mix).select("doc_id", "size", "source_size", "target", "taken")
+    return words_taken(mix).select("doc_id", "size", "source_size", "target", "taken", "first_slot")
 
 
 def verify_manifest(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ belongs to the source on whose part of the cumulative weights the i-th point of
 the golden-ratio sequence falls, so every stretch of the mix holds the sources in
 nearly their proportions. A source's documents form a shuffled tape, read again
 from the start when it ends, and its n-th slot takes the n-th block of the tape.
+Nothing is taken without a slot: a source is done when its target is reached or the
+slots end, and slots that fall to it later stay empty.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ MAX_REPEATS = 2
 BLOCK_WORDS = 16_384
 # A small source still has to span many blocks for its place in the mix to be even.
 SLOTS_PER_SOURCE = 1_000
+# Every source has room for this many blocks at least, so that its slots come early enough.
+LEAST_BLOCKS = 16
 ROWS_PER_RANGE = 2_000
 BROADCAST_SOURCES = 100_000
 _CELLS = 4_096
@@ -83,7 +87,7 @@ def _running(df: DataFrame, group: str, part: str, order: list[str], value: Colu
 
 def mix_sources(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
-                max_repeats: int = MAX_REPEATS, seed: int = 11, row_column: str | None = None) -> Mix:
+                max_repeats: int = MAX_REPEATS, seed: int = 11, row_column: str | None = None, length: float = 1.0) -> Mix:
     """Plan a mix that takes ``total_share`` of all words, split over the sources by weight.
 
     ``documents`` has one row per row of ``docs``: row_id (``row_column``, a unique
@@ -91,7 +95,8 @@ def mix_sources(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", te
     source, source_size, target (words to take from its source). ``segments`` has
     the words taken: row_id, slot (position in the mix), first_word and n_words
     within the document. Each source's segments add up to its target, rounded
-    down, and no document is taken more than ``max_repeats`` times.
+    down, and no document is taken more than ``max_repeats`` times. A ``length`` below 1
+    ends the schedule after that part of it, so every source gives about that part.
 
     NULL is a source of its own. Documents without words take no part but keep
     their row. The same documents always give the same mix.
@@ -123,24 +128,25 @@ def mix_sources(docs: DataFrame, scratch: Scratch, id_column: str = "doc_id", te
     taken = blocks.select("row_id", "source_no", "block", (first - F.col("start")).alias("first_word"),
                           (F.least("end", (F.col("block") + 1) * block) - first).alias("n_words"))
 
-    slots = total // block + n_sources
+    known = sources.where("target > 0").withColumn("room", F.greatest("target", F.lit(float(LEAST_BLOCKS * block))))
+    due = (known.agg(F.sum("room")).first()[0] or 0) / block
+    # Points stray from their proportions by a few; a whole schedule is twice as long as its blocks need.
+    slots = math.ceil(due * (2 if length >= 1 else length))
     points = spark.range(slots).select(F.col("id").alias("slot"), F.floor(F.col("id") / ROWS_PER_RANGE).alias("part"), (
         F.pmod(F.col("id") * _GOLDEN_STEP, F.lit(_GOLDEN_SCALE)) / _GOLDEN_SCALE).alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * _CELLS))
-    upto = F.sum("target").over(Window.orderBy("source_no")) / F.sum("target").over(Window.partitionBy())
-    spans = sources.where("target > 0").withColumn("upto", upto).withColumn(
+    upto = F.sum("room").over(Window.orderBy("source_no")) / F.sum("room").over(Window.partitionBy())
+    spans = known.withColumn("upto", upto).withColumn(
         "after", F.coalesce(F.lag("upto").over(Window.orderBy("source_no")), F.lit(0.0)))
     spans = spans.select("source_no", "after", "upto", F.explode(F.sequence(
         F.floor(F.col("after") * _CELLS), F.floor(F.col("upto") * _CELLS))).alias("cell"))
     drawn = points.join(spans, "cell").where("point >= after and point < upto").select("source_no", "slot", "part")
     ranked = _running(drawn, "source_no", "part", ["slot"], F.lit(1), "block")
-    # A source whose last slots lie beyond the points drawn ends the mix.
-    segments = taken.join(ranked, ["source_no", "block"], "left").select(
-        "row_id", F.coalesce("slot", F.col("block") + slots).alias("slot"), "first_word", "n_words")
+    segments = taken.join(ranked, ["source_no", "block"]).select("row_id", "slot", "first_word", "n_words")
     return Mix(documents.drop("source_no"), segments)
 
 
 def words_taken(mix: Mix) -> DataFrame:
-    """``mix.documents`` with ``taken``, the words that the mix takes of each, repeats counted."""
-    taken = mix.segments.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    """``mix.documents`` with ``taken``, the words that the mix takes of each, repeats counted, and ``first_slot``, where it first appears."""
+    taken = mix.segments.groupBy("row_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     return mix.documents.join(taken, "row_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))

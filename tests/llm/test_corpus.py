@@ -1,5 +1,6 @@
 """Classifiers on held-out rows, source mixing and sharding."""
 
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ import corpus_pipeline
 from marginlens.llm import jobs
 from marginlens.llm.mixing import mix_sources, source_targets, words_taken
 from marginlens.llm.sharding import SHARDS, assign_shards, lookup_table
+from marginlens.llm.storage import Scratch
 from marginlens.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import data
 
@@ -68,6 +70,35 @@ def test_mix_meets_its_targets(spark, scratch):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1
 
 
+def test_slots_decide_what_is_taken(spark, scratch):
+    # Sources from one document to thousands of words, the whole schedule rebuilt in Python.
+    docs = [(i, " ".join(["w"] * (3 + i % 40)), "tiny" if i == 0 else "small" if i < 9 else "abc"[i % 3]) for i in range(2500)]
+    mix = mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"), scratch)
+    targets = {r.source: r.target for r in mix.documents.collect()}
+    order, block = sorted(targets), max(1, sum(map(int, targets.values())) // (1_000 * len(targets)))
+    room = {s: max(targets[s], 16.0 * block) for s in order}
+    given, slots = dict.fromkeys(order, 0), {s: [] for s in order}
+    for slot in range(math.ceil(2 * sum(room.values()) / block)):
+        point, source = slot * 1_327_217_885 % 2**31 / 2**31 * sum(room.values()), 0
+        while point >= room[order[source]] and source < len(order) - 1:
+            point -= room[order[source]]
+            source += 1
+        if given[order[source]] < int(targets[order[source]]):
+            given[order[source]] += block
+            slots[order[source]].append(slot)
+    used = mix.segments.join(mix.documents, "row_id").groupBy("source").agg(F.sum("n_words").alias("n"), F.collect_set("slot").alias("slots"))
+    for row in used.collect():
+        assert row.n == int(targets[row.source]) and sorted(row.slots) == slots[row.source]
+
+
+def test_a_shorter_schedule_takes_less(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "repeat('w ', 20) AS text", "cast(id % 4 AS string) AS source")
+    half = words_taken(mix_sources(docs, Scratch(spark, "test"), length=0.5))
+    for row in half.groupBy("source").agg(F.sum("taken").alias("n"), F.first("target").alias("target")).collect():
+        assert abs(row.n / row.target - 0.5) < 0.01
+    assert mix_sources(docs.limit(0), Scratch(spark, "test")).segments.count() == 0
+
+
 def test_segments_alternate_between_sources(spark, scratch):
     docs = spark.range(600).selectExpr("id AS doc_id", "repeat('w ', 50) AS text", "cast(id % 2 AS string) AS source")
     mix = mix_sources(docs, scratch)
