@@ -35,9 +35,8 @@ from marginlens.plans import store_ranges as SR
 from marginlens.plans.models import StarSchema
 from marginlens.plans.staging import stage
 from marginlens.sources import landing as L
-from marginlens.sources import store as ST
 from marginlens.sources.raw import RawTables
-from marginlens.sources.tables import TableFolder
+from marginlens.sources.tables import TableFolder, TableSet
 from marginlens.streaming import late_headers as LH
 from marginlens.streaming import merge as MG
 from marginlens.streaming import order_lines as S
@@ -408,16 +407,14 @@ def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
 
 def build_sales_marts(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and store the marts from the raw tables; ``(mart, rows)`` of the stored marts."""
-    store = ST.store_for(spark, "marts", output_key(root))
-    B.build_marts(star_schema(spark, root), store)
-    return B.mart_counts(store)
+    return B.build_marts(star_schema(spark, root), output_set(spark, "marts", root))
 
 
 def rebuild_after_interruption(spark: SparkSession, root: str) -> DataFrame:
     """Run the mart build again after a stopped one; the result equals a clean build.
 
-    A stopped build leaves only uncommitted versions, which readers never
-    see, so the rerun starts from scratch and commits a complete version.
+    A stopped build leaves the earlier marts in place and its own rows where no
+    reader looks; the rerun starts from scratch and overwrites them.
     """
     return build_sales_marts(spark, root)
 
@@ -432,6 +429,11 @@ def output_tables(spark: SparkSession, job: str, root: str) -> TableFolder:
     return TableFolder(spark, f"{SE.output_dir(spark)}/{job}/{output_key(root)}")
 
 
+def output_set(spark: SparkSession, job: str, root: str) -> TableSet:
+    """The tables that ``job`` replaces together for one source folder."""
+    return TableSet(spark, f"{SE.output_dir(spark)}/{job}/{output_key(root)}")
+
+
 def output_key(root: str) -> str:
     """A stable folder name for the outputs derived from one source folder.
 
@@ -446,33 +448,27 @@ def output_key(root: str) -> str:
 
 # ------------------------------------------------------------------ streaming
 
-def _stream_paths(spark: SparkSession, root: str, job: str):
-    """The output store of a streaming job and its progress folder inside it.
-
-    Progress lives with the output it describes, so the two always agree: a
-    fresh output folder starts the stream from the beginning, an existing one
-    resumes it.
-    """
-    store = ST.store_for(spark, "streams", job, output_key(root))
-    return store, f"{store.root}/_progress"
+# A stream's progress lies beside the output it describes, so the two always agree.
+PROGRESS = "_progress"
 
 
 def stream_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Price order lines as they arrive in ``root`` and append them to a stored fact."""
-    store, checkpoint = _stream_paths(spark, root, "stream_fact_sales")
-    return S.stream_fact_sales(star_schema(spark, root), S.LineStreamSource(root), store, checkpoint)
+    tables = output_tables(spark, "stream_fact_sales", root)
+    return S.stream_fact_sales(star_schema(spark, root), S.LineStreamSource(root), tables.path("fact_sales"), tables.path(PROGRESS))
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lines, revenue, profit and margin kept current while lines arrive."""
-    store, checkpoint = _stream_paths(spark, root, "stream_monthly_revenue")
-    return S.stream_monthly_revenue(star_schema(spark, root), S.LineStreamSource(root), store, checkpoint)
+    progress = output_tables(spark, "stream_monthly_revenue", root).path(PROGRESS)
+    return S.stream_monthly_revenue(star_schema(spark, root), S.LineStreamSource(root),
+                                    output_set(spark, "stream_monthly_revenue", root), progress)
 
 
 def stream_line_checks(spark: SparkSession, root: str) -> DataFrame:
     """Line-level checks on arriving lines, failing rows quarantined; failures per check."""
-    store, checkpoint = _stream_paths(spark, root, "stream_line_checks")
-    return S.stream_line_checks(star_schema(spark, root), S.LineStreamSource(root), store, checkpoint)
+    tables = output_tables(spark, "stream_line_checks", root)
+    return S.stream_line_checks(star_schema(spark, root), S.LineStreamSource(root), tables.path("quarantine"), tables.path(PROGRESS))
 
 
 # ------------------------------------------------------------------ merges
@@ -485,7 +481,7 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
     modification date are a batch of their own.
     """
     star = star_schema(spark, root)
-    store = ST.store_for(spark, "merged_fact", output_key(root))
+    tables = output_set(spark, "merged_fact", root)
     pricer = S.LinePricer(star)
     raw = star.raw.order_details
     modified = F.col("ModifiedDate")
@@ -494,12 +490,12 @@ def merge_order_line_updates(spark: SparkSession, root: str) -> DataFrame:
         for year in range(last, first - 1, -1) if first is not None else []:
             # A range of dates lets the scan skip files of other years.
             begin, end = (F.make_timestamp_ntz(*[F.lit(x) for x in (y, 1, 1, 0, 0, 0)]) for y in (year, year + 1))
-            MG.merge_line_updates(pricer, store, raw.where((modified >= begin) & (modified < end)))
+            MG.merge_line_updates(pricer, tables, raw.where((modified >= begin) & (modified < end)))
         if undated:
-            MG.merge_line_updates(pricer, store, raw.where(modified.isNull()))
+            MG.merge_line_updates(pricer, tables, raw.where(modified.isNull()))
     finally:
         pricer.close()
-    return MG.stored_fact(store)
+    return MG.stored_fact(tables)
 
 
 # ------------------------------------------------------------------ approximate reports
@@ -555,12 +551,11 @@ def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the marts, then store every dashboard table computed from them.
 
     The order lines are priced once, by the mart build; the nineteen reports
-    read the stored marts and are committed together as one version.
+    read the stored marts and replace the earlier ones together.
     """
-    key = output_key(root)
-    marts = ST.store_for(spark, "dashboard_marts", key)
+    marts = output_set(spark, "dashboard_marts", root)
     B.build_marts(star_schema(spark, root), marts)
-    return B.refresh_dashboard(B.StoredStar(marts), ST.store_for(spark, "dashboard", key))
+    return B.refresh_dashboard(B.StoredStar(marts), output_set(spark, "dashboard", root))
 
 
 def products_bought_together(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -577,7 +572,7 @@ def forecast_product_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_checked_fact(spark: SparkSession, root: str) -> DataFrame:
     """Store the fact rows that pass every check, quarantine the rest; rows and revenue per outcome."""
-    return CF.publish_checked_fact(star_schema(spark, root).costed_lines, ST.store_for(spark, "checked_fact", output_key(root)))
+    return CF.publish_checked_fact(star_schema(spark, root).costed_lines, output_set(spark, "checked_fact", root))
 
 
 def restate_product_costs(spark: SparkSession, root: str, cutoff: str = "2023-06-30 00:00:00") -> DataFrame:
@@ -591,7 +586,7 @@ def restate_product_costs(spark: SparkSession, root: str, cutoff: str = "2023-06
                                                  star.staged("stg_sales_special_offer"), star.staged("stg_sales_customer")))
 
     return RS.restate_product_costs(star.staged("stg_sales_order_detail"), *history, price,
-                                    ST.store_for(spark, "restated_fact", output_key(root)))
+                                    output_set(spark, "restated_fact", root))
 
 
 def refresh_price_histories(spark: SparkSession, root: str) -> DataFrame:

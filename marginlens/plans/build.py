@@ -1,10 +1,9 @@
 """Building and storing the star schema.
 
 A build stages every raw table, publishes the staging and intermediate
-models as SQL views (not stored), and stores the three marts. Marts are
-written as new versions and committed together, so readers switch from one
-complete build to the next, and a build stopped at any point can simply be
-run again.
+models as SQL views (not stored), and stores the three marts. These replace the
+earlier ones together, so readers switch from one complete build to the next, and
+a build stopped at any point can simply be run again.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from marginlens.plans.models import StarSchema
 from marginlens.schemas import STAGING_SOURCE, RAW_TABLES
-from marginlens.sources.store import Entry, TableStore
-from marginlens.sources.tables import TableFolder
+from marginlens.sources.tables import TableFolder, TableSet
 
 MARTS = ("fact_sales", "dim_product", "dim_store")
 
@@ -43,18 +41,10 @@ def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_marts(star: StarSchema, store: TableStore) -> list[Entry]:
-    """Publish views, then write and commit the three marts as one version."""
+def build_marts(star: StarSchema, marts: TableSet) -> DataFrame:
+    """Publish views, then store the three marts; ``(mart, rows)`` of the stored marts."""
     publish_views(star)
-    return store.publish({"fact_sales": star.fact_sales, "dim_product": star.dim_product,
-                          "dim_store": star.dim_store})
-
-
-def mart_counts(store: TableStore) -> DataFrame:
-    """``(mart, rows)`` of the committed marts, counted from the stored data."""
-    parts = [store.read(m).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(m).alias("mart"), "rows")
-             for m in MARTS]
-    return reduce(DataFrame.unionByName, parts)
+    return marts.replace({mart: getattr(star, mart) for mart in MARTS}).withColumnRenamed("table_name", "mart")
 
 
 def write_marts_by_year(star: StarSchema, marts: TableFolder) -> DataFrame:
@@ -108,20 +98,20 @@ class StoredStar:
     filter on ``order_year`` reads only the matching years.
     """
 
-    def __init__(self, store: TableStore | TableFolder):
-        self.store = store
+    def __init__(self, marts: TableSet | TableFolder):
+        self.marts = marts
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self.store.read("fact_sales")
+        return self.marts.read("fact_sales")
 
     @property
     def dim_product(self) -> DataFrame:
-        return self.store.read("dim_product")
+        return self.marts.read("dim_product")
 
     @property
     def dim_store(self) -> DataFrame:
-        return self.store.read("dim_store")
+        return self.marts.read("dim_store")
 
 
 def dashboard_tables(star) -> dict[str, DataFrame]:
@@ -153,16 +143,14 @@ def dashboard_tables(star) -> dict[str, DataFrame]:
     }
 
 
-def refresh_dashboard(star, reports: TableStore, parallelism: int = 4) -> DataFrame:
-    """Store every dashboard table as one new version; ``(report, rows)`` of what was stored.
+def refresh_dashboard(star, reports: TableSet, parallelism: int = 4) -> DataFrame:
+    """Store every dashboard table, all at once for readers; ``(report, rows)`` of what was stored.
 
     Pass a ``StoredStar`` so that the reports read the stored marts instead of
     pricing the order lines again for each report. The reports are written by
     ``parallelism`` concurrent jobs.
     """
-    entries = reports.publish(dashboard_tables(star), parallelism=parallelism)
-    return star.fact_sales.sparkSession.createDataFrame([(e.dataset, e.rows) for e in entries],
-                                                        "report string, rows bigint")
+    return reports.replace(dashboard_tables(star), parallelism).withColumnRenamed("table_name", "report")
 
 
 def _dashboard_sql() -> str:

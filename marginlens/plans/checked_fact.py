@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginlens.operators.saved import saved
 from marginlens.plans.models import FACT_COLUMNS, with_measures
-from marginlens.sources.store import TableStore
+from marginlens.sources.tables import TableSet
 
 OUTCOMES = ("superseded", "repeat", "missing_value", "out_of_range", "published")
 REQUIRED = ("product_id", "order_date", "unit_price", "line_total", "net_revenue", "total_cost", "profit", "gross_margin_pct")
@@ -33,7 +33,7 @@ def checked_lines(costed: DataFrame) -> DataFrame:
     return lines.select(*FACT_COLUMNS, outcome.alias("outcome"))
 
 
-def publish_checked_fact(costed: DataFrame, store: TableStore) -> DataFrame:
+def publish_checked_fact(costed: DataFrame, tables: TableSet) -> DataFrame:
     """Store the rows that pass as ``checked_fact`` and the others as ``quarantine``.
 
     Both replace their earlier versions together, once both are written. Returns
@@ -41,10 +41,10 @@ def publish_checked_fact(costed: DataFrame, store: TableStore) -> DataFrame:
     """
     lines = saved(checked_lines(costed))
     passed = F.col("outcome") == "published"
-    store.publish({"checked_fact": lines.where(passed).drop("outcome"), "quarantine": lines.where(~passed)})
-    stored = store.read("checked_fact").withColumn("outcome", F.lit("published")).unionByName(store.read("quarantine"))
+    tables.replace({"checked_fact": lines.where(passed).drop("outcome"), "quarantine": lines.where(~passed)})
+    stored = tables.read("checked_fact").withColumn("outcome", F.lit("published")).unionByName(tables.read("quarantine"))
     sums = stored.groupBy("outcome").agg(F.count("*").alias("rows"), F.sum("net_revenue").alias("net_revenue"),
                                          F.sum("profit").alias("profit"))
-    every = store.spark.createDataFrame([(x,) for x in OUTCOMES], "outcome string")
+    every = tables.spark.createDataFrame([(x,) for x in OUTCOMES], "outcome string")
     return every.join(sums, "outcome", "left").select("outcome", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), *[
         F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,8)").alias(c) for c in ("net_revenue", "profit")])

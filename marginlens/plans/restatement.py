@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.saved import saved
-from marginlens.sources.store import Entry, TableStore, new_run_id
+from marginlens.sources.tables import TableSet
 
 FACT = "fact_sales"
 BROADCAST_PRODUCTS = 1_000_000
 
 
-def _replace(store: TableStore, fact: DataFrame) -> None:
-    """Make ``fact`` the current version; the one before stays readable until it is expired."""
-    run_id = new_run_id()
-    path = store.write(FACT, fact, run_id)
-    store.commit([Entry(FACT, "", path, store.spark.read.parquet(path).count())], run_id)
-
-
 def _restated(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines, cost and profit per order year and product where the two states differ."""
     states = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
@@ -36,7 +29,7 @@ def _restated(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def restate_product_costs(lines: DataFrame, known: DataFrame, arrived: DataFrame,
-                          price: Callable[[DataFrame, DataFrame], DataFrame], store: TableStore) -> DataFrame:
+                          price: Callable[[DataFrame, DataFrame], DataFrame], tables: TableSet) -> DataFrame:
     """Store the fact at the ``known`` costs, then apply the costs that ``arrived``.
 
     ``price`` turns staged order lines and a cost history into fact rows. A new
@@ -45,11 +38,9 @@ def restate_product_costs(lines: DataFrame, known: DataFrame, arrived: DataFrame
     priced again, and the stored rows of all other products are taken over as they
     are. Applying the same costs again gives the same fact.
     """
-    _replace(store, price(lines, known))
-    before = store.read(FACT)
+    tables.replace({FACT: price(lines, known)})
+    before = tables.read(FACT)
     products, _ = broadcast_if_small(saved(arrived.select("product_id").where("product_id is not null").distinct()), BROADCAST_PRODUCTS)
     repriced = saved(price(lines.join(products, "product_id", "left_semi"), known.unionByName(arrived)))
-    _replace(store, before.join(products, "product_id", "left_anti").select(before.columns).unionByName(repriced))
-    report = saved(_restated(before.join(products, "product_id", "left_semi"), repriced))
-    store.expire()
-    return report
+    tables.replace({FACT: before.join(products, "product_id", "left_anti").select(before.columns).unionByName(repriced)})
+    return saved(_restated(before.join(products, "product_id", "left_semi"), repriced))

@@ -1,54 +1,43 @@
-"""Upserting changed order lines into a stored fact, keyed by line id.
-
-A batch of raw line versions is reduced to its latest version per id, priced and
-appended as a part of its own, so a batch writes in proportion to its own size.
-Readers take, for each id, the rows of the newest version, and of equal versions
-those of the latest batch (a version without a date is older than any other); replaying a batch therefore changes nothing.
-``compact_fact`` rewrites the parts as one, without the rows no reader sees.
-"""
+"""Upserting changed order lines into a stored fact, keyed by line id."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import broadcast_if_small
+from marginlens.operators.saved import saved
 from marginlens.plans.diagnostics import latest_line_versions
 from marginlens.plans.models import FACT_COLUMNS
-from marginlens.sources.store import Entry, TableStore, new_run_id
+from marginlens.sources.tables import TableSet
 from marginlens.streaming.order_lines import LinePricer
 
-LINE = "sales_order_detail_id"
-VERSION, RUN = "_version", "_run"
-DATASET = "fact_versions"
-
-
-def merge_line_updates(pricer: LinePricer, store: TableStore, batch: DataFrame, dataset: str = DATASET) -> int:
-    """Apply one batch of raw order-line versions to the stored fact; returns the rows written."""
-    latest = latest_line_versions(batch)
-    versions = latest.select(F.col("SalesOrderDetailID").alias("_line"), F.col("ModifiedDate").alias(VERSION))
-    run_id = new_run_id()
-    priced = pricer.fact(latest).join(versions, F.col(LINE) == F.col("_line")).select(
-        *FACT_COLUMNS, VERSION, F.lit(run_id).alias(RUN))
-    path = store.write(dataset, priced, run_id)
-    rows = store.spark.read.parquet(path).count()
-    store.commit([Entry(dataset, f"batch={run_id}", path, rows)], run_id)
-    return rows
-
-
-def _current_rows(store: TableStore, dataset: str) -> DataFrame:
-    newest = F.max(F.struct(VERSION, RUN)).over(Window.partitionBy(LINE))
-    return store.read(dataset).withColumn("_newest", newest).where(
-        F.col("_newest")[VERSION].eqNullSafe(F.col(VERSION)) & (F.col("_newest")[RUN] == F.col(RUN))).drop("_newest")
-
-
-def stored_fact(store: TableStore, dataset: str = DATASET) -> DataFrame:
-    """The merged fact, without its merge bookkeeping."""
-    return _current_rows(store, dataset).select(*FACT_COLUMNS)
+FACT = "fact_sales"
+LINE, VERSION = "sales_order_detail_id", "modified_date"
+BROADCAST_LINES = 2_000_000
 
 
-def compact_fact(store: TableStore, dataset: str = DATASET) -> None:
-    """Replace all parts of the merged fact by one that holds only its current rows.
+def merge_line_updates(pricer: LinePricer, tables: TableSet, batch: DataFrame) -> None:
+    """Apply one batch of raw order-line versions to the stored fact.
 
-    Run it between batches: a batch applied meanwhile would be replaced with the rest.
+    Of each line the latest version stays, wherever it comes from; a version without a
+    date is older than any other. A batch's version replaces a stored one of the same
+    date, so applying a batch again changes nothing. The stored fact is written anew
+    without being shuffled, as long as the batch is small enough to broadcast.
     """
-    store.publish({dataset: _current_rows(store, dataset)})
+    latest = saved(latest_line_versions(batch))
+    if not tables.exists():
+        tables.replace({FACT: pricer.versioned_fact(latest)})
+        return
+    stored = tables.read(FACT)
+    offered, _ = broadcast_if_small(latest.select(F.col("SalesOrderDetailID").alias(LINE), F.col("ModifiedDate").alias("_offered")), BROADCAST_LINES)
+    outdated = F.col(VERSION).isNotNull() & (F.col("_offered").isNull() | (F.col("_offered") < F.col(VERSION)))
+    newer = stored.join(offered, LINE).where(outdated).select(F.col(LINE).alias("SalesOrderDetailID")).distinct()
+    accepted = saved(latest.join(newer, "SalesOrderDetailID", "left_anti").select(latest.columns))
+    replaced, _ = broadcast_if_small(accepted.select(F.col("SalesOrderDetailID").alias(LINE)), BROADCAST_LINES)
+    tables.replace({FACT: stored.join(replaced, LINE, "left_anti").select(stored.columns).unionByName(pricer.versioned_fact(accepted))})
+
+
+def stored_fact(tables: TableSet) -> DataFrame:
+    """The merged fact."""
+    return tables.read(FACT).select(*FACT_COLUMNS)

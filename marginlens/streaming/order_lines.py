@@ -2,10 +2,10 @@
 
 Order-line files are read as a file stream, in arrival order, and priced
 against the current headers, cost history, offers and customers (read whole,
-as static tables). Progress is kept in a streaming checkpoint folder, and
-every micro-batch's output is committed to a ``TableStore`` under its epoch,
-so stopping and restarting at any point neither loses nor doubles a line: a
-replayed epoch supersedes its earlier attempt.
+as static tables). Progress is kept in a streaming checkpoint folder. Fact rows and
+failing lines go to Spark's streaming file sink, which lists the files of complete
+micro-batches; monthly figures are replaced whole. So stopping and restarting at any
+point neither loses nor doubles a line.
 
 No watermark drops late lines: a line arriving long after its order date is
 priced and counted like any other.
@@ -17,16 +17,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marginlens.functions.measures import ratio
 from marginlens.plans.models import (
-    BuildOptions, StarSchema, costed_order_lines, fact_sales, int_sales_order_with_cost,
-    order_table_sizes, orders_with_store,
+    FACT_COLUMNS, BuildOptions, StarSchema, costed_order_lines, order_table_sizes, orders_with_store, with_measures,
 )
 from marginlens.plans.staging import stage_sales_order_detail
 from marginlens.schemas import raw_schema
-from marginlens.sources.store import Entry, TableStore, new_run_id
+from marginlens.sources.tables import TableSet
 
 LINE_CHECKS = ["null_product", "unknown_product", "orphan_order", "null_price", "bad_quantity",
                "discount_range"]
@@ -79,54 +77,43 @@ class LinePricer:
         if not self.small["header"]:
             self.orders.unpersist()
 
-    def fact(self, raw_lines: DataFrame) -> DataFrame:
+    def versioned_fact(self, raw_lines: DataFrame) -> DataFrame:
+        """The fact's rows with the ``modified_date`` of their line."""
         costed = costed_order_lines(stage_sales_order_detail(raw_lines), self.header, self.history,
                                     self.offer, self.customer, self.options, self.small, self.orders)
-        return fact_sales(int_sales_order_with_cost(costed))
-
+        return with_measures(costed).select(*FACT_COLUMNS, "modified_date")
 
-def _run(query_df: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append") -> None:
-    (query_df.writeStream.outputMode(output_mode)
-             .foreachBatch(batch_fn)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start()
-             .awaitTermination())
+    def fact(self, raw_lines: DataFrame) -> DataFrame:
+        return self.versioned_fact(raw_lines).select(*FACT_COLUMNS)
 
 
-def _commit_epoch(store: TableStore, dataset: str, df: DataFrame, epoch: int) -> None:
-    run_id = new_run_id()
-    path = store.write(dataset, df, run_id)
-    rows = df.sparkSession.read.parquet(path).count()
-    store.commit([Entry(dataset, f"epoch={epoch:012d}", path, rows)], run_id)
+def _append(rows: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Add the streamed ``rows`` available now to the Parquet files in ``output``; returns all that is stored."""
+    writer = rows.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return rows.sparkSession.read.schema(rows.schema).parquet(output)
 
 
-def stream_fact_sales(star: StarSchema, source: LineStreamSource, store: TableStore,
-                      checkpoint: str) -> DataFrame:
-    """Append every arriving line, priced, to the stored fact; returns the stored fact.
+def stream_fact_sales(star: StarSchema, source: LineStreamSource, output: str, checkpoint: str) -> DataFrame:
+    """Append every arriving line, priced, to the fact stored in ``output``; returns the stored fact.
 
     Runs until the lines available now are consumed; calling it again
     resumes from the checkpoint.
     """
     pricer = LinePricer(star)
-
-    def batch(lines: DataFrame, epoch: int) -> None:
-        _commit_epoch(store, "fact_sales", pricer.fact(lines), epoch)
-
     try:
-        _run(source.read(star.spark), checkpoint, batch)
+        return _append(pricer.fact(source.read(star.spark)), output, checkpoint)
     finally:
         pricer.close()
-    return store.read("fact_sales")
 
 
-def stream_monthly_revenue(star: StarSchema, source: LineStreamSource, store: TableStore,
+def stream_monthly_revenue(star: StarSchema, source: LineStreamSource, tables: TableSet,
                            checkpoint: str) -> DataFrame:
     """Keep lines, revenue, profit and margin per order month current as lines arrive.
 
     A stateful streaming aggregation (one state row per month, no watermark,
-    so late lines still update their month); each micro-batch commits the
-    complete monthly table as the current version.
+    so late lines still update their month); each micro-batch replaces the
+    complete monthly table.
     """
     pricer = LinePricer(star)
     fact = pricer.fact(source.read(star.spark))
@@ -136,13 +123,14 @@ def stream_monthly_revenue(star: StarSchema, source: LineStreamSource, store: Ta
                         F.sum("profit").alias("profit")))
 
     def batch(result: DataFrame, epoch: int) -> None:
-        store.publish({"monthly_revenue": result})
+        tables.replace({"monthly_revenue": result})
 
+    writer = monthly.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
     try:
-        _run(monthly, checkpoint, batch, output_mode="complete")
+        writer.trigger(availableNow=True).start().awaitTermination()
     finally:
         pricer.close()
-    stored = store.read("monthly_revenue")
+    stored = tables.read("monthly_revenue")
     return stored.select("order_year", "order_month", "lines", "revenue", "profit",
                          ratio("profit", "revenue").alias("margin_pct"))
 
@@ -166,21 +154,10 @@ def line_check_failures(raw_lines: DataFrame, header: DataFrame, products: DataF
                   .drop("_oid", "_pid"))
 
 
-CHECK_COUNTS_SCHEMA = StructType([StructField("check_name", StringType()),
-                                  StructField("failures", LongType())])
-
-
-def stream_line_checks(star: StarSchema, source: LineStreamSource, store: TableStore,
-                       checkpoint: str) -> DataFrame:
-    """Quarantine failing lines as they arrive; return failures per check over all lines."""
-    header = star.raw.order_headers
-    products = star.raw.products
-
-    def batch(lines: DataFrame, epoch: int) -> None:
-        _commit_epoch(store, "quarantine", line_check_failures(lines, header, products), epoch)
-
-    _run(source.read(star.spark), checkpoint, batch)
-    quarantine = store.read("quarantine", raw_schema("order_details").add("check_name", StringType()))
+def stream_line_checks(star: StarSchema, source: LineStreamSource, output: str, checkpoint: str) -> DataFrame:
+    """Quarantine failing lines in ``output`` as they arrive; return failures per check over all lines."""
+    failures = line_check_failures(source.read(star.spark), star.raw.order_headers, star.raw.products)
+    quarantine = _append(failures, output, checkpoint)
     counts = quarantine.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
     names = star.spark.createDataFrame([(n,) for n in LINE_CHECKS], "check_name string")
     return (names.join(counts, "check_name", "left")

@@ -12,7 +12,6 @@ import pytest
 
 from marginlens import jobs
 from marginlens.schemas import RAW_TABLES, raw_schema
-from marginlens.sources.store import store_for
 
 
 def d(text):
@@ -260,7 +259,7 @@ def test_only_rows_that_pass_are_published(spark, tmp_path):
         assert by(jobs.publish_checked_fact(spark, root), "outcome", "rows", "net_revenue", "profit") == [
             ("missing_value", 1, 1000, 400), ("out_of_range", 1, -150, -250), ("published", 6, 3294, 308),
             ("repeat", 1, 600, -300), ("superseded", 1, 1000, 300)]
-    store = store_for(spark, "checked_fact", jobs.output_key(root))
+    store = jobs.output_set(spark, "checked_fact", root)
     assert by(store.read("checked_fact"), "sales_order_detail_id") == [(1,), (2,), (5,), (6,), (7,), (8,)]
 
 
@@ -272,7 +271,7 @@ def test_later_costs_restate_earlier_sales(spark, tmp_path):
     assert by(jobs.restate_product_costs(spark, root), "order_year", "product_id", "lines_before", "lines_after", "cost_before",
               "cost_after", "profit_before", "profit_after") == [
         (2011, 1, 1, 1, 600, 700, 400, 300), (2013, 1, 1, 1, 600, 700, 300, 200)]
-    stored, rebuilt = store_for(spark, "restated_fact", jobs.output_key(root)).read("fact_sales"), jobs.build_fact_sales(spark, root)
+    stored, rebuilt = jobs.output_set(spark, "restated_fact", root).read("fact_sales"), jobs.build_fact_sales(spark, root)
     assert stored.exceptAll(rebuilt).count() == rebuilt.exceptAll(stored).count() == 0
 
 

@@ -1,4 +1,4 @@
-"""Stored outputs: landing, marts, year partitions, views and the commit protocol."""
+"""Stored outputs: landing, marts, year partitions, views and tables replaced together."""
 
 import collections
 
@@ -6,8 +6,7 @@ import pytest
 
 from marginlens import jobs
 from marginlens.plans import build as B
-from marginlens.sources.store import TableStore, new_run_id, store_for
-from marginlens.sources.tables import TableFolder
+from marginlens.sources.tables import TableFolder, TableSet
 from tests.conftest import data
 from tests.sql_equivalence import assert_matches_sql, bag, plan_text
 
@@ -28,7 +27,7 @@ def test_counts_match_sources(spark, job, sql):
 def test_stored_fact_round_trips(spark):
     root = data("odd")
     jobs.build_sales_marts(spark, root)
-    store = store_for(spark, "marts", jobs.output_key(root))
+    store = jobs.output_set(spark, "marts", root)
     assert bag(store.read("fact_sales").collect()) == bag(jobs.build_fact_sales(spark, root).collect())
 
 
@@ -39,20 +38,26 @@ def test_year_partitions_hold_the_fact(spark):
     assert bag(stored.drop("order_year").collect()) == bag(jobs.build_fact_sales(spark, root).collect())
 
 
-def test_uncommitted_version_is_invisible(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    first = spark.range(3).toDF("x")
-    store.publish({"t": first})
-    store.write("t", spark.range(100).toDF("x"), new_run_id())  # stopped before its commit
-    assert store.read("t").count() == 3
-    store.publish({"t": spark.range(5).toDF("x")})
-    assert store.read("t").count() == 5
+def test_tables_are_replaced_together(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path / "set"))
+    with pytest.raises(FileNotFoundError):
+        tables.read("t")
+    tables.spare_folder().replace("t", spark.range(100))  # stopped before its end
+    assert not tables.exists()
+    tables.replace({"t": spark.range(3), "u": spark.range(1)})
+    tables.spare_folder().replace("t", spark.range(100))
+    assert (tables.read("t").count(), tables.read("u").count()) == (3, 1)
+    for rows in (5, 7, 9):
+        before = tables.read("t")  # a table may be written from its own rows
+        counts = tables.replace({"t": before.unionByName(spark.range(rows - before.count())), "u": spark.range(rows)}, parallelism=2)
+        assert {(r.table_name, r.rows) for r in counts.collect()} == {("t", rows), ("u", rows)}
+        assert (tables.read("t").count(), tables.read("u").count()) == (rows, rows)
+    assert sorted(p.name for p in (tmp_path / "set").iterdir()) == ["a", "b"]
 
 
 def test_rebuild_after_a_stopped_build_equals_a_clean_build(spark):
     root = data("sf0.001")
-    store = store_for(spark, "marts", jobs.output_key(root))
-    store.write("fact_sales", spark.range(7).toDF("x"), new_run_id())  # partial output of a stopped run
+    jobs.output_set(spark, "marts", root).spare_folder().replace("fact_sales", spark.range(7).toDF("x"))  # partial output of a stopped run
     counts = {r.mart: r.rows for r in jobs.rebuild_after_interruption(spark, root).collect()}
     assert counts["fact_sales"] == jobs.build_fact_sales(spark, root).count()
     assert counts == {r.mart: r.rows for r in jobs.build_sales_marts(spark, root).collect()}
@@ -106,7 +111,7 @@ def test_dashboard_refresh_stores_every_report_from_the_marts(spark):
     root = data("odd")
     counts = {r.report: r.rows for r in jobs.refresh_dashboard(spark, root).collect()}
     assert len(counts) == 19
-    stored = store_for(spark, "dashboard", jobs.output_key(root))
+    stored = jobs.output_set(spark, "dashboard", root)
     star = jobs.star_schema(spark, root)
     assert bag(stored.read("discount_bands").collect()) == bag(A.discount_bands(star.fact_sales).collect())
     assert counts["product_profitability"] == A.product_profitability(star.fact_sales).count()

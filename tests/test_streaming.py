@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marginlens import jobs
 from marginlens.plans.diagnostics import latest_line_versions
 from marginlens.streaming import order_lines as S
-from marginlens.streaming.merge import compact_fact, merge_line_updates, stored_fact
+from marginlens.streaming.merge import merge_line_updates, stored_fact
 from marginlens.streaming.order_lines import LinePricer
-from marginlens.sources.store import TableStore
+from marginlens.sources.tables import TableSet
 from tests.conftest import data
 from tests.sql_equivalence import assert_matches_sql, bag
 
@@ -60,7 +60,7 @@ def test_merge_keeps_lines_without_a_modification_date(spark, tmp_path):
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     root = data("sf0.001")
     star = jobs.star_schema(spark, root)
-    store = TableStore(spark, str(tmp_path / "merged"))
+    store = TableSet(spark, str(tmp_path / "merged"))
     pricer = LinePricer(star)
     raw = star.raw.order_details
     early = raw.where("ModifiedDate < '2023-01-01'")
@@ -85,18 +85,20 @@ def test_pricer_with_large_headers_prices_like_the_batch_build(spark):
     assert_is_fact(spark, pricer.fact(star.raw.order_details), root)
 
 
-def test_a_small_batch_writes_only_its_own_lines(spark, tmp_path):
+def test_a_small_batch_leaves_the_other_lines_as_they_are(spark, tmp_path):
     root = data("sf0.001")
     star = jobs.star_schema(spark, root)
-    store = TableStore(spark, str(tmp_path / "merged"))
+    store = TableSet(spark, str(tmp_path / "merged"))
     pricer = LinePricer(star)
     lines = star.raw.order_details.where("SalesOrderDetailID IS NOT NULL")
     merge_line_updates(pricer, store, lines)
     few = lines.orderBy("SalesOrderDetailID").limit(3)
-    assert merge_line_updates(pricer, store, few) <= 6
-    assert_is_fact(spark, stored_fact(store), root, latest=True)
-    compact_fact(store)
-    assert len(store.current()) == 1
+    merge_line_updates(pricer, store, few.withColumn("OrderQty", F.lit(77).cast("int")))
+    ids = [r.SalesOrderDetailID for r in few.collect()]
+    assert {r.sales_order_detail_id for r in stored_fact(store).where("order_quantity = 77").collect()} == set(ids)
+    merge_line_updates(pricer, store, few.withColumn("ModifiedDate", F.lit("1990-01-01").cast("timestamp_ntz")))
+    assert stored_fact(store).where("order_quantity = 77").count() >= len(ids)  # an older version changes nothing
+    merge_line_updates(pricer, store, latest_line_versions(lines))
     assert_is_fact(spark, stored_fact(store), root, latest=True)
 
 
@@ -124,8 +126,7 @@ def test_stream_resumes_across_arrivals_without_loss_or_doubles(spark, tmp_path)
     parts = [lines.where("ModifiedDate < '2023-01-01'"),
              lines.where("ModifiedDate >= '2023-01-01' AND ModifiedDate < '2024-07-01'"),
              lines.where("ModifiedDate >= '2024-07-01'")]
-    fact_store = TableStore(spark, str(tmp_path / "fact"))
-    month_store = TableStore(spark, str(tmp_path / "months"))
+    month_store = TableSet(spark, str(tmp_path / "months"))
     source = LineStreamSource(str(incoming), pattern="order_details*.parquet")
     for i, part in enumerate(parts):
         tmp = tmp_path / f"staging{i}"
@@ -133,12 +134,12 @@ def test_stream_resumes_across_arrivals_without_loss_or_doubles(spark, tmp_path)
         [f] = [p for p in tmp.iterdir() if p.name.endswith(".parquet")]
         incoming.mkdir(exist_ok=True)
         f.rename(incoming / f"order_details_{i}.parquet")
-        fact = stream_fact_sales(star, source, fact_store, str(tmp_path / "fact" / "_progress"))
+        fact = stream_fact_sales(star, source, str(tmp_path / "fact"), str(tmp_path / "progress"))
         monthly = stream_monthly_revenue(star, source, month_store, str(tmp_path / "months" / "_progress"))
     assert sum(p.count() for p in parts) == lines.count()
     assert_is_fact(spark, fact, root)
     assert_matches_sql(monthly, S.STREAM_MONTHLY_REVENUE_SQL, root)
-    assert fact_store.log().select(F.countDistinct("part")).first()[0] >= 3
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) >= 3
 
 
 def test_merge_result_does_not_depend_on_batch_sizes_or_order(spark, tmp_path):
@@ -153,7 +154,7 @@ def test_merge_result_does_not_depend_on_batch_sizes_or_order(spark, tmp_path):
         keyed = raw.withColumn("_batch", F.pmod(F.xxhash64("rowguid", "ModifiedDate"), F.lit(parts)))
         order = list(range(parts))
         rng.shuffle(order)
-        store = TableStore(spark, str(tmp_path / f"merged{trial}"))
+        store = TableSet(spark, str(tmp_path / f"merged{trial}"))
         for b in order:
             merge_line_updates(pricer, store, keyed.where(F.col("_batch") == b).drop("_batch"))
         assert_is_fact(spark, stored_fact(store), root, latest=True)
