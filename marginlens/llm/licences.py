@@ -4,9 +4,10 @@ Documents are cut into paragraphs and these, their lines joined, into overlappin
 pieces. A logistic regression over hashed words and word pairs tells for each piece
 how likely its most notice-like run of words is a licence notice, so text around a
 notice does not hide it. Pieces below a probability calibrated on prose held out
-from training are of unknown kind. A second regression names the family of the
-others, for that run and for each line alone, which are then compared with the
-known wordings of that family.
+from training are of unknown kind. A second regression names the likely families of
+the others, for that run and for each line alone, which are then compared with the
+known wordings of these families. A licence's bare name is a notice only if it has its
+line nearly for itself; within a sentence it is prose about the licence.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +30,20 @@ HASHED_GRAMS = 1 << 13
 # Share of prose that may pass as a licence before the comparison with wordings.
 FALSE_ALARMS = 0.001
 MIN_SIMILARITY = 0.6
+# Families at least this probable are compared; similar names such as Mozilla's and Eclipse's licence need it.
+LIKELY_FAMILY = 0.01
+# Further words that a line may hold beside a licence's bare name.
+WORDS_BESIDE_NAME = 3
 
-# Common notices of each family, as their authors publish them; the last is the short form that often stands alone.
+# Common notices of each family, as their authors publish them; the last is the short form that often stands alone:
+# the licence's name, or in the last family a whole notice.
 WORDINGS = {
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "SPDX-License-Identifier: Apache-2.0",
         "Apache License 2.0",
     ],
     "mit": [
@@ -43,6 +51,7 @@ WORDINGS = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
         "files (the \"Software\"), to deal in the Software without restriction.",
+        "SPDX-License-Identifier: MIT",
         "MIT License",
     ],
     "bsd": [
@@ -50,6 +59,7 @@ WORDINGS = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met.",
         "Released under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD",
         "BSD 3-Clause License",
     ],
     "gpl": [
@@ -57,36 +67,73 @@ WORDINGS = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation.",
         "Released under the GNU GPL v2 or later.",
+        "SPDX-License-Identifier: GPL",
         "GNU General Public License",
     ],
     "lgpl": [
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation.",
         "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL",
         "GNU Lesser General Public License",
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
         "Mozilla Public License 2.0",
     ],
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL",
+        "GNU Affero General Public License",
+    ],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "Eclipse Public License 2.0",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+        "ISC License",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+        "Released under the Unlicense.",
+    ],
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+        "Boost Software License 1.0",
+    ],
     "cc-by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
         "CC BY 4.0",
     ],
     "cc-by-sa": [
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
         "CC BY-SA 4.0",
     ],
     "cc-by-nc": [
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "CC BY-NC 4.0",
     ],
     "cc0": [
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
         "Released into the public domain under CC0 1.0 Universal.",
+        "SPDX-License-Identifier: CC0-1.0",
         "CC0 1.0 Universal",
     ],
     "all-rights-reserved": [
@@ -160,26 +207,29 @@ def _pieces(words: Column, size: int, step: int) -> Column:
 
 
 def _wordings(spark: SparkSession) -> DataFrame:
-    rows = [F.struct(F.lit(family).alias("family"), F.lit(number).alias("wording"), F.lit(text).alias("text"))
+    rows = [F.struct(F.lit(family).alias("family"), F.lit(number).alias("wording"), F.lit(text).alias("text"),
+                     F.lit(number == len(texts) - 1 and family != "all-rights-reserved").alias("is_name"))
             for family, texts in WORDINGS.items() for number, text in enumerate(texts)]
     return spark.range(1).select(F.inline(F.array(*rows))).withColumn("words", _words(F.col("text")))
 
 
 def _text_pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(doc_id, content, at, words, lines): overlapping pieces of each text that has words, its lines joined.
+    """(doc_id, content, at, words, lines, sizes): overlapping pieces of each text that has words, its lines joined.
 
     ``content`` tells texts with the same id apart, ``at`` is the number of words before
-    the piece and ``lines`` has the line of each word, from 0.
+    the piece, ``lines`` has the line of each word, from 0, and ``sizes`` the words of that line.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     lines = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("content"),
                         F.transform(F.split(text, r"\r?\n|\r"), _words).alias("by_line"))
     joined = lines.select("doc_id", "content", F.flatten("by_line").alias("words"), F.flatten(
-        F.transform("by_line", lambda words, line: F.array_repeat(line, F.size(words)))).alias("lines")).where(F.size("words") > 0)
+        F.transform("by_line", lambda words, line: F.array_repeat(line, F.size(words)))).alias("lines"), F.flatten(
+        F.transform("by_line", lambda words: F.array_repeat(F.size(words), F.size(words)))).alias("sizes")).where(F.size("words") > 0)
     pieces = F.arrays_zip(_pieces(F.col("words"), PIECE_WORDS, PIECE_STEP).alias("words"),
-                          _pieces(F.col("lines"), PIECE_WORDS, PIECE_STEP).alias("lines"))
+                          _pieces(F.col("lines"), PIECE_WORDS, PIECE_STEP).alias("lines"),
+                          _pieces(F.col("sizes"), PIECE_WORDS, PIECE_STEP).alias("sizes"))
     return joined.select("doc_id", "content", F.posexplode(pieces).alias("number", "piece")).select(
-        "doc_id", "content", (F.col("number") * PIECE_STEP).alias("at"), "piece.words", "piece.lines")
+        "doc_id", "content", (F.col("number") * PIECE_STEP).alias("at"), "piece.words", "piece.lines", "piece.sizes")
 
 
 def _parts(least_gap: int) -> Column:
@@ -230,27 +280,32 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
     probability, wording (number of the closest one in ``WORDINGS``) and similarity
     (share of its word triples found). A notice may go on over several lines. A line
     with notices of several families has a row for each. Documents without a notice,
-    among them NULL and empty texts, have no row.
+    among them NULL and empty texts, have no row. Documents that share both id and text
+    count as one.
     """
     spark = docs.sparkSession
     pieces = _text_pieces(docs, id_column, text_column).withColumn("run", model.best_run(F.col("words")))
     sure = pieces.where(model.probability(F.col("run")) >= model.sure_from)
     # Neighbouring notices can be of different families, so every line and paragraph of a piece is judged alone too.
-    parts = sure.select("doc_id", "content", "at", "lines", F.explode(F.array_union(_parts(1), _parts(2))).alias("part")).select(
-        "doc_id", "content", "at", "lines", "part.start", "part.words").withColumn("run", model.best_run(F.col("words")))
+    parts = sure.select("doc_id", "content", "at", "lines", "sizes", F.explode(F.array_union(_parts(1), _parts(2))).alias("part")).select(
+        "doc_id", "content", "at", "lines", "sizes", "part.start", "part.words").withColumn("run", model.best_run(F.col("words")))
     parts = parts.withColumn("notice", model.probability(F.col("run"))).where(F.col("notice") >= model.sure_from)
     run = F.slice("words", F.col("run.first"), F.col("run.size"))
+    chances = F.arrays_zip(F.lit(list(WORDINGS)).alias("name"), vector_to_array("probability").alias("chance"))
+    likely = F.filter(chances, lambda family: family["chance"] >= LIKELY_FAMILY)["name"]
     named = model.families.transform(model.vectors.transform(parts.withColumn("tokens", _grams(run).cast("array<string>")))).select(
-        "doc_id", "content", "at", "lines", "start", "words", F.col("notice").alias("probability"),
-        F.element_at(F.lit(list(WORDINGS)), F.col("prediction").cast("int") + 1).alias("family"))
+        "doc_id", "content", "at", "lines", "sizes", "start", "words", F.col("notice").alias("probability"),
+        F.explode(likely).alias("family"))
 
     # One row per known wording.
-    known = F.broadcast(_wordings(spark).select("family", "wording", F.array_distinct(_triples(F.col("words"))).alias("expected")))
+    known = F.broadcast(_wordings(spark).select("family", "wording", "is_name", F.size("words").alias("length"), F.array_distinct(_triples(F.col("words"))).alias("expected")))
     compared = named.withColumn("found", _triples(F.col("words"))).join(known, "family").withColumn(
         "shared", F.size(F.array_intersect("found", "expected"))).withColumn("similarity", F.col("shared") / F.size("expected"))
     places = F.filter(F.sequence(F.lit(0), F.size("found") - 1), lambda i: F.array_contains("expected", F.get("found", i)))
     before = F.col("at") + F.col("start")
-    notices = compared.where(F.col("similarity") >= min_similarity).withColumn("places", places).select("doc_id", "content", F.struct(
+    beside = F.get("sizes", F.col("start") - 1 + F.get("places", F.lit(0))) - F.col("length")
+    notices = compared.where(F.col("similarity") >= min_similarity).withColumn("places", places).where(
+        ~F.col("is_name") | (beside <= WORDS_BESIDE_NAME)).select("doc_id", "content", F.struct(
         "shared", "similarity", (-F.col("wording")).alias("earlier"), "probability", "family",
         F.get("lines", F.col("start") - 1 + F.get("places", F.lit(0))).alias("line"),
         (before + F.array_min("places")).alias("first"), (before + F.array_max("places") + 2).alias("last")).alias("notice"))

@@ -195,3 +195,22 @@ def test_licences_wrapped_over_lines(spark):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     found = scan_licences(docs, fit_licences(docs)).collect()
     assert {(r.doc_id, r.line, r.family) for r in found} == expected
+
+
+def test_licence_names_in_prose_and_near_names(spark):
+    # Made-up lines with the family that each states, if any.
+    lines = [("Eclipse Public License 2.0", "epl-2.0"), ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl"),
+             ("// SPDX-License-Identifier: Apache-2.0", "apache-2.0"), ("Licensed under the GNU Affero General Public License, version 3.", "agpl"),
+             ("Many programmers argue about what the GNU General Public License means for firms that sell phones.", None),
+             ("The lecture compared the history of the MIT License with other ways to share work between schools.", None),
+             ("His driving licence had expired in May, so the copyright office sent him home by train.", None)]
+    prose = "the river ran past the old mill and children played there all summer long while boats went by"
+    docs = spark.createDataFrame([(i, f"{prose}\n{text}\n{prose}") for i, (text, _) in enumerate(lines)]
+                                 + [(100 + i, f"{prose} number {i}") for i in range(50)], "doc_id long, text string")
+    found = {(r.doc_id, r.line, r.family) for r in scan_licences(docs, fit_licences(docs)).collect()}
+    assert found == {(i, 1, family) for i, (_, family) in enumerate(lines) if family}
+
+
+def test_licences_of_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, "A day at the sea."), (2, None)], "doc_id long, text string")
+    assert scan_licences(docs.limit(0), fit_licences(docs)).count() == 0
