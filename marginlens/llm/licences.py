@@ -8,10 +8,14 @@ from training are of unknown kind. A second regression names the likely families
 the others, for that run and for each line alone, which are then compared with the
 known wordings of these families. A licence's bare name is a notice only if it has its
 line nearly for itself; within a sentence it is prose about the licence.
+
+No text comes close enough to a wording without one of its telling words, so texts
+that hold none of them skip the classifier.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -27,6 +31,11 @@ PIECE_WORDS, PIECE_STEP = 40, 25
 PROSE_DOCUMENTS = 400
 PROSE_PIECES = 4_000
 HASHED_GRAMS = 1 << 13
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words of the wordings that texts of any kind hold.
+EVERYDAY_WORDS = {"a", "and", "any", "applicable", "associated", "authors", "by", "conditions", "following", "for", "free", "from", "general",
+                  "in", "is", "later", "law", "made", "may", "of", "on", "or", "part", "public", "purpose", "related", "source", "subject",
+                  "terms", "that", "the", "this", "to", "under", "use", "version", "with", "without", "work", "writing", "you"}
 # Share of prose that may pass as a licence before the comparison with wordings.
 FALSE_ALARMS = 0.001
 MIN_SIMILARITY = 0.6
@@ -185,7 +194,24 @@ def _bucket(value: Column) -> Column:
 
 def _words(text: Column) -> Column:
     """Lower-cased words without ASCII marks; a year or version is several words."""
-    return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    return F.array_remove(F.split(F.lower(text), BETWEEN_WORDS), "")
+
+
+def telling_words(min_similarity: float = MIN_SIMILARITY) -> list[str]:
+    """Words of which a text needs one to be as similar as ``min_similarity`` to any known wording.
+
+    They are chosen so that the word triples of a wording without any of them are too few
+    for that similarity. Everyday words come last and long words first, as they are rare in other texts.
+    """
+    chosen: set[str] = set()
+    for text in (text for texts in WORDINGS.values() for text in texts):
+        words = [word for word in re.split(BETWEEN_WORDS, text.lower()) if word]
+        triples = {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+        for word in sorted(set(words), key=lambda word: (word not in chosen, word in EVERYDAY_WORDS, -len(word), word)):
+            if sum(chosen.isdisjoint(triple) for triple in triples) < min_similarity * len(triples):
+                break
+            chosen.add(word)
+    return sorted(chosen)
 
 
 def _grams(words: Column) -> Column:
@@ -224,11 +250,11 @@ def _text_pieces(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
                         F.transform(F.split(text, r"\r?\n|\r"), _words).alias("by_line"))
     joined = lines.select("doc_id", "content", F.flatten("by_line").alias("words"), F.flatten(
         F.transform("by_line", lambda words, line: F.array_repeat(line, F.size(words)))).alias("lines"), F.flatten(
-        F.transform("by_line", lambda words: F.array_repeat(F.size(words), F.size(words)))).alias("sizes")).where(F.size("words") > 0)
+        F.transform("by_line", lambda words: F.array_repeat(F.size(words), F.size(words)))).alias("sizes"))
     pieces = F.arrays_zip(_pieces(F.col("words"), PIECE_WORDS, PIECE_STEP).alias("words"),
                           _pieces(F.col("lines"), PIECE_WORDS, PIECE_STEP).alias("lines"),
                           _pieces(F.col("sizes"), PIECE_WORDS, PIECE_STEP).alias("sizes"))
-    return joined.select("doc_id", "content", F.posexplode(pieces).alias("number", "piece")).select(
+    return joined.select("doc_id", "content", F.posexplode(pieces).alias("number", "piece")).where(F.size("piece.words") > 0).select(
         "doc_id", "content", (F.col("number") * PIECE_STEP).alias("at"), "piece.words", "piece.lines", "piece.sizes")
 
 
@@ -284,7 +310,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
     count as one.
     """
     spark = docs.sparkSession
-    pieces = _text_pieces(docs, id_column, text_column).withColumn("run", model.best_run(F.col("words")))
+    telling = F.arrays_overlap(_words(F.col(text_column).cast("string")), F.lit(telling_words(min_similarity)))
+    pieces = _text_pieces(docs.where(telling), id_column, text_column).withColumn("run", model.best_run(F.col("words")))
     sure = pieces.where(model.probability(F.col("run")) >= model.sure_from)
     # Neighbouring notices can be of different families, so every line and paragraph of a piece is judged alone too.
     parts = sure.select("doc_id", "content", "at", "lines", "sizes", F.explode(F.array_union(_parts(1), _parts(2))).alias("part")).select(

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from marginlens.llm.chat import PART_TYPE, conversation_digests, format_turns, read_turn, text_part, unescape_controls
 from marginlens.llm.decontaminate import benchmark_passages, without_passages
 from marginlens.llm.html_text import main_text
-from marginlens.llm.licences import WORDINGS, fit_licences, scan_licences
+from marginlens.llm.licences import WORDINGS, fit_licences, scan_licences, telling_words
 from pyspark.sql import functions as F
 
 PROSE = "the quick brown fox jumps over a lazy dog near an old river bank while many birds sing in tall green trees".split()
@@ -211,6 +211,16 @@ def test_licence_names_in_prose_and_near_names(spark):
     assert found == {(i, 1, family) for i, (_, family) in enumerate(lines) if family}
 
 
+def test_no_text_close_to_a_wording_lacks_all_telling_words():
+    for least in (0.3, 0.6, 1.0):
+        telling = telling_words(least)
+        for text in (text for texts in WORDINGS.values() for text in texts):
+            words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+            runs = {" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+            without = [run for run in runs if not set(run.split()) & set(telling)]
+            assert len(without) / len(runs) < least
+
+
 def test_licences_of_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "A day at the sea."), (2, None)], "doc_id long, text string")
     assert scan_licences(docs.limit(0), fit_licences(docs)).count() == 0
