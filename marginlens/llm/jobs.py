@@ -29,13 +29,7 @@ from marginlens.llm.sharding import assign_shards
 from marginlens.llm.storage import Scratch
 from marginlens.llm.token_alignment import align_tokenizers, score_links
 from marginlens.llm.toxicity import TRAIN_ROWS as TOXICITY_ROWS
-from marginlens.llm.toxicity import ToxicityChain, fit_toxicity, score_toxicity
-
-# The labels say only whether a text is toxic. Common words split the toxic ones into categories for the chain to learn.
-CATEGORY_WORDS = {
-    "insult": ("idiot", "moron", "clown", "loser", "scum"),
-    "contempt": ("pathetic", "worthless", "disgusting", "stupid", "trash"),
-}
+from marginlens.llm.toxicity import ToxicityChain, find_kinds, fit_toxicity, score_toxicity, with_kinds
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -65,13 +59,11 @@ def find_licences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, root: str) -> ToxicityChain:
-    """The toxicity chain fitted on a bounded sample of the labelled documents."""
+    """The toxicity chain fitted on a bounded sample of the labelled documents, with two kinds of toxic texts found there."""
     labels = bounded_sample(_table(spark, root, "labels").where("toxic is not null"), "doc_id", TOXICITY_ROWS)
     labelled = _table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id")
-    for category, words in CATEGORY_WORDS.items():
-        named = F.coalesce(F.col("text").rlike(rf"(?i)\b({'|'.join(words)})\b"), F.lit(False))
-        labelled = labelled.withColumn(category, F.col("toxic") * named.cast("int"))
-    return fit_toxicity(labelled, (*CATEGORY_WORDS, "toxic"))
+    kinds = find_kinds(labelled)
+    return fit_toxicity(with_kinds(labelled, kinds), (*[f"kind_{i}" for i in range(1, len(kinds) + 1)], "toxic"))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,9 @@ earlier ones beside the text. While training it sees out-of-fold predictions, ma
 by models that did not know the row, so it learns to trust them only as far as
 they hold on new texts.
 
+Where labels only say toxic or not, ``find_kinds`` derives categories from the words
+that toxic texts have and others lack: those that occur together form one kind.
+
 Texts are described by how often short runs of characters occur. That also finds
 words that no list names, in any language the labels cover.
 """
@@ -16,7 +19,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginlens.llm import words as W
@@ -30,6 +35,8 @@ FEATURES = 768
 FOLDS = 3
 TOXIC_FROM = 0.5
 _STEPS = 200
+# Kinds are made of at most so many words, each at least this telling against the most telling one.
+KIND_WORDS, TELLING = 200, 0.2
 
 
 @dataclass(frozen=True)
@@ -138,6 +145,48 @@ def _choose_grams(known: DataFrame, n_categories: int) -> list[int]:
     return list(dict.fromkeys(turns))[:FEATURES]
 
 
+def _distinct_words(text_column: str) -> Column:
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
+
+
+def find_kinds(labelled: DataFrame, kinds: int = 2, label_column: str = "toxic", text_column: str = "text") -> list[list[str]]:
+    """The words that set toxic rows (label 1) apart from the others (label 0), in ``kinds`` groups.
+
+    Toxic rows are clustered by these words, and a word belongs to the cluster where it is
+    most frequent. Groups are empty if there are too few such words or rows; rows without
+    a label are left out.
+    """
+    rows = labelled.select(F.col(label_column).cast("double").alias("label"), _distinct_words(text_column).alias("words"))
+    rows = rows.where("label is not null").persist()
+    try:
+        n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+        apart = F.sum("label") / max(toxic, 1.0) - F.sum(1 - F.col("label")) / max(n - toxic, 1.0)
+        share = F.count("*") / max(n, 1)
+        scored = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(
+            apart.alias("apart"), (apart * apart / (share * (1 - share) + 1e-9)).alias("score"))
+        best = scored.where("apart > 0").orderBy(F.desc("score"), "word").limit(KIND_WORDS).collect()
+        telling = [row.word for row in best if row.score >= TELLING * best[0].score]
+        if len(telling) < kinds or toxic < kinds:
+            return [[] for _ in range(kinds)]
+        counts = CountVectorizerModel.from_vocabulary(telling, "words", "counts", minTF=0, binary=True)
+        held = rows.where((F.col("label") == 1) & F.arrays_overlap("words", F.lit(telling)))
+        vectors = Normalizer(inputCol="counts", outputCol="features").transform(counts.transform(held))
+        centres = KMeans(k=kinds, seed=1).fit(vectors.coalesce(1)).clusterCenters()
+    finally:
+        rows.unpersist()
+    owner = np.argmax(centres, axis=0)
+    return [[word for word, own in zip(telling, owner, strict=True) if own == kind] for kind in range(kinds)]
+
+
+def with_kinds(labelled: DataFrame, kinds: list[list[str]], label_column: str = "toxic", text_column: str = "text") -> DataFrame:
+    """``labelled`` with a column ``kind_1``, ``kind_2`` ... per group of words: 1 for toxic rows that hold one of them, else 0."""
+    for number, words in enumerate(kinds, 1):
+        holds = F.arrays_overlap(_distinct_words(text_column), F.lit(words)) if words else F.lit(False)
+        labelled = labelled.withColumn(f"kind_{number}", F.col(label_column).cast("int") * holds.cast("int"))
+    return labelled
+
+
 def fit_toxicity(labelled: DataFrame, categories: tuple[str, ...], id_column: str = "doc_id", text_column: str = "text",
                  train_rows: int = TRAIN_ROWS) -> ToxicityChain:
     """Fit the chain on rows with a 0/1 column per category, in the order of ``categories``.

@@ -10,10 +10,23 @@ from marginlens.llm import jobs
 from marginlens.llm.mixing import mix_sources, source_targets, words_taken
 from marginlens.llm.sharding import SHARDS, assign_shards, lookup_table
 from marginlens.llm.storage import Scratch
-from marginlens.llm.toxicity import fit_toxicity, score_toxicity
+from marginlens.llm.toxicity import find_kinds, fit_toxicity, score_toxicity, with_kinds
 from tests.conftest import data
 
 
+def test_kinds_of_toxic_texts_follow_the_words_used_together(spark):
+    # Made-up insults: two circles of words that never mix, within the same prose.
+    toxic = [f"well {a} and {b} he said" for x in (("dolt", "oaf", "twit"), ("vile", "foul", "rotten")) for a in x for b in x if a != b]
+    rows = [(text, 1) for text in toxic * 3] + [("well and so he said", 0)] * 40 + [(None, 1), ("", 0), ("vile", None)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    kinds = find_kinds(labelled)
+    assert sorted(sorted(words) for words in kinds) == [["dolt", "oaf", "twit"], ["foul", "rotten", "vile"]]
+    marked = with_kinds(labelled, kinds).where("toxic is not null")
+    assert marked.where("kind_1 + kind_2 = 1").count() == len(toxic) * 3 == marked.where("toxic = 1").count() - 1
+    assert find_kinds(labelled.limit(0)) == [[], []]
+    assert with_kinds(labelled, [[], []]).where("kind_1 + kind_2 > 0").count() == 0
+
+
 def test_toxic_documents_that_training_did_not_see(spark):
     docs = spark.read.parquet(f"{data('sf0.1')}/documents.parquet").select("doc_id", "text")
     rows = docs.join(spark.read.parquet(f"{data('sf0.1')}/labels.parquet").select("doc_id", F.col("toxic").alias("label")), "doc_id")
