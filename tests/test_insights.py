@@ -126,6 +126,13 @@ def test_similar_stores_equal_plain_version(spark, block):
     assert {s: set(p) for s, p in plain_peers(ranges, 5).items() if p} == dict(found)
 
 
+def test_ranges_are_not_shuffled_for_every_pair_of_blocks(spark):
+    rows = spark.createDataFrame([(s, [s % 7, s % 11 + 7]) for s in range(60)], "store_id long, products array<long>")
+    plan = similar_stores(rows, 5, 7)._jdf.queryExecution().executedPlan().toString()
+    compared = plan.partition("InArrow")[2]
+    assert "Scan parquet" in compared and "Exchange" not in compared
+
+
 def test_range_gaps_equal_plain_version(spark):
     root, profit = data("sf0.01"), defaultdict(dict)
     for r in jobs.build_fact_sales(spark, root).collect():
