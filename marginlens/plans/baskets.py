@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.operators.joins import broadcast_if_small
 from marginlens.operators.ranking import top_n_per_group
 from marginlens.operators.saved import saved
 
 _COUNT = "decimal(19,0)"
+# Pairs that one task counts and ranks.
+PAIRS_AT_ONCE = 1_000_000
+BROADCAST_PRODUCTS = 2_000_000
 
 
 def products_bought_together(detail: DataFrame, n: int = 10) -> DataFrame:
@@ -17,7 +23,8 @@ def products_bought_together(detail: DataFrame, n: int = 10) -> DataFrame:
     ``detail`` holds staged order lines. Repeated lines and quantities do not
     matter. Orders with the same set of products are counted once with their
     number, so the many small orders that look alike cost one set of pairs. An
-    order's set is never larger than the catalogue.
+    order's set is never larger than the catalogue. Pairs are spread over as many
+    tasks as their number asks for, so a task's memory does not grow with the orders.
     """
     lines = detail.where("sales_order_id is not null and product_id is not null")
     orders = lines.groupBy("sales_order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
@@ -25,13 +32,16 @@ def products_bought_together(detail: DataFrame, n: int = 10) -> DataFrame:
 
     sold = baskets.select(F.explode("products").alias("product_id"), "orders").groupBy("product_id").agg(
         F.sum("orders").cast(_COUNT).alias("sold"))
+    sold_first, sold_second = (broadcast_if_small(sold.toDF(side, f"sold_{side}"), BROADCAST_PRODUCTS)[0] for side in ("first", "second"))
     total = baskets.agg(F.sum("orders").cast(_COUNT)).scalar()
+    size = F.size("products").cast("long")
+    n_pairs = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
     later = F.slice("products", F.col("at") + 2, F.size("products"))
     pairs = (baskets.select("orders", "products", F.posexplode("products").alias("at", "first"))
                     .select("orders", "first", F.explode(later).alias("second"))
+                    .repartition(max(1, math.ceil(n_pairs / PAIRS_AT_ONCE)), "first", "second")
                     .groupBy("first", "second").agg(F.sum("orders").alias("shared_orders")))
-    counted = (pairs.join(sold.select(F.col("product_id").alias("first"), F.col("sold").alias("sold_first")), "first")
-                    .join(sold.select(F.col("product_id").alias("second"), F.col("sold").alias("sold_second")), "second"))
+    counted = pairs.join(sold_first, "first").join(sold_second, "second")
     # Whole numbers, N times the excess, so that equal excesses tie exactly.
     seen = F.col("shared_orders").cast(_COUNT) * F.col("total")
     chance = F.col("sold_first") * F.col("sold_second")
