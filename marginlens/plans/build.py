@@ -54,7 +54,9 @@ def write_marts_by_year(star: StarSchema, marts: TableFolder) -> DataFrame:
     all that the folders held, partitions of years without sales included. Returns
     ``(mart, order_year, rows)`` counted from the stored data.
     """
-    marts.replace("fact_sales", star.fact_sales.withColumn("order_year", F.year("order_date")), ["order_year"])
+    # Gathered by year in parts of even size, so that no task sorts more than one part and files are few.
+    fact = star.fact_sales.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
+    marts.replace("fact_sales", fact, ["order_year"])
     marts.replace("dim_product", star.dim_product)
     marts.replace("dim_store", star.dim_store)
     years = marts.read("fact_sales").groupBy(F.col("order_year").cast("int").alias("order_year")).agg(F.count("*").alias("rows"))
