@@ -6,11 +6,13 @@ last period closed. The dirty variants change one thing each.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from marginlens import jobs
+from marginlens.plans import baskets
 from marginlens.schemas import RAW_TABLES, raw_schema
 
 
@@ -235,6 +237,13 @@ def test_products_bought_together(spark, golden):
         (1, 1, 4, 1, 0.4, 1.666667), (2, 1, 3, 1, 0.2, 1.25), (3, 1, 2, 1, 0.2, 1.25), (4, 1, 1, 1, 0.4, 1.666667)]
 
 
+def test_pairs_of_products_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_AT_ONCE", 2)
+    lines = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2)], "sales_order_id long, product_id long")
+    plan = baskets.products_bought_together(lines)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(first#\d+L, second#\d+L, 4\)", plan)  # 7 pairs
+
+
 def test_demand_forecast(spark, golden):
     """Nothing sold from February to April 2013, as a year earlier: last year's months predict the quarter up to July.
 
