@@ -6,7 +6,9 @@ import shutil
 from pyspark.sql import functions as F
 
 from marginlens import jobs
+from marginlens.operators.saved import saved
 from marginlens.plans.diagnostics import latest_line_versions
+from marginlens.streaming import merge
 from marginlens.streaming import order_lines as S
 from marginlens.streaming.merge import merge_line_updates, stored_fact
 from marginlens.streaming.order_lines import LinePricer
@@ -85,6 +87,18 @@ def test_pricer_with_large_headers_prices_like_the_batch_build(spark):
     assert_is_fact(spark, pricer.fact(star.raw.order_details), root)
 
 
+def test_new_lines_are_stored_once_beside_the_fact(spark, tmp_path, monkeypatch):
+    star = jobs.star_schema(spark, data("sf0.001"))
+    store, kept = TableSet(spark, str(tmp_path / "merged")), []
+    monkeypatch.setattr(merge, "saved", lambda df: kept.append(df.columns) or saved(df))
+    even = F.col("SalesOrderDetailID") % 2 == 0
+    for part in (even, ~even):
+        kept.clear()
+        merge_line_updates(LinePricer(star), store, star.raw.order_details.where(part))
+    assert sum("UnitPrice" in columns for columns in kept) == 1
+    assert_is_fact(spark, stored_fact(store), data("sf0.001"), latest=True)
+
+
 def test_a_small_batch_leaves_the_other_lines_as_they_are(spark, tmp_path):
     root = data("sf0.001")
     star = jobs.star_schema(spark, root)
