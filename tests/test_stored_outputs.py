@@ -1,8 +1,10 @@
 """Stored outputs: landing, marts, year partitions, views and tables replaced together."""
 
 import collections
+import types
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginlens import jobs
 from marginlens.plans import build as B
@@ -38,6 +40,14 @@ def test_year_partitions_hold_the_fact(spark):
     assert bag(stored.drop("order_year").collect()) == bag(jobs.build_fact_sales(spark, root).collect())
 
 
+def test_each_year_is_gathered_before_it_is_written(spark, tmp_path):
+    dated = spark.range(0, 1000, 1, 4).withColumn("order_date", F.make_date(2021 + F.col("id").cast("int") % 3, F.lit(1), F.lit(1)))
+    star = types.SimpleNamespace(fact_sales=dated, dim_product=spark.range(3), dim_store=spark.range(2))
+    B.write_marts_by_year(star, TableFolder(spark, str(tmp_path)))
+    files = {year.name: len(list(year.glob("*.parquet"))) for year in (tmp_path / "fact_sales").glob("order_year=*")}
+    assert files == {"order_year=2021": 1, "order_year=2022": 1, "order_year=2023": 1}
+
+
 def test_tables_are_replaced_together(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path / "set"))
     with pytest.raises(FileNotFoundError):
