@@ -35,6 +35,8 @@ FEATURES = 768
 FOLDS = 3
 TOXIC_FROM = 0.5
 _STEPS = 200
+# Texts described at a time: their features take far more memory than short texts do.
+_TEXTS_AT_ONCE = 1_000
 # Kinds are made of at most so many words, each at least this telling against the most telling one.
 KIND_WORDS, TELLING = 200, 0.2
 
@@ -97,6 +99,12 @@ def _count_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64), owner
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            yield batch.slice(begin, _TEXTS_AT_ONCE)
+
+
 def _features(column: pa.Array, columns: np.ndarray) -> np.ndarray:
     """Rate of every chosen gram in every text."""
     counts = np.zeros(len(column) * FEATURES)
@@ -205,7 +213,7 @@ def fit_toxicity(labelled: DataFrame, categories: tuple[str, ...], id_column: st
     columns[chosen] = np.arange(len(chosen))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             features = _features(batch.column("text"), columns).astype(np.float32)
             yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.string()), batch.column("target"),
                                               pa.array([row.tobytes() for row in features], pa.binary())], ["id", "target", "features"])
@@ -241,7 +249,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_column: str = "doc_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             found = model.probabilities(_features(batch.column("_text"), model.columns))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(p) for p in found.T], pa.array(found[:, -1] >= toxic_from)],

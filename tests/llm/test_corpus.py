@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marginlens.llm import jobs
+from marginlens.llm import jobs, toxicity
 from marginlens.llm.mixing import mix_sources, source_targets, words_taken
 from marginlens.llm.sharding import SHARDS, assign_shards, lookup_table
 from marginlens.llm.storage import Scratch
@@ -27,6 +28,11 @@ def test_kinds_of_toxic_texts_follow_the_words_used_together(spark):
     assert with_kinds(labelled, [[], []]).where("kind_1 + kind_2 > 0").count() == 0
 
 
+def test_many_short_texts_are_described_in_parts():
+    batch = pa.RecordBatch.from_pydict({"text": ["short"] * 2500})
+    assert [part.num_rows for part in toxicity._parts(iter([batch]))] == [1000, 1000, 500]
+
+
 def test_toxic_documents_that_training_did_not_see(spark):
     docs = spark.read.parquet(f"{data('sf0.1')}/documents.parquet").select("doc_id", "text")
     rows = docs.join(spark.read.parquet(f"{data('sf0.1')}/labels.parquet").select("doc_id", F.col("toxic").alias("label")), "doc_id")
